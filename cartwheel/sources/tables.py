@@ -9,27 +9,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES = {
+    "long": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "string": StringType(),
+    "timestamp": TimestampType(),
+    "boolean": BooleanType(),
+}
+
+
+def _schema(*fields: tuple[str, str]) -> StructType:
+    return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
+
 
 SCHEMAS: dict[str, StructType] = {
-    "user_log": StructType.fromDDL(
-        "user_id long, item_id long, cat_id long, merchant_id long, brand_id long, "
-        "time_stamp string, action_type int, seq long"
+    "user_log": _schema(
+        ("user_id", "long"), ("item_id", "long"), ("cat_id", "long"), ("merchant_id", "long"),
+        ("brand_id", "long"), ("time_stamp", "string"), ("action_type", "int"), ("seq", "long"),
     ),
-    "user_info": StructType.fromDDL("user_id long, age_range int, gender int"),
-    "train_pairs": StructType.fromDDL("user_id long, merchant_id long, label int"),
-    "test_pairs": StructType.fromDDL("user_id long, merchant_id long"),
-    "user_places": StructType.fromDDL("user_id long, lon double, lat double, updated_at timestamp"),
-    "merchant_sites": StructType.fromDDL(
-        "site_id long, merchant_id long, lon double, lat double, district string"
+    "user_info": _schema(("user_id", "long"), ("age_range", "int"), ("gender", "int")),
+    "train_pairs": _schema(("user_id", "long"), ("merchant_id", "long"), ("label", "int")),
+    "test_pairs": _schema(("user_id", "long"), ("merchant_id", "long")),
+    "user_places": _schema(("user_id", "long"), ("lon", "double"), ("lat", "double"), ("updated_at", "timestamp")),
+    "merchant_sites": _schema(
+        ("site_id", "long"), ("merchant_id", "long"), ("lon", "double"), ("lat", "double"), ("district", "string"),
     ),
-    "kv_writes": StructType.fromDDL(
-        "seq long, ts timestamp, key string, op string, field string, value string, "
-        "amount double, ttl_ms long"
+    "kv_writes": _schema(
+        ("seq", "long"), ("ts", "timestamp"), ("key", "string"), ("op", "string"), ("field", "string"),
+        ("value", "string"), ("amount", "double"), ("ttl_ms", "long"),
     ),
-    "channel_messages": StructType.fromDDL("msg_id long, ts timestamp, channel string, payload string"),
-    "subscriptions": StructType.fromDDL("subscriber string, pattern string, is_glob boolean"),
-    "job_output": StructType.fromDDL("job_id string, seq long, line string, logged_at timestamp"),
+    "channel_messages": _schema(("msg_id", "long"), ("ts", "timestamp"), ("channel", "string"), ("payload", "string")),
+    "subscriptions": _schema(("subscriber", "string"), ("pattern", "string"), ("is_glob", "boolean")),
+    "job_output": _schema(("job_id", "string"), ("seq", "long"), ("line", "string"), ("logged_at", "timestamp")),
 }
 
 # Header names used by older exports of the activity log, mapped to the canonical names.
