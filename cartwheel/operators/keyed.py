@@ -14,9 +14,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Fields each command needs; a write missing one is rejected, as the store rejects it, and
+# changes nothing.
+REQUIRED_FIELDS: dict[str, tuple[str, ...]] = {
+    "SET": ("value",), "SETNX": ("value",), "SETXX": ("value",), "DEL": (), "EXPIRE": ("ttl_ms",), "PERSIST": (),
+    "INCRBY": ("amount",), "INCRBYFLOAT": ("amount",), "HINCRBY": ("field", "amount"),
+    "ZADD": ("field", "amount"), "ZINCRBY": ("field", "amount"),
+    "SADD": ("field",), "SREM": ("field",), "HSET": ("field", "value"),
+    "LPUSH": ("value",), "RPUSH": ("value",), "APPEND": ("value",),
+}
+
+
+def valid_write() -> Column:
+    """True for writes that carry every field their command needs (and no NaN amount)."""
+    cond = F.lit(False)
+    for op, fields in REQUIRED_FIELDS.items():
+        ok = F.col("op") == op
+        for f in fields:
+            ok = ok & F.col(f).isNotNull()
+            if f == "amount":
+                ok = ok & ~F.isnan(F.col(f))
+        cond = cond | ok
+    return cond
+
+
+def valid_write_sql() -> str:
+    """The same rule as a SQL predicate."""
+    parts = []
+    for op, fields in REQUIRED_FIELDS.items():
+        conds = [f"op = '{op}'"] + [f"{f} IS NOT NULL" for f in fields]
+        if "amount" in fields:
+            conds.append("NOT isnan(amount)")
+        parts.append("(" + " AND ".join(conds) + ")")
+    return " OR ".join(parts)
+
+
 def writes_of(kv: DataFrame, ops: Sequence[str], prefix: str | None = None) -> DataFrame:
-    """Rows of the given commands, optionally only for keys starting with ``prefix``."""
-    cond = F.col("op").isin(list(ops))
+    """Valid rows of the given commands, optionally only for keys starting with ``prefix``."""
+    cond = F.col("op").isin(list(ops)) & valid_write()
     if prefix:
         cond = cond & F.col("key").startswith(prefix)
     return kv.where(cond)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def set_members(writes: DataFrame, add_op: str = "SADD", remove_op: str = "SREM") -> DataFrame:
     """Final ``(key, member)`` rows after adds and removals: a member is in when its last write adds it."""
-    rows = writes.where(F.col("op").isin(add_op, remove_op))
+    rows = writes.where(F.col("op").isin(add_op, remove_op) & F.col("field").isNotNull())
     last = rows.groupBy("key", F.col("field").alias("member")).agg(F.max_by(F.col("op"), F.col("seq")).alias("_op"))
     return last.where(F.col("_op") == add_op).select("key", "member")
 

@@ -395,7 +395,7 @@ def notes(kv: DataFrame) -> DataFrame:
     """Each note key's fragments joined in seq order, with the UTF-8 byte length."""
     frags = keyed.distinct_writes(keyed.writes_of(kv, ["APPEND"], "note:")).select("key", "seq", "value")
     text = frags.groupBy("key").agg(
-        F.expr("listagg(coalesce(value, ''), '') WITHIN GROUP (ORDER BY seq)").alias("text")
+        F.expr("listagg(value, '') WITHIN GROUP (ORDER BY seq)").alias("text")
     )
     return text.withColumn("n_bytes", F.octet_length("text").cast("long"))
 
@@ -457,7 +457,7 @@ def find_keys(spark: SparkSession, data_dir: str, pattern: str = "aud:[a-z]*") -
 
 _AUD_CTE = """aud AS (
   SELECT key, member FROM (
-    SELECT key, field AS member, arg_max(op, seq) AS last_op FROM kv_writes
+    SELECT key, field AS member, arg_max(op, seq) AS last_op FROM valid_writes
     WHERE op IN ('SADD', 'SREM') AND starts_with(key, 'aud:') GROUP BY key, field
   ) WHERE last_op = 'SADD'
 )"""
@@ -489,7 +489,7 @@ FROM aud"""
 MERCHANT_BUYER_AUDIENCES_SQL = "SELECT DISTINCT merchant_id, user_id FROM user_log WHERE action_type = 2"
 
 _LB_CTE = """d AS (
-  SELECT DISTINCT seq, key, op, field, amount FROM kv_writes
+  SELECT DISTINCT seq, key, op, field, amount FROM valid_writes
   WHERE op IN ('ZADD', 'ZINCRBY') AND starts_with(key, 'top:cat:')
 ), s AS (
   SELECT key, field, max(seq) FILTER (WHERE op = 'ZADD') AS sseq FROM d GROUP BY key, field
@@ -545,15 +545,15 @@ GROUP BY member HAVING COUNT(*) = 2"""
 
 COUNTER_TOTALS_SQL = """
 SELECT key, CASE WHEN op = 'HINCRBY' THEN field END AS field, SUM(amount) AS total
-FROM (SELECT DISTINCT seq, key, op, field, amount FROM kv_writes WHERE op IN ('INCRBY', 'INCRBYFLOAT', 'HINCRBY'))
+FROM (SELECT DISTINCT seq, key, op, field, amount FROM valid_writes WHERE op IN ('INCRBY', 'INCRBYFLOAT', 'HINCRBY'))
 GROUP BY 1, 2"""
 
 RUNNING_CLICK_COUNTERS_SQL = """
 SELECT seq, key, CAST(SUM(amount) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS value_after
-FROM (SELECT DISTINCT seq, key, amount FROM kv_writes WHERE op = 'INCRBY')"""
+FROM (SELECT DISTINCT seq, key, amount FROM valid_writes WHERE op = 'INCRBY')"""
 
 _LIST_CTE = """p AS (
-  SELECT DISTINCT seq, key, op, value FROM kv_writes WHERE op IN ('LPUSH', 'RPUSH') AND starts_with(key, 'recent:')
+  SELECT DISTINCT seq, key, op, value FROM valid_writes WHERE op IN ('LPUSH', 'RPUSH') AND starts_with(key, 'recent:')
 ), nh AS (
   SELECT key, COUNT(*) FILTER (WHERE op = 'LPUSH') AS nh FROM p GROUP BY key
 ), lst AS (
@@ -588,20 +588,55 @@ SELECT key, CAST(p + 1 AS BIGINT), 'SEEN' FROM first"""
 
 NOTE_TEXTS_SQL = """
 SELECT key, text, CAST(strlen(text) AS BIGINT) AS n_bytes FROM (
-  SELECT key, string_agg(coalesce(value, ''), '' ORDER BY seq) AS text
-  FROM (SELECT DISTINCT seq, key, value FROM kv_writes WHERE op = 'APPEND' AND starts_with(key, 'note:'))
+  SELECT key, string_agg(value, '' ORDER BY seq) AS text
+  FROM (SELECT DISTINCT seq, key, value FROM valid_writes WHERE op = 'APPEND' AND starts_with(key, 'note:'))
   GROUP BY key
 )"""
 
 COLLECTION_SIZES_SQL = """
-SELECT key, 'list' AS kind, CAST(COUNT(DISTINCT seq) AS BIGINT) AS size FROM kv_writes WHERE op IN ('LPUSH', 'RPUSH') GROUP BY key
+SELECT key, 'list' AS kind, CAST(COUNT(DISTINCT seq) AS BIGINT) AS size FROM valid_writes WHERE op IN ('LPUSH', 'RPUSH') GROUP BY key
 UNION ALL
 SELECT key, 'set', CAST(COUNT(*) AS BIGINT) FROM (
-  SELECT key, field, arg_max(op, seq) AS last_op FROM kv_writes WHERE op IN ('SADD', 'SREM') GROUP BY key, field
+  SELECT key, field, arg_max(op, seq) AS last_op FROM valid_writes WHERE op IN ('SADD', 'SREM') GROUP BY key, field
 ) WHERE last_op = 'SADD' GROUP BY key
 UNION ALL
-SELECT key, 'zset', CAST(COUNT(DISTINCT field) AS BIGINT) FROM kv_writes WHERE op IN ('ZADD', 'ZINCRBY') GROUP BY key
+SELECT key, 'zset', CAST(COUNT(DISTINCT field) AS BIGINT) FROM valid_writes WHERE op IN ('ZADD', 'ZINCRBY') GROUP BY key
 UNION ALL
-SELECT key, 'hash', CAST(COUNT(DISTINCT field) AS BIGINT) FROM kv_writes WHERE op IN ('HSET', 'HINCRBY') GROUP BY key"""
+SELECT key, 'hash', CAST(COUNT(DISTINCT field) AS BIGINT) FROM valid_writes WHERE op IN ('HSET', 'HINCRBY') GROUP BY key"""
 
 FIND_KEYS_SQL = "SELECT DISTINCT key FROM kv_writes WHERE regexp_full_match(key, 'aud:[a-z].*', 's')"
+
+
+def _with_valid_writes(sql: str) -> str:
+    """Prefix a statement with the ``valid_writes`` view: writes carrying every field they need."""
+    view = f"valid_writes AS (SELECT * FROM kv_writes WHERE {keyed.valid_write_sql()})"
+    body = sql.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {view},\n{body[5:]}"
+    return f"WITH {view}\n{body}"
+
+
+AUDIENCE_MEMBERS_SQL = _with_valid_writes(AUDIENCE_MEMBERS_SQL)
+AUDIENCE_UNION_SQL = _with_valid_writes(AUDIENCE_UNION_SQL)
+AUDIENCE_OVERLAP_SQL = _with_valid_writes(AUDIENCE_OVERLAP_SQL)
+AUDIENCE_DIFFERENCE_SQL = _with_valid_writes(AUDIENCE_DIFFERENCE_SQL)
+AUDIENCE_MEMBERSHIP_SQL = _with_valid_writes(AUDIENCE_MEMBERSHIP_SQL)
+MERGE_AUDIENCE_KEYS_SQL = _with_valid_writes(MERGE_AUDIENCE_KEYS_SQL)
+CATEGORY_LEADERBOARDS_SQL = _with_valid_writes(CATEGORY_LEADERBOARDS_SQL)
+MERCHANT_RANK_IN_CATEGORY_SQL = _with_valid_writes(MERCHANT_RANK_IN_CATEGORY_SQL)
+TOP_MERCHANTS_PER_CATEGORY_SQL = _with_valid_writes(TOP_MERCHANTS_PER_CATEGORY_SQL)
+MERCHANTS_IN_SCORE_BAND_SQL = _with_valid_writes(MERCHANTS_IN_SCORE_BAND_SQL)
+LEADERBOARD_TEXT_RANGE_SQL = _with_valid_writes(LEADERBOARD_TEXT_RANGE_SQL)
+LEADERBOARD_RANGE_COUNTS_SQL = _with_valid_writes(LEADERBOARD_RANGE_COUNTS_SQL)
+PRUNE_LEADERBOARDS_SQL = _with_valid_writes(PRUNE_LEADERBOARDS_SQL)
+BLENDED_LEADERBOARD_SQL = _with_valid_writes(BLENDED_LEADERBOARD_SQL)
+COMMON_LEADERBOARD_SQL = _with_valid_writes(COMMON_LEADERBOARD_SQL)
+COUNTER_TOTALS_SQL = _with_valid_writes(COUNTER_TOTALS_SQL)
+RUNNING_CLICK_COUNTERS_SQL = _with_valid_writes(RUNNING_CLICK_COUNTERS_SQL)
+RECENT_ITEM_LISTS_SQL = _with_valid_writes(RECENT_ITEM_LISTS_SQL)
+SLICE_RECENT_ITEMS_SQL = _with_valid_writes(SLICE_RECENT_ITEMS_SQL)
+POP_RECENT_ITEMS_SQL = _with_valid_writes(POP_RECENT_ITEMS_SQL)
+REMOVE_ITEM_OCCURRENCES_SQL = _with_valid_writes(REMOVE_ITEM_OCCURRENCES_SQL)
+INSERT_AFTER_PIVOT_SQL = _with_valid_writes(INSERT_AFTER_PIVOT_SQL)
+NOTE_TEXTS_SQL = _with_valid_writes(NOTE_TEXTS_SQL)
+COLLECTION_SIZES_SQL = _with_valid_writes(COLLECTION_SIZES_SQL)
