@@ -75,6 +75,16 @@ def prune_range_by_rank(zset: DataFrame, start: int, stop: int, key: str = "key"
     return sized.where(empty | ~F.col("pos").between(lo, hi)).drop("n", "pos")
 
 
+def prune_range_by_score(zset: DataFrame, lo, hi, lo_open: bool = False, hi_open: bool = False) -> DataFrame:
+    """Members left after removing a score band from every key."""
+    return zset.where(~score_bound(F.col("score"), lo, hi, lo_open, hi_open))
+
+
+def prune_range_by_text(zset: DataFrame, lo, hi, lo_open: bool = False, hi_open: bool = False) -> DataFrame:
+    """Members left after removing a bytewise text range from every key."""
+    return zset.where(~text_bound(F.col("member"), lo, hi, lo_open, hi_open))
+
+
 def score_bound(col: Column, lo: float | None, hi: float | None, lo_open: bool, hi_open: bool) -> Column:
     """Predicate for a score band; ``None`` is an infinite bound."""
     cond = F.lit(True)

@@ -61,44 +61,49 @@ def _hex_unit(v: Column) -> Column:
 
 
 def encode(reg: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One ``sketch`` binary per key group from its register rows."""
-    packed = reg.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(shl(F.col("bucket"), 6) + F.col("rho"))).alias("_units")
+    """One ``sketch`` binary per key group from its register rows.
+
+    Dense sketches are packed by a grouped sum per 4-register unit over a full grid of the
+    4,096 units, so no per-unit lookup into a large collection is ever evaluated.
+    """
+    keys = list(keys)
+    nz = reg.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nz"))
+    tagged = reg.join(nz, keys)
+    sparse = (
+        tagged.where(F.col("_nz") <= SPARSE_LIMIT)
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(shl(F.col("bucket"), 6) + F.col("rho"))).alias("_units"))
+        .select(
+            *keys,
+            F.unhex(F.concat(F.lit("53"), F.array_join(F.transform("_units", _hex_unit), ""))).alias("sketch"),
+        )
     )
-    sparse = F.concat(
-        F.lit("53"), F.array_join(F.transform(F.col("_units"), lambda u: _hex_unit(u)), "")
+    units = (
+        tagged.where(F.col("_nz") > SPARSE_LIMIT)
+        .groupBy(*keys, F.floor(F.col("bucket") / 4).cast("int").alias("_g"))
+        .agg(F.sum(shl(F.col("rho").cast("long"), F.pmod(F.col("bucket"), F.lit(4)) * 6)).alias("_v"))
     )
-    lookup = F.map_from_entries(
-        F.transform(F.col("_units"), lambda u: F.struct(shr(u, 6), band(u, F.lit(63))))
+    grid = nz.where(F.col("_nz") > SPARSE_LIMIT).select(*keys, F.explode(F.sequence(F.lit(0), F.lit(M // 4 - 1))).alias("_g"))
+    full = grid.join(units, keys + ["_g"], "left").select(
+        *keys, "_g", _hex_unit(F.coalesce(F.col("_v"), F.lit(0).cast("long"))).alias("_h")
     )
-
-    def group_unit(g):
-        parts = [
-            shl(F.coalesce(F.element_at(lookup, g * 4 + j), F.lit(0)), 6 * j) for j in range(4)
-        ]
-        return _hex_unit(parts[0] + parts[1] + parts[2] + parts[3])
-
-    dense = F.concat(
-        F.lit("44"), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(M // 4 - 1)), group_unit), "")
+    dense = full.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_g", "_h"))).alias("_a")).select(
+        *keys,
+        F.unhex(F.concat(F.lit("44"), F.array_join(F.transform("_a", lambda x: x["_h"]), ""))).alias("sketch"),
     )
-    code = F.when(F.size("_units") <= SPARSE_LIMIT, sparse).otherwise(dense)
-    return packed.select(*keys, F.unhex(code).alias("sketch"))
+    return sparse.unionByName(dense)
 
 
 def decode(df: DataFrame, keys: Sequence[str], sketch: str = "sketch") -> DataFrame:
     """Register rows ``(keys..., bucket, rho)`` of stored sketches (non-empty registers only)."""
-    hx = F.hex(F.col(sketch))
-    n_units = ((F.length(hx) - 2) / 6).cast("int")
-    units = df.select(
-        *keys,
-        F.substring(hx, 1, 2).alias("_kind"),
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), n_units - 1),
-                lambda i: F.conv(F.substring(hx, i * 6 + 3, 6), 16, 10).cast("int"),
-            )
-        ).alias("_g", "_u"),
-    ).where(n_units > 0)
+    keys = list(keys)
+    base = df.select(*keys, F.hex(F.col(sketch)).alias("_hx"))
+    n_units = ((F.length("_hx") - 2) / 6).cast("int")
+    idx = F.when(n_units > 0, F.sequence(F.lit(0), n_units - 1)).otherwise(F.array().cast("array<int>"))
+    units = base.select(*keys, F.substring("_hx", 1, 2).alias("_kind"), "_hx", F.explode(idx).alias("_g"))
+    units = units.select(
+        *keys, "_kind", "_g", F.conv(F.substring(F.col("_hx"), F.col("_g") * 6 + 3, F.lit(6)), 16, 10).cast("int").alias("_u")
+    )
     sparse = units.where(F.col("_kind") == "53").select(
         *keys, shr(F.col("_u"), 6).alias("bucket"), band(F.col("_u"), F.lit(63)).alias("rho")
     )

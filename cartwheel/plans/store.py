@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.glob import glob_match
-from cartwheel.functions.indexes import byte_range
+from cartwheel.functions.binary import patch_bytes, slice_bytes
 from cartwheel.operators import counters, keyed, ranking, replay, sequences, sets
 from cartwheel.plans.common import store_and_reload, table
 
@@ -407,21 +407,14 @@ def note_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_byte_slices(spark: SparkSession, data_dir: str, start: int = 0, end: int = 63) -> DataFrame:
     """Bytes ``start..end`` (inclusive, negatives from the end) of every note."""
-    t = notes(_kv(spark, data_dir)).withColumn("_b", F.encode("text", "UTF-8"))
-    lo, hi, empty = byte_range(start, end, F.col("n_bytes"))
-    piece = F.when(empty, F.lit(b"").cast("binary")).otherwise(F.substring(F.col("_b"), lo + 1, hi - lo + 1))
-    return t.select("key", piece.alias("slice"), "n_bytes")
+    t = notes(_kv(spark, data_dir))
+    return t.select("key", slice_bytes(F.encode("text", "UTF-8"), start, end).alias("slice"), "n_bytes")
 
 
 def patch_notes(spark: SparkSession, data_dir: str, offset: int = 10, patch: bytes = b"**") -> DataFrame:
     """Overwrite bytes at ``offset`` of every note with ``patch``, zero-padding short notes."""
-    t = notes(_kv(spark, data_dir)).withColumn("_b", F.encode("text", "UTF-8"))
-    if not patch:
-        return t.select("key", F.col("_b").alias("patched"), "n_bytes")
-    zeros = F.unhex(F.repeat(F.lit("00"), F.greatest(F.lit(offset) - F.col("n_bytes"), F.lit(0)).cast("int")))
-    base = F.concat(F.col("_b"), zeros)
-    patched = F.overlay(base, F.lit(patch).cast("binary"), F.lit(offset + 1), F.lit(len(patch)))
-    out = t.select("key", patched.alias("patched"))
+    t = notes(_kv(spark, data_dir))
+    out = t.select("key", patch_bytes(F.encode("text", "UTF-8"), offset, patch).alias("patched"))
     return out.withColumn("n_bytes", F.octet_length("patched").cast("long"))
 
 
