@@ -90,3 +90,13 @@ def haversine_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Colu
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(2 * EARTH_RADIUS_M / 1000.0) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
+
+
+# Metres per unit accepted by ``geo_distance``.
+DISTANCE_UNITS = {"m": 1.0, "km": 1000.0, "ft": 0.3048, "mi": 1609.34}
+
+
+def geo_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column, unit: str = "m") -> Column:
+    """Haversine distance in ``unit``, rounded to 4 decimals; null if either point is missing."""
+    metres = haversine_km(lon1, lat1, lon2, lat2) * 1000.0
+    return F.round(metres / F.lit(DISTANCE_UNITS[unit]), 4)

@@ -100,3 +100,15 @@ def set_offsets(words: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     bits = words.select(*keys, "word_idx", "word", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("_j"))
     hit = shr(F.col("word"), F.lit(63) - F.col("_j")).bitwiseAND(F.lit(1)) == 1
     return bits.where(hit).select(*keys, (F.col("word_idx") * 64 + F.col("_j")).alias("offset"))
+
+
+def invert_bitmap(bitmap: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Flip every bit of each key's ``n_bytes``: missing words become all ones, and the last
+    word is masked to the bitmap's length."""
+    lengths = bitmap_lengths(bitmap, keys)
+    grid = lengths.select(*keys, "n_bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_bytes") - 1) / 8).cast("long"))).alias("word_idx"))
+    j = grid.join(bitmap.select(*keys, "word_idx", "word"), list(keys) + ["word_idx"], "left")
+    inv = F.bitwiseNOT(F.coalesce(F.col("word"), F.lit(0).cast("long")))
+    mask = _byte_mask(F.col("word_idx"), F.lit(0), F.col("n_bytes") - 1)
+    out = j.select(*keys, "word_idx", inv.bitwiseAND(mask).alias("word"), "n_bytes")
+    return out.where(F.col("word") != 0)

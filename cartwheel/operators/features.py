@@ -23,6 +23,16 @@ def feature_rows(log: DataFrame) -> DataFrame:
     return log.where(F.col("action_type").isin(FEATURE_CODES))
 
 
+def action_slice(log: DataFrame, code: int, keys: list[str], measure: str, name: str) -> DataFrame:
+    """One action's rows with ``measure`` renamed for that action (e.g. ``item_id`` -> ``item_click``)."""
+    return log.where(F.col("action_type") == code).select(*keys, F.col(measure).alias(name))
+
+
+def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Counts missing after a left join become 0."""
+    return df.na.fill(0, cols)
+
+
 def _count_if_action(code: int, value: Column | None = None) -> Column:
     hit = F.col("action_type") == code
     if value is None:

@@ -10,6 +10,7 @@ loop stays short and never underflows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,28 @@ MAX_SUB_MEAN = 4.0
 POISSON_TERMS = 32
 
 
+def poisson_thresholds(mean: float) -> list[float]:
+    """CDF values P(K <= k) of a Poisson(mean) for k = 0, 1, ... until the tail is negligible."""
+    p = math.exp(-mean)
+    cdf, out = p, [p]
+    k = 0
+    while 1.0 - cdf > 1e-18 and k < POISSON_TERMS:
+        k += 1
+        p *= mean / k
+        cdf += p
+        out.append(cdf)
+    return out
+
+
+def poisson_count_fixed(mean: float, u_col):
+    """Inverse-CDF Poisson draw for a mean known up front: a native CASE over literal thresholds."""
+    thresholds = poisson_thresholds(mean)
+    expr = F.when(u_col < F.lit(thresholds[0]), F.lit(0))
+    for k, t in enumerate(thresholds[1:], start=1):
+        expr = expr.when(u_col < F.lit(t), F.lit(k))
+    return expr.otherwise(F.lit(len(thresholds)))
+
+
 def poisson_count(mean_col, u_col):
     """Inverse-CDF Poisson draw: the number of k with CDF(k) < u, for k in 0..POISSON_TERMS."""
     init = F.struct(
@@ -62,8 +85,13 @@ def poisson_sample(df: DataFrame, fraction: float, seed: int, id_cols: Sequence[
             hash_uniform(seed, *[F.col(c) for c in id_cols], s).alias("u"),
         ),
     )
-    subs = grouped.select(*cols, F.explode(draws).alias("_d"))
-    k = poisson_count(F.col("_d.lam"), F.col("_d.u"))
+    subs = grouped.select(*cols, "_m", F.explode(draws).alias("_d"))
+    # A row without copies has the same mean as every other such row, so its draw is a CASE
+    # over precomputed thresholds; only groups of copies take the general loop.
+    single = float(fraction) / max(1, math.ceil(float(fraction) / MAX_SUB_MEAN))
+    k = F.when(F.col("_m") == 1, poisson_count_fixed(single, F.col("_d.u"))).otherwise(
+        poisson_count(F.col("_d.lam"), F.col("_d.u"))
+    )
     return subs.select(*cols, F.explode(F.array_repeat(F.lit(0), k)).alias("_rep")).select(*cols)
 
 

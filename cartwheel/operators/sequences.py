@@ -106,3 +106,18 @@ def first_value(seq: DataFrame, name: str) -> DataFrame:
     return seq.groupBy("key").agg(F.min_by("value", "pos").alias(name))
 
 
+
+
+def set_position(seq: DataFrame, edits: DataFrame) -> DataFrame:
+    """Replace the element at each key's position ``index`` (``edits``: ``key, index, new_value``;
+    negatives count from the end).  An index outside the list is an error."""
+    sized = edits.join(lengths(seq), "key", "left")
+    pos = F.when(F.col("index") < 0, F.col("index") + F.col("_len")).otherwise(F.col("index"))
+    bad = F.col("_len").isNull() | (pos < 0) | (pos >= F.col("_len"))
+    checked = sized.select(
+        "key",
+        F.when(bad, F.raise_error(F.lit("index out of range"))).otherwise(pos).cast("long").alias("pos"),
+        "new_value",
+    )
+    out = seq.join(checked, ["key", "pos"], "left")
+    return out.select("key", "pos", F.coalesce(F.col("new_value"), F.col("value")).alias("value"))

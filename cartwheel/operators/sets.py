@@ -68,3 +68,24 @@ def weighted_intersect(listed: DataFrame, n_listed, zset: DataFrame, mode: str =
     """As ``weighted_union`` for members present in every listing (a key listed twice counts twice)."""
     out = _combine(listed, zset, mode).where(F.col("_n") == n_listed)
     return out.select("member", F.when(F.isnan("score"), 0.0).otherwise(F.col("score")).alias("score"))
+
+
+def sample_members(members: DataFrame, n: int, seed: int, key: str = "key", member: str = "member") -> DataFrame:
+    """Up to ``n`` distinct random members per key; with a negative ``n``, exactly ``|n|``
+    members drawn with replacement.  Repeatable for a seed; every member is equally likely.
+
+    Members are ranked by a hash uniform of (seed, key, member) and the first ``n`` kept, a
+    per-key top-n that Spark limits before the shuffle.  Draws with replacement pick
+    positions ``floor(u * size)`` and join them to the members numbered in member order.
+    """
+    from cartwheel.functions.hashing import hash_uniform
+    from cartwheel.operators.ranking import top_n_per_key
+
+    if n >= 0:
+        ranked = top_n_per_key(members, [key], [hash_uniform(seed, key, member), F.col(member)], n)
+        return ranked.select(key, member)
+    positioned = top_n_per_key(members, [key], [F.col(member)], None)
+    sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("_s"))
+    draws = sizes.select(key, "_s", F.explode(F.sequence(F.lit(0), F.lit(-n - 1))).alias("_j"))
+    draws = draws.withColumn("pos", F.floor(hash_uniform(seed, key, "_j") * F.col("_s")).cast("long"))
+    return draws.join(positioned, [key, "pos"]).select(key, member)

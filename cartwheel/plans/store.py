@@ -127,18 +127,7 @@ def audience_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_audience_members(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 11) -> DataFrame:
     """Up to ``n`` distinct random members per audience (or ``|n|`` with replacement if negative)."""
-    from cartwheel.functions.hashing import hash_uniform
-
-    members = audience_set(_kv(spark, data_dir))
-    if n >= 0:
-        ranked = ranking.top_n_per_key(members, ["key"], [hash_uniform(seed, "key", "member"), F.col("member")], n)
-        return ranked.select("key", "member")
-    k = -n
-    positioned = ranking.top_n_per_key(members, ["key"], [F.col("member")], None)
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("_s"))
-    draws = sizes.select("key", "_s", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j"))
-    draws = draws.withColumn("pos", F.floor(hash_uniform(seed, "key", "_j") * F.col("_s")).cast("long"))
-    return draws.join(positioned, ["key", "pos"]).select("key", "member")
+    return sets.sample_members(audience_set(_kv(spark, data_dir)), n, seed)
 
 
 def merge_audience_keys(

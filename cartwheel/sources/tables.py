@@ -53,6 +53,10 @@ SCHEMAS: dict[str, StructType] = {
     "channel_messages": _schema(("msg_id", "long"), ("ts", "timestamp"), ("channel", "string"), ("payload", "string")),
     "subscriptions": _schema(("subscriber", "string"), ("pattern", "string"), ("is_glob", "boolean")),
     "job_output": _schema(("job_id", "string"), ("seq", "long"), ("line", "string"), ("logged_at", "timestamp")),
+    "user_merchant": _schema(
+        ("user_id", "long"), ("merchant_id", "long"), ("click_action", "long"), ("favor_action", "long"),
+        ("purchase_action", "long"),
+    ),
 }
 
 # Header names used by older exports of the activity log, mapped to the canonical names.
@@ -105,3 +109,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 def load_user_log(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """The activity log, accepting ``sellerid``/``seller_id`` for ``merchant_id``."""
     return read_table(spark, data_dir, "user_log", fmt)
+
+
+def load_user_info(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The profile table."""
+    return read_table(spark, data_dir, "user_info", fmt)
+
+
+def load_user_merchant(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Saved pair features with numeric counts."""
+    return read_table(spark, data_dir, "user_merchant", fmt)

@@ -302,3 +302,21 @@ def test_radius_join_equals_brute_force_near_antimeridian_and_pole(spark):
     got = {(r.cid, r.site_id) for r in radius_join(c, s, 20.0).collect()}
     brute = c.crossJoin(s).where(haversine_km(F.col("c_lon"), F.col("c_lat"), F.col("s_lon"), F.col("s_lat")) <= 20.0)
     assert got == {(r.cid, r.site_id) for r in brute.collect()}
+
+
+def test_sample_members(spark):
+    m = spark.createDataFrame([("a", str(i)) for i in range(50)] + [("b", "x")], "key string, member string")
+    got = sets.sample_members(m, 10, 1).collect()
+    assert sum(r.key == "a" for r in got) == 10 and sum(r.key == "b" for r in got) == 1
+    assert len({r.member for r in got if r.key == "a"}) == 10
+    assert sets.sample_members(m, -5, 1).where("key = 'b'").count() == 5
+    assert sorted(map(tuple, sets.sample_members(m, 10, 1).collect())) == sorted(map(tuple, got))
+
+
+def test_set_position_and_invert(spark):
+    s = seq_df(spark, list("abc"))
+    e = spark.createDataFrame([("x", -1, "Z")], "key string, index long, new_value string")
+    assert members(sequences.set_position(s, e), "value") == ["a", "b", "Z"]
+    bm = words(spark, [(0, signed(0x0F00 << 48), 2)])
+    inv = bitmaps.invert_bitmap(bm, ["k"]).collect()[0]
+    assert inv.word == signed(0xF0FF << 48)
