@@ -102,7 +102,7 @@ def merchant_user_counts(log: DataFrame) -> DataFrame:
 def user_features(log: DataFrame) -> DataFrame:
     """Per user: distinct items, merchants and categories per action, plus row counts per action.
 
-    One pass over the log: each row is stacked into three (dimension, value) rows, grouped on
+    One pass over the log: each row is stacked into three (dimension tag, value) rows, grouped on
     (user, action, dimension, value) with map-side combining, then folded per user.  The row
     counts fall out of the item dimension's group sizes.
     """
@@ -111,22 +111,22 @@ def user_features(log: DataFrame) -> DataFrame:
         "action_type",
         F.explode(
             F.array(
-                F.struct(F.lit("item").alias("dim"), F.col("item_id").alias("value")),
-                F.struct(F.lit("merchant").alias("dim"), F.col("merchant_id").alias("value")),
-                F.struct(F.lit("category").alias("dim"), F.col("cat_id").alias("value")),
+                F.struct(F.lit(0).cast("byte").alias("dim"), F.col("item_id").alias("value")),
+                F.struct(F.lit(1).cast("byte").alias("dim"), F.col("merchant_id").alias("value")),
+                F.struct(F.lit(2).cast("byte").alias("dim"), F.col("cat_id").alias("value")),
             )
         ).alias("d"),
     ).select("user_id", "action_type", "d.dim", "d.value")
     grouped = stacked.groupBy("user_id", "action_type", "dim", "value").agg(F.count(F.lit(1)).alias("n"))
     aggs = []
-    for dim in ("item", "merchant", "category"):
+    for tag, dim in enumerate(("item", "merchant", "category")):
         for name, code in FEATURE_ACTIONS:
             aggs.append(
-                F.count_if((F.col("dim") == dim) & (F.col("action_type") == code)).alias(f"{dim}_{name}")
+                F.count_if((F.col("dim") == tag) & (F.col("action_type") == code)).alias(f"{dim}_{name}")
             )
     for name, code in FEATURE_ACTIONS:
         aggs.append(
-            F.sum(F.when((F.col("dim") == "item") & (F.col("action_type") == code), F.col("n")).otherwise(0))
+            F.sum(F.when((F.col("dim") == 0) & (F.col("action_type") == code), F.col("n")).otherwise(0))
             .cast("long")
             .alias(f"num_of_{name}")
         )

@@ -320,3 +320,15 @@ def test_set_position_and_invert(spark):
     bm = words(spark, [(0, signed(0x0F00 << 48), 2)])
     inv = bitmaps.invert_bitmap(bm, ["k"]).collect()[0]
     assert inv.word == signed(0xF0FF << 48)
+
+
+def test_bounded_counter_chunks_agree_with_one_fold(spark):
+    import random
+
+    rng = random.Random(9)
+    writes = [("hot", s, float(rng.randrange(-90, 120))) for s in range(400)]
+    writes += [(f"k{s % 3}", 1000 + s, float(rng.randrange(-50, 80))) for s in range(60)]
+    df = spark.createDataFrame(writes + writes[:15], "key string, seq long, amount double")
+    small = {r.key: tuple(r) for r in counters.bounded_counters(df, chunk=7).collect()}
+    whole = {r.key: tuple(r) for r in counters._sequential_bounded(df, 8, False).collect()}
+    assert small == whole
