@@ -67,7 +67,7 @@ def bitmap_first(bitmap: DataFrame, keys: Sequence[str], bit: int = 1) -> DataFr
             *keys, (F.col("word_idx") * 64 + _leading_zeros(F.col("word"))).alias("_o")
         )
         return first.groupBy(*keys).agg(F.min("_o").cast("long").alias("first_offset"))
-    inv = F.bitwiseNOT(F.col("word"))
+    inv = F.bitwise_not(F.col("word"))
     in_word = bitmap.where(inv != 0).select(*keys, (F.col("word_idx") * 64 + _leading_zeros(inv)).alias("_o"))
     order = Window.partitionBy(*keys).orderBy("word_idx")
     gaps = bitmap.select(
@@ -108,7 +108,7 @@ def invert_bitmap(bitmap: DataFrame, keys: Sequence[str]) -> DataFrame:
     lengths = bitmap_lengths(bitmap, keys)
     grid = lengths.select(*keys, "n_bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_bytes") - 1) / 8).cast("long"))).alias("word_idx"))
     j = grid.join(bitmap.select(*keys, "word_idx", "word"), list(keys) + ["word_idx"], "left")
-    inv = F.bitwiseNOT(F.coalesce(F.col("word"), F.lit(0).cast("long")))
+    inv = F.bitwise_not(F.coalesce(F.col("word"), F.lit(0).cast("long")))
     mask = _byte_mask(F.col("word_idx"), F.lit(0), F.col("n_bytes") - 1)
     out = j.select(*keys, "word_idx", inv.bitwiseAND(mask).alias("word"), "n_bytes")
     return out.where(F.col("word") != 0)
