@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +22,6 @@ from cartwheel.sources.tables import load_user_log
 log = logging.getLogger("cartwheel")
 
 PAIR = ["user_id", "merchant_id"]
-# Model features of the pair table; missing profile fields are given -1.
-PAIR_MODEL_FEATURES = ["age_range", "gender"] + COUNT_COLUMNS
 
 
 def split_examples(examples: DataFrame, share: float = 0.7, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
@@ -159,24 +157,38 @@ def extract_pair_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     return stored.select(*[c for c in feats.columns])
 
 
-def _pair_vectors(df: DataFrame) -> DataFrame:
-    filled = df.na.fill(-1, ["age_range", "gender"])
-    return md.assemble(filled, PAIR_MODEL_FEATURES)
+# Pair, user and merchant behaviour counts, pooled into one score per level.
+SCORE_GROUPS = {
+    "s_pair": [c for c in COUNT_COLUMNS if c.startswith("um_")],
+    "s_user": [c for c in COUNT_COLUMNS if c.startswith("u_")],
+    "s_merchant": [c for c in COUNT_COLUMNS if c.startswith("m_")],
+}
 
 
-def repeat_buyer_classifier(seed: int = 42) -> RandomForestClassifier:
-    """Forest over pair features, the classifier used for scoring pairs."""
-    return RandomForestClassifier(
-        featuresCol="features", labelCol="label_d", numTrees=60, maxDepth=8, maxBins=64,
-        subsamplingRate=0.8, seed=seed,
-    )
+def pair_vectors(df: DataFrame) -> DataFrame:
+    """Model input of the pair table: the mean log-count of each level (pair, user, merchant).
+
+    Every behaviour count leans the same way on repeat buying, and each is weak alone;
+    pooling them per level keeps the model to three stable inputs.
+    """
+    pooled = df
+    for name, cols in SCORE_GROUPS.items():
+        pooled = pooled.withColumn(
+            name, sum(F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")) for c in cols) / F.lit(len(cols))
+        )
+    return md.assemble(pooled, list(SCORE_GROUPS))
+
+
+def repeat_buyer_classifier() -> LogisticRegression:
+    """Regularised logistic regression on the pooled scores, the classifier used for scoring pairs."""
+    return LogisticRegression(featuresCol="features", labelCol="label_d", regParam=1.0)
 
 
 def score_test_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Probability of buying again for every distinct test pair, from a model fit on train pairs."""
     feats = extract_pair_features(spark, data_dir)
-    train = _pair_vectors(feats.where((F.col("split") == "train") & F.col("label").isNotNull()))
-    test = _pair_vectors(feats.where(F.col("split") == "test"))
+    train = pair_vectors(feats.where((F.col("split") == "train") & F.col("label").isNotNull()))
+    test = pair_vectors(feats.where(F.col("split") == "test"))
     model = repeat_buyer_classifier().fit(train)
     base = out_dir or job_dir(spark, "score_test_pairs")
     model.write().overwrite().save(f"{base}/model")

@@ -9,7 +9,7 @@ from cartwheel.operators import models as md
 from cartwheel.operators.pair_features import COUNT_COLUMNS, pair_feature_table
 from cartwheel.plans.common import table
 from cartwheel.plans.geo import current_locations
-from cartwheel.plans.models import PAIR_MODEL_FEATURES, repeat_buyer_classifier
+from cartwheel.plans.models import pair_vectors, repeat_buyer_classifier
 from cartwheel.sources.tables import load_user_log
 from cartwheel.streaming.common import folders, run_available, stream_table
 
@@ -44,10 +44,10 @@ def stream_predictions(
         table(spark, data_dir, "user_info"),
         table(spark, data_dir, "train_pairs"),
         table(spark, data_dir, "test_pairs"),
-    ).na.fill(-1, ["age_range", "gender"])
-    train = md.assemble(feats.where((F.col("split") == "train") & F.col("label").isNotNull()), PAIR_MODEL_FEATURES)
+    )
+    train = pair_vectors(feats.where((F.col("split") == "train") & F.col("label").isNotNull()))
     model = repeat_buyer_classifier().fit(train)
-    pair_feats = feats.where(F.col("split") == "test").select("user_id", "merchant_id", "age_range", "gender", *COUNT_COLUMNS)
+    pair_feats = feats.where(F.col("split") == "test").select("user_id", "merchant_id", *COUNT_COLUMNS)
     locs = current_locations(table(spark, data_dir, "user_places")).select(
         "user_id", F.array("lon", "lat").alias("user_loc")
     )
@@ -55,10 +55,8 @@ def stream_predictions(
         F.min_by(F.array("lon", "lat"), F.col("site_id")).alias("merchant_loc")
     )
     arriving = stream_table(spark, data_dir, "test_pairs", max_files_per_trigger, source)
-    joined = arriving.join(pair_feats, ["user_id", "merchant_id"], "left").na.fill(0, COUNT_COLUMNS).na.fill(
-        -1, ["age_range", "gender"]
-    )
-    scored = md.predict(model, md.assemble(joined, PAIR_MODEL_FEATURES), ["user_id", "merchant_id"])
+    joined = arriving.join(pair_feats, ["user_id", "merchant_id"], "left").na.fill(0, COUNT_COLUMNS)
+    scored = md.predict(model, pair_vectors(joined), ["user_id", "merchant_id"])
     scored = scored.withColumn("prob", F.coalesce(F.col("prob"), F.lit(0.0)))
     placed = scored.join(locs, "user_id", "left").join(sites, "merchant_id", "left")
     out_df = prediction_message(placed.select("user_id", "merchant_id", "user_loc", "merchant_loc", "prob"))

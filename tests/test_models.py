@@ -41,3 +41,16 @@ def test_error_and_confusion_laws(spark):
     assert sum(conf.values()) == 4 and conf[(1, 1.0)] == 1
     empty = md.error_summary(preds.limit(0), "m").collect()[0]
     assert (empty.n_test, empty.error) == (0, 0.0)
+
+
+def test_scores_every_test_pair(spark):
+    import os
+
+    from cartwheel.plans.models import score_test_pairs
+    from tests.conftest import DATA_ROOT
+
+    data_dir = os.path.join(DATA_ROOT, "sf0.01")
+    scores = score_test_pairs(spark, data_dir)
+    pairs = spark.read.parquet(f"{data_dir}/test_pairs.parquet").select("user_id", "merchant_id").distinct()
+    assert scores.count() == pairs.count()
+    assert scores.where("prob IS NULL OR prob < 0 OR prob > 1").count() == 0
