@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.bits import band, shl, shr, shru
+from cartwheel.functions.bits import shl, shr
 
 from cartwheel.functions.indexes import byte_range
 

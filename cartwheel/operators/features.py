@@ -90,6 +90,21 @@ def distinct_per_action(log: DataFrame, key: str, value: str, prefix: str) -> Da
     )
 
 
+def user_item_counts(log: DataFrame) -> DataFrame:
+    """Distinct items per user clicked, favourited and purchased."""
+    return distinct_per_action(log, "user_id", "item_id", "item")
+
+
+def user_merchant_counts(log: DataFrame) -> DataFrame:
+    """Distinct merchants per user clicked, favourited and purchased."""
+    return distinct_per_action(log, "user_id", "merchant_id", "merchant")
+
+
+def user_category_counts(log: DataFrame) -> DataFrame:
+    """Distinct categories per user clicked, favourited and purchased."""
+    return distinct_per_action(log, "user_id", "cat_id", "category")
+
+
 def merchant_user_counts(log: DataFrame) -> DataFrame:
     """Distinct users per merchant who clicked, favourited and purchased."""
     counts = distinct_per_action(log, "merchant_id", "user_id", "num_of")
@@ -172,7 +187,7 @@ def merchant_user_counts_reference_keys(log: DataFrame) -> DataFrame:
 def user_item_counts_reference_keys(log: DataFrame) -> DataFrame:
     """Distinct items per user and action, limited to the keys of the largest action slice."""
     return largest_slice_filter(
-        distinct_per_action(log, "user_id", "item_id", "item"),
+        user_item_counts(log),
         "item_click",
         "item_favor",
         "item_purchase",

@@ -68,3 +68,22 @@ def radius_join(
     joined = c.join(s, ["_cy", "_cx"]).drop("_cy", "_cx")
     joined = joined.withColumn("distance_km", haversine_km(F.col(c_lon), F.col(c_lat), F.col(s_lon), F.col(s_lat)))
     return joined.where(F.col("distance_km") <= radius_km)
+
+
+def geo_index(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Valid points with their 52-bit ``cell`` and the cell's centre; invalid or null points are dropped."""
+    from cartwheel.functions.geo import cell_center, geo_cell, valid_point
+
+    ok = points.where(valid_point(F.col(lon), F.col(lat)))
+    clon, clat = cell_center(F.col(lon), F.col(lat))
+    return ok.withColumn("cell", geo_cell(F.col(lon), F.col(lat))).withColumn("center_lon", clon).withColumn(
+        "center_lat", clat
+    )
+
+
+def radius_neighbors(points: DataFrame, radius_km: float, id_col: str = "id", lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Every ordered pair of points within ``radius_km`` (each point with itself at distance 0),
+    as ``(id, neighbor_id, distance_km)``."""
+    centres = points.select(F.col(id_col), F.col(lon).alias("c_lon"), F.col(lat).alias("c_lat"))
+    others = points.select(F.col(id_col).alias("neighbor_id"), F.col(lon).alias("s_lon"), F.col(lat).alias("s_lat"))
+    return radius_join(centres, others, radius_km).select(id_col, "neighbor_id", "distance_km")

@@ -178,3 +178,22 @@ def with_expiry(state: DataFrame, expiries: DataFrame, key: str = "key", order:
     kept = joined.where(F.col("delete").isNull() | ~F.col("delete"))
     new_deadline = F.when(F.col("delete").isNull(), F.col("expires_at")).otherwise(F.col("_new"))
     return kept.withColumn("expires_at", new_deadline).drop("_new", "delete")
+
+
+def collect_fields(df: DataFrame, key: str = "key", field: str = "field", value: str = "value") -> DataFrame:
+    """One record per key from its attribute rows: ``fields`` (a map sorted by field) and ``n_fields``.
+
+    A key's attributes are its distinct fields, so the collected map is bounded by the hash's size.
+    """
+    rec = df.groupBy(key).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(field, value)))).alias("fields")
+    )
+    return rec.select(key, "fields", F.size("fields").cast("long").alias("n_fields"))
+
+
+def concat_in_order(df: DataFrame, key: str = "key", order: str = "seq", value: str = "value") -> DataFrame:
+    """Each key's fragments joined in ``order`` with nothing between them, with the UTF-8 byte length."""
+    text = df.groupBy(key).agg(
+        F.expr(f"listagg(`{value}`, '') WITHIN GROUP (ORDER BY `{order}`)").alias("text")
+    )
+    return text.withColumn("n_bytes", F.octet_length("text").cast("long"))

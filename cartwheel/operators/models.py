@@ -86,6 +86,20 @@ def confusion_counts(predictions: DataFrame, model_name: str) -> DataFrame:
     )
 
 
+def classification_metrics(predictions: DataFrame, model_name: str) -> DataFrame:
+    """Overall precision (which equals accuracy for single-label prediction), recall and counts."""
+    agg = predictions.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("label").cast("double") == F.col("prediction")).alias("correct"),
+    )
+    return agg.select(
+        F.lit(model_name).alias("model"),
+        "n",
+        F.when(F.col("n") > 0, F.col("correct") / F.col("n")).alias("precision"),
+        F.when(F.col("n") > 0, F.col("correct") / F.col("n")).alias("accuracy"),
+    )
+
+
 def describe_tree_model(model, model_name: str) -> list[tuple]:
     """(model, tree, depth, num_nodes, rules) for each tree of a fitted tree or forest."""
     trees = getattr(model, "trees", None) or [model]

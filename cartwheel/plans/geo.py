@@ -10,12 +10,11 @@ from cartwheel.functions.geo import (
     GEOHASH_ALPHABET,
     MERCATOR_LAT_LIMIT,
     cell_center,
-    geo_cell,
     geohash,
     haversine_km,
     valid_point,
 )
-from cartwheel.operators.geo import radius_join
+from cartwheel.operators.geo import geo_index, radius_join, radius_neighbors
 from cartwheel.operators.ranking import top_n_per_key
 from cartwheel.plans.common import log, store_and_reload, table
 
@@ -47,12 +46,7 @@ def merchant_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = table(spark, data_dir, "merchant_sites")
     rejected = sites.where(~F.coalesce(valid_point(F.col("lon"), F.col("lat")), F.lit(False))).count()
     print(f"rejected sites: {rejected}")
-    ok = sites.where(valid_point(F.col("lon"), F.col("lat")))
-    clon, clat = cell_center(F.col("lon"), F.col("lat"))
-    return ok.select(
-        "site_id", "merchant_id", geo_cell(F.col("lon"), F.col("lat")).alias("cell"),
-        clon.alias("center_lon"), clat.alias("center_lat"),
-    )
+    return geo_index(sites).select("site_id", "merchant_id", "cell", "center_lon", "center_lat")
 
 
 def merchant_geohashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +91,7 @@ def merchants_near_users(spark: SparkSession, data_dir: str, radius_km: float =
 
 def nearby_sites(spark: SparkSession, data_dir: str, radius_km: float = 2.0) -> DataFrame:
     """Every ordered pair of sites within ``radius_km``, each site paired with itself included."""
-    sites = table(spark, data_dir, "merchant_sites")
-    centres = sites.select("site_id", F.col("lon").alias("c_lon"), F.col("lat").alias("c_lat"))
-    others = sites.select(F.col("site_id").alias("neighbor_id"), F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"))
-    near = radius_join(centres, others, radius_km)
-    return near.select("site_id", "neighbor_id", "distance_km")
+    return radius_neighbors(table(spark, data_dir, "merchant_sites"), radius_km, "site_id")
 
 
 def _spread_sql(v: str) -> str:

@@ -352,11 +352,7 @@ def profile_fields(kv: DataFrame) -> DataFrame:
 
 def profile_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile hash as one record mapping every field to its final text."""
-    fields = profile_fields(_kv(spark, data_dir))
-    rec = fields.groupBy("key").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("field", "value")))).alias("fields")
-    )
-    return rec.select("key", "fields", F.size("fields").cast("long").alias("n_fields"))
+    return keyed.collect_fields(profile_fields(_kv(spark, data_dir)))
 
 
 def sort_audience_by_visits(
@@ -383,10 +379,7 @@ def sort_audience_by_visits(
 def notes(kv: DataFrame) -> DataFrame:
     """Each note key's fragments joined in seq order, with the UTF-8 byte length."""
     frags = keyed.distinct_writes(keyed.writes_of(kv, ["APPEND"], "note:")).select("key", "seq", "value")
-    text = frags.groupBy("key").agg(
-        F.expr("listagg(value, '') WITHIN GROUP (ORDER BY seq)").alias("text")
-    )
-    return text.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    return keyed.concat_in_order(frags)
 
 
 def note_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ import os
 import re
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.functions.glob import glob_to_regex
