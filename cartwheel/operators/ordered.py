@@ -25,13 +25,14 @@ def running_total(
     value: Column,
     out_col: str,
     inclusive: bool = True,
-    chunk: int = DEFAULT_CHUNK,
+    chunk: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value`` over the key's rows up to this one in ``order_col`` order.
 
     With ``inclusive=False`` the row's own value is left out (an exclusive prefix).
     """
     keys = list(keys)
+    chunk = chunk or DEFAULT_CHUNK
     d = df.withColumn("_v", value).withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
     totals = d.groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,7 +47,7 @@ def running_total(
 
 
 def ordered_position(
-    df: DataFrame, keys: Sequence[str], order_col: str, out_col: str = "pos", chunk: int = DEFAULT_CHUNK
+    df: DataFrame, keys: Sequence[str], order_col: str, out_col: str = "pos", chunk: int | None = None
 ) -> DataFrame:
     """0-based position of each row within its key in ``order_col`` order (values unique per key)."""
     out = running_total(df, keys, order_col, F.lit(1).cast("long"), out_col, inclusive=False, chunk=chunk)

@@ -75,3 +75,14 @@ def test_change_events(spark, case):
     kv = spark.read.parquet(os.path.join(data_dir, "kv_writes.parquet"))
     got = sorted(tuple(r) for r in keyspace_changes_batch(kv).collect())
     assert got == sorted(events)
+
+
+def test_small_chunks_split_hot_keys_without_changing_results(spark, case, monkeypatch):
+    from cartwheel.operators import ordered
+
+    data_dir, (data, prev, events) = case
+    monkeypatch.setattr(ordered, "DEFAULT_CHUNK", 64)
+    kv = spark.read.parquet(os.path.join(data_dir, "kv_writes.parquet"))
+    got = {r.key: (r.value, r.expires_at) for r in store.score_state(kv).collect()}
+    assert got == data
+    assert sorted(tuple(r) for r in keyspace_changes_batch(kv).collect()) == sorted(events)
