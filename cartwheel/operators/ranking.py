@@ -153,7 +153,7 @@ def sort_by_lookup(
     attributes: DataFrame | None = None,
     descending: bool = False,
     offset: int = 0,
-    limit: int | None = None,
+    limit: int = 20,
     alpha: bool = False,
 ) -> DataFrame:
     """Sort members by a looked-up weight and attach looked-up attribute columns, paged.
@@ -161,7 +161,11 @@ def sort_by_lookup(
     ``members`` has ``member``; ``weights`` has ``member, weight``; ``attributes`` has
     ``member`` and any extra columns.  A missing numeric weight is 0; ties go to member bytes
     ascending.  With ``alpha`` the weight is compared as text and missing weights sort first.
+    The result is one page (``offset``, ``limit``), planned as a global top-k; positions are
+    numbered on the page only, never by a window over the whole input.
     """
+    if limit is None or limit < 0:
+        raise ValueError("sort_by_lookup returns one page: give a non-negative limit")
     joined = members.join(weights, "member", "left")
     if alpha:
         w = F.col("weight").cast("string")
@@ -173,8 +177,7 @@ def sort_by_lookup(
     rows = joined.orderBy(*order)
     if offset:
         rows = rows.offset(offset)
-    if limit is not None:
-        rows = rows.limit(limit)
+    rows = rows.limit(limit)
     rows = rows.withColumn("pos", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
     if attributes is not None:
         rows = rows.join(attributes, "member", "left")

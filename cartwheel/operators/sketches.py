@@ -43,17 +43,20 @@ def registers(df: DataFrame, keys: Sequence[str], value: Column | str) -> DataFr
     return rows.groupBy(*keys, "bucket").agg(F.max("rho").alias("rho"))
 
 
+def _estimate_expr(nz, s) -> Column:
+    zeros = F.lit(M) - nz
+    raw = F.lit(ALPHA * M * M) / (zeros + s)
+    linear = F.lit(float(M)) * F.log(F.lit(float(M)) / zeros)
+    return F.when((raw <= 2.5 * M) & (zeros > 0), linear).otherwise(raw)
+
+
 def estimate(reg: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct-count estimate ``est`` per key group from its register rows."""
     agg = reg.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_nz"),
         F.sum(F.pow(F.lit(2.0), -F.col("rho"))).alias("_s"),
     )
-    zeros = F.lit(M) - F.col("_nz")
-    raw = F.lit(ALPHA * M * M) / (zeros + F.col("_s"))
-    linear = F.lit(float(M)) * F.log(F.lit(float(M)) / zeros)
-    est = F.when((raw <= 2.5 * M) & (zeros > 0), linear).otherwise(raw)
-    return agg.select(*keys, est.alias("est"))
+    return agg.select(*keys, _estimate_expr(F.col("_nz"), F.col("_s")).alias("est"))
 
 
 def _hex_unit(v: Column) -> Column:
@@ -61,35 +64,39 @@ def _hex_unit(v: Column) -> Column:
 
 
 def encode(reg: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One ``sketch`` binary per key group from its register rows.
+    """One ``sketch`` binary and its estimate ``est`` per key group, from its register rows.
 
-    Dense sketches are packed by a grouped sum per 4-register unit over a full grid of the
-    4,096 units, so no per-unit lookup into a large collection is ever evaluated.
+    One aggregation per key yields the register count, the estimate and the sorted sparse
+    units.  Only keys with more than ``SPARSE_LIMIT`` registers take the dense branch, which
+    re-explodes their units, sums each 4-register unit and fills the 4,096-unit grid, so no
+    per-unit lookup into a large collection is ever evaluated.
     """
     keys = list(keys)
-    nz = reg.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nz"))
-    tagged = reg.join(nz, keys)
-    sparse = (
-        tagged.where(F.col("_nz") <= SPARSE_LIMIT)
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(shl(F.col("bucket"), 6) + F.col("rho"))).alias("_units"))
-        .select(
-            *keys,
-            F.unhex(F.concat(F.lit("53"), F.array_join(F.transform("_units", _hex_unit), ""))).alias("sketch"),
-        )
+    agg = reg.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_nz"),
+        F.sum(F.pow(F.lit(2.0), -F.col("rho"))).alias("_s"),
+        F.array_sort(F.collect_list(shl(F.col("bucket"), 6) + F.col("rho"))).alias("_units"),
+    ).withColumn("est", _estimate_expr(F.col("_nz"), F.col("_s")))
+    sparse = agg.where(F.col("_nz") <= SPARSE_LIMIT).select(
+        *keys,
+        F.unhex(F.concat(F.lit("53"), F.array_join(F.transform("_units", _hex_unit), ""))).alias("sketch"),
+        "est",
+    )
+    big = agg.where(F.col("_nz") > SPARSE_LIMIT)
+    regs = big.select(*keys, "est", F.explode("_units").alias("_u")).select(
+        *keys, "est", shr(F.col("_u"), 6).alias("bucket"), band(F.col("_u"), F.lit(63)).alias("rho")
     )
-    units = (
-        tagged.where(F.col("_nz") > SPARSE_LIMIT)
-        .groupBy(*keys, F.floor(F.col("bucket") / 4).cast("int").alias("_g"))
-        .agg(F.sum(shl(F.col("rho").cast("long"), F.pmod(F.col("bucket"), F.lit(4)) * 6)).alias("_v"))
+    units = regs.groupBy(*keys, "est", F.floor(F.col("bucket") / 4).cast("int").alias("_g")).agg(
+        F.sum(shl(F.col("rho").cast("long"), F.pmod(F.col("bucket"), F.lit(4)) * 6)).alias("_v")
     )
-    grid = nz.where(F.col("_nz") > SPARSE_LIMIT).select(*keys, F.explode(F.sequence(F.lit(0), F.lit(M // 4 - 1))).alias("_g"))
-    full = grid.join(units, keys + ["_g"], "left").select(
-        *keys, "_g", _hex_unit(F.coalesce(F.col("_v"), F.lit(0).cast("long"))).alias("_h")
+    grid = big.select(*keys, "est", F.explode(F.sequence(F.lit(0), F.lit(M // 4 - 1))).alias("_g"))
+    full = grid.join(units, keys + ["est", "_g"], "left").select(
+        *keys, "est", "_g", _hex_unit(F.coalesce(F.col("_v"), F.lit(0).cast("long"))).alias("_h")
     )
-    dense = full.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_g", "_h"))).alias("_a")).select(
+    dense = full.groupBy(*keys, "est").agg(F.array_sort(F.collect_list(F.struct("_g", "_h"))).alias("_a")).select(
         *keys,
         F.unhex(F.concat(F.lit("44"), F.array_join(F.transform("_a", lambda x: x["_h"]), ""))).alias("sketch"),
+        "est",
     )
     return sparse.unionByName(dense)
 
@@ -119,8 +126,7 @@ def decode(df: DataFrame, keys: Sequence[str], sketch: str = "sketch") -> DataFr
 
 def distinct_sketch(df: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
     """Per key group: the stored ``sketch`` and its estimate ``est``."""
-    reg = registers(df, keys, value)
-    return encode(reg, keys).join(estimate(reg, keys), list(keys))
+    return encode(registers(df, keys, value), keys)
 
 
 def merge_sketches(df: DataFrame, keys: Sequence[str], sketch: str = "sketch") -> DataFrame:
