@@ -582,6 +582,30 @@ SELECT key, 'hash', CAST(COUNT(DISTINCT field) AS BIGINT) FROM valid_writes WHER
 FIND_KEYS_SQL = "SELECT DISTINCT key FROM kv_writes WHERE regexp_full_match(key, 'aud:[a-z].*', 's')"
 
 
+SORT_AUDIENCE_BY_VISITS_SQL = f"""WITH {_AUD_CTE},
+d AS (
+  SELECT DISTINCT seq, key, op, field, value, amount FROM valid_writes
+  WHERE op IN ('HSET', 'HINCRBY') AND starts_with(key, 'prof:')
+), s AS (
+  SELECT key, field, max(seq) FILTER (WHERE op = 'HSET') AS sseq, arg_max(value, seq) FILTER (WHERE op = 'HSET') AS sval
+  FROM d GROUP BY key, field
+), i AS (
+  SELECT d.key, d.field, SUM(CAST(d.amount AS BIGINT)) AS inc FROM d JOIN s ON d.key = s.key AND d.field = s.field
+  WHERE d.op = 'HINCRBY' AND d.seq > coalesce(s.sseq, -9223372036854775807) GROUP BY d.key, d.field
+), pf AS (
+  SELECT s.key, s.field,
+         CASE WHEN i.inc IS NULL THEN s.sval ELSE CAST(coalesce(TRY_CAST(s.sval AS BIGINT), 0) + i.inc AS VARCHAR) END AS value
+  FROM s LEFT JOIN i ON s.key = i.key AND s.field = i.field
+), m AS (
+  SELECT a.member, coalesce(CAST(v.value AS DOUBLE), 0) AS visits, t.value AS tier
+  FROM aud a
+  LEFT JOIN pf v ON v.key = 'prof:' || a.member AND v.field = 'visits'
+  LEFT JOIN pf t ON t.key = 'prof:' || a.member AND t.field = 'tier'
+  WHERE a.key = 'aud:vip'
+)
+SELECT CAST(row_number() OVER (ORDER BY visits DESC, member) - 1 AS BIGINT) AS pos, member, visits, tier
+FROM m ORDER BY visits DESC, member LIMIT 20"""
+
 def _with_valid_writes(sql: str) -> str:
     """Prefix a statement with the ``valid_writes`` view: writes carrying every field they need."""
     view = f"valid_writes AS (SELECT * FROM kv_writes WHERE {keyed.valid_write_sql()})"
@@ -615,3 +639,4 @@ REMOVE_ITEM_OCCURRENCES_SQL = _with_valid_writes(REMOVE_ITEM_OCCURRENCES_SQL)
 INSERT_AFTER_PIVOT_SQL = _with_valid_writes(INSERT_AFTER_PIVOT_SQL)
 NOTE_TEXTS_SQL = _with_valid_writes(NOTE_TEXTS_SQL)
 COLLECTION_SIZES_SQL = _with_valid_writes(COLLECTION_SIZES_SQL)
+SORT_AUDIENCE_BY_VISITS_SQL = _with_valid_writes(SORT_AUDIENCE_BY_VISITS_SQL)
