@@ -9,7 +9,9 @@ Documents with equal sets form one class, and only classes are compared.  Within
 classes that share a prefix shingle) each class is compared with one hub; links found that way
 join most of a group of near copies at once.  Then only pairs that are still in different
 components are compared, and of those, pairs within the hub's component never arise.  So no link
-between components is lost, and a group of n copies costs about n comparisons instead of n * n.
+between components is lost, and a group of n copies costs about n comparisons instead of n * n.  Before a
+text is fetched for verification, counts of shingles in eight hash parts must be close enough:
+sets with a small difference cannot differ much in any part.
 
 Null and empty texts, and texts of white space, have no shingles and link with nothing.  A text
 with fewer words than a shingle has one shingle: all its words.
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
+from cartwheel.llm.key_filter import key_bitmap, possible
 from cartwheel.llm.texts import map_batches, mix, read, slices, word_grams, word_hashes
 from cartwheel.plans.common import store_and_reload
 
@@ -72,6 +75,21 @@ def _prefix(shingles: np.ndarray, counts: np.ndarray, order: int, similarity: fl
     return shingles[near[np.lexsort((mixed[near], rank[near]))][:size]]
 
 
+def _spread(shingles: np.ndarray) -> int:
+    """How many shingles fall in each of eight parts, modulo 256, one byte each."""
+    parts = np.bincount((mix(shingles, 21) >> np.uint64(61)).astype(np.int64), minlength=8)
+    return int(parts.astype(np.uint8).view(np.int64)[0])
+
+
+def _close(similarity: float) -> Column:
+    """Whether the part counts allow a difference as small as the similarity asks for; never false for a link."""
+    apart = F.lit(0)
+    for shift in range(0, 64, 8):
+        a, b = (F.shiftrightunsigned(F.col(c), shift).bitwiseAND(F.lit(255)) for c in ("spread", "other_spread"))
+        apart = apart + F.least(F.abs(a - b), 256 - F.abs(a - b))
+    return apart <= (1 - similarity) / (1 + similarity) * (F.col("n") + F.col("other_n")) + 1e-6
+
+
 def _longs(arrays: list[np.ndarray]) -> pa.Array:
     values = np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64)
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32), values)
@@ -89,15 +107,15 @@ def _signatures(docs: DataFrame, counts, k: int, similarity: float) -> DataFrame
                 prefixes = [_prefix(s, counts.value, 0, similarity) if len(s) else s for s in sets]
                 out.append(pa.Table.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(sums[0]), pa.array(sums[1]), _longs(prefixes)],
-                    ["doc_id", "text_key", "n", "set_a", "set_b", "prefix"],
+                     pa.array(sums[0]), pa.array(sums[1]), pa.array([_spread(s) for s in sets], pa.int64()), _longs(prefixes)],
+                    ["doc_id", "text_key", "n", "set_a", "set_b", "spread", "prefix"],
                 ))
             return pa.concat_tables(out).combine_chunks().to_batches()[0]
 
         return step
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    return map_batches(keyed, make, "doc_id long, text_key long, n long, set_a long, set_b long, prefix array<long>")
+    return map_batches(keyed, make, "doc_id long, text_key long, n long, set_a long, set_b long, spread long, prefix array<long>")
 
 
 def _records(texts: DataFrame, counts, k: int, similarity: float) -> DataFrame:
@@ -129,8 +147,10 @@ def _links(spark: SparkSession, pairs: DataFrame, classes: DataFrame, docs: Data
     """Those of the candidate pairs (a, b) that also share a prefix shingle in the other orders and are similar."""
     pairs = store_and_reload(spark, pairs, "candidate_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    held = classes.join(wanted, "class", "left_semi").select("class", "rep.*")
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").alias("d").join(
+    held = store_and_reload(spark, classes.join(wanted, "class", "left_semi").select("class", "rep.*"), "candidate_texts")
+    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    listed = spark.sparkContext.broadcast(key_bitmap(held.select("text_key")))
+    texts = possible(keyed, "text_key", listed).alias("d").join(
         held.alias("h"), F.col("d.text_key").eqNullSafe(F.col("h.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("h.doc_id"))
     ).select("class", "text")
     records = store_and_reload(spark, _records(texts, counts, k, similarity), "shingle_sets")
@@ -148,6 +168,11 @@ def _links(spark: SparkSession, pairs: DataFrame, classes: DataFrame, docs: Data
     return store_and_reload(spark, sides(shared, "shingles").where(both >= similarity * union - 1e-9).select("a", "b"), "links")
 
 
+def _labelled(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Classes with the root of their component; a class without links is its own."""
+    return classes.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+
+
 def near_copy_groups(spark: SparkSession, docs: DataFrame, k: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_key (xxhash64 of the text), n_shingles and component_id.
 
@@ -159,7 +184,7 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, k: int = 5, similarit
     classes = store_and_reload(
         spark,
         rows.where("n > 0").groupBy(*same_set).agg(
-            F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("rep"), F.first("prefix").alias("prefix")
+            F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("rep"), F.first("spread").alias("spread"), F.first("prefix").alias("prefix")
         ).withColumn("class", F.monotonically_increasing_id()),
         "shingle_classes",
     )
@@ -168,28 +193,28 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, k: int = 5, similarit
     postings = store_and_reload(spark, entries.join(hubs.where("holders > 1"), "shingle").drop("holders"), "shared_shingles")
 
     hub_pairs = postings.where(F.col("class") != F.col("hub.class")).withColumns(
-        {"other_n": F.col("hub.n"), "other_pos": F.col("hub.pos")}
-    ).where(_can_link(similarity)).select(F.least("class", "hub.class").alias("a"), F.greatest("class", "hub.class").alias("b")).distinct()
+        {"other": F.col("hub.class"), "other_n": F.col("hub.n"), "other_pos": F.col("hub.pos")}
+    ).where(_can_link(similarity)).select("class", "n", "other", "other_n").distinct()
+    spreads = classes.select("class", "spread")
+    hub_pairs = hub_pairs.join(spreads, "class").join(
+        spreads.select(F.col("class").alias("other"), F.col("spread").alias("other_spread")), "other"
+    ).where(_close(similarity)).select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
     links = _links(spark, hub_pairs, classes, docs, counts, k, similarity)
-    roots = components(spark, links)
 
-    def labelled(frame: DataFrame, column: str, name: str) -> DataFrame:
-        labels = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
-        return frame.join(labels, F.col(column) == F.col("_node"), "left").withColumn(name, F.coalesce("_root", column)).drop("_node", "_root")
-
-    member = labelled(postings.withColumn("hub_class", F.col("hub.class")), "class", "root")
-    member = store_and_reload(spark, labelled(member, "hub_class", "hub_root").drop("hub", "hub_class"), "labelled_shingles")
+    labels = _labelled(spreads, components(spark, links))
+    member = postings.join(labels, "class").withColumn("hub_class", F.col("hub.class")).drop("hub").join(
+        labels.select(F.col("class").alias("hub_class"), F.col("root").alias("hub_root")), "hub_class"
+    )
+    member = store_and_reload(spark, member.drop("hub_class"), "labelled_shingles")
     apart = member.where("root != hub_root").drop("hub_root")
-    others = member.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("class", "n", "pos", "root", "hub_root")])
+    others = member.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("class", "n", "pos", "spread", "root", "hub_root")])
     rest = apart.join(others, "shingle").where(
         (F.col("root") != F.col("other_root")) & ((F.col("other_root") == F.col("other_hub_root")) | (F.col("class") < F.col("other_class")))
-        & _can_link(similarity)
+        & _can_link(similarity) & _close(similarity)
     ).select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
-    rest = rest.join(hub_pairs, ["a", "b"], "left_anti")
-    more = _links(spark, rest, classes, docs, counts, k, similarity)
-    roots = components(spark, links.union(more))
+    more = _links(spark, rest.join(hub_pairs, ["a", "b"], "left_anti"), classes, docs, counts, k, similarity)
 
-    rooted = labelled(classes.select("class", "least", *same_set), "class", "root")
+    rooted = _labelled(classes.select("class", "least", *same_set), components(spark, links.union(more)))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     by_set = rooted.join(least, "root").select(*same_set, "component_id")
     return rows.join(by_set, same_set, "left").select(
@@ -204,9 +229,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, k: int = 5, similarit
     Rows that repeat a doc_id and its text count as one document and stay or go together.
     """
     groups = near_copy_groups(spark, docs, k, similarity).where("n_shingles > 0 and doc_id != component_id")
-    gone = groups.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    here = (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(gone, here, "left_anti")
+    gone = store_and_reload(spark, groups.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "near_copies")
+    key = "_text_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    listed = spark.sparkContext.broadcast(key_bitmap(gone.select("_key")))
+    here = (F.col("doc_id").cast("long") == F.col("_id")) & (F.col(key) == F.col("_key"))
+    kept = possible(keyed, key, listed).join(gone, here, "left_anti")
+    return possible(keyed, key, listed, inside=False).union(kept).drop(key)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
