@@ -10,8 +10,8 @@ classes that share a prefix shingle) each class is compared with one hub; links
 join most of a group of near copies at once.  Then only pairs that are still in different
 components are compared, and of those, pairs within the hub's component never arise.  So no link
 between components is lost, and a group of n copies costs about n comparisons instead of n * n.  Before a
-text is fetched for verification, counts of shingles in eight hash parts must be close enough:
-sets with a small difference cannot differ much in any part.
+text is fetched, counts of shingles in eight hash parts must be close enough, and before whole sets
+are compared those in 64 parts: sets with a small difference cannot differ much in any part.
 
 Null and empty texts, and texts of white space, have no shingles and link with nothing.  A text
 with fewer words than a shingle has one shingle: all its words.
@@ -75,10 +75,14 @@ def _prefix(shingles: np.ndarray, counts: np.ndarray, order: int, similarity: fl
     return shingles[near[np.lexsort((mixed[near], rank[near]))][:size]]
 
 
+def _parts(shingles: np.ndarray, parts: int) -> np.ndarray:
+    """How many shingles fall in each of 8 or 64 hash parts."""
+    return np.bincount((mix(shingles, 21) >> np.uint64(58)).astype(np.int64) * parts // 64, minlength=parts)
+
+
 def _spread(shingles: np.ndarray) -> int:
-    """How many shingles fall in each of eight parts, modulo 256, one byte each."""
-    parts = np.bincount((mix(shingles, 21) >> np.uint64(61)).astype(np.int64), minlength=8)
-    return int(parts.astype(np.uint8).view(np.int64)[0])
+    """The counts of eight parts modulo 256, one byte each."""
+    return int(_parts(shingles, 8).astype(np.uint8).view(np.int64)[0])
 
 
 def _close(similarity: float) -> Column:
@@ -127,12 +131,13 @@ def _records(texts: DataFrame, counts, k: int, similarity: float) -> DataFrame:
             for part in slices(batch, "text"):
                 sets = _sets(part.column("text"), k)
                 others = [_longs([_prefix(s, counts.value, order, similarity) for s in sets]) for order in range(1, ORDERS)]
-                out.append(pa.Table.from_arrays([part.column("class"), _longs(sets), *others], ["class", "shingles", "second", "third"]))
+                parts = pa.array([_parts(s, 64) for s in sets], pa.list_(pa.int32()))
+                out.append(pa.Table.from_arrays([part.column("class"), _longs(sets), *others, parts], ["class", "shingles", "second", "third", "parts"]))
             return pa.concat_tables(out).combine_chunks().to_batches()[0]
 
         return step
 
-    return map_batches(texts, make, "class long, shingles array<long>, second array<long>, third array<long>")
+    return map_batches(texts, make, "class long, shingles array<long>, second array<long>, third array<long>, parts array<int>")
 
 
 def _can_link(similarity: float) -> Column:
@@ -160,9 +165,14 @@ def _links(spark: SparkSession, pairs: DataFrame, classes: DataFrame, docs: Data
             kept = kept.join(records.select(F.col("class").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
         return kept
 
-    shared = sides(pairs, "second", "third").where(
-        F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
-    ).select("a", "b").distinct()
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0), lambda a, x: a + x)
+
+    apart = total(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)))
+    most_apart = (1 - similarity) / (1 + similarity) * (total(F.col("parts_a")) + total(F.col("parts_b"))) + 1e-6
+    shared = store_and_reload(spark, sides(pairs, "second", "third", "parts").where(
+        (apart <= most_apart) & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
+    ).select("a", "b").distinct(), "verified_pairs")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
     return store_and_reload(spark, sides(shared, "shingles").where(both >= similarity * union - 1e-9).select("a", "b"), "links")
