@@ -69,7 +69,7 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(_literal(ch))
         i += 1
-    out.append("$")
+    out.append(r"(?![\s\S])")
     return "".join(out)
 
 

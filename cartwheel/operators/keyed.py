@@ -133,11 +133,11 @@ def mapping_frame(spark: SparkSession, mapping: Mapping[str, str], src: str = "s
 def rekey(table: DataFrame, mapping: DataFrame, key: str = "key", mode: str = "merge") -> DataFrame:
     """Reassign rows by a ``(src, dst)`` mapping.
 
-    ``merge``: moved rows join the target's rows.  ``replace``: the target's own rows are dropped
-    first.  ``keep``: a move whose target already exists is blocked and the source stays.
+    ``merge``: moved rows join the target's rows.  ``replace``: the own rows of a target that
+    receives any are dropped first.  ``keep``: a move whose target already exists is blocked and the source stays.
     """
     m = mapping.select(F.col("src").alias(key), F.col("dst"))
-    tagged = table.join(F.broadcast(m), key, "left")
+    tagged = table.join(m, key, "left")
     if mode == "keep":
         existing = table.select(F.col(key).alias("dst")).distinct()
         blocked = existing.withColumn("_blocked", F.lit(True))
@@ -146,9 +146,9 @@ def rekey(table: DataFrame, mapping: DataFrame, key: str = "key", mode: str = "m
         return tagged.withColumn(key, new_key).drop("dst", "_blocked").distinct()
     moved = tagged.withColumn(key, F.coalesce(F.col("dst"), F.col(key))).drop("dst")
     if mode == "replace":
-        targets = mapping.select(F.col("dst").alias(key)).distinct()
+        targets = tagged.where(F.col("dst").isNotNull()).select(F.col("dst").alias(key)).distinct()
         moved_rows = tagged.where(F.col("dst").isNotNull()).withColumn(key, F.col("dst")).drop("dst")
-        kept = tagged.where(F.col("dst").isNull()).drop("dst").join(F.broadcast(targets), key, "left_anti")
+        kept = tagged.where(F.col("dst").isNull()).drop("dst").join(targets, key, "left_anti")
         return kept.unionByName(moved_rows).distinct()
     return moved.distinct()
 

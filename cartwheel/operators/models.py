@@ -62,7 +62,7 @@ def predict(model, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def constant_predictions(vectors: DataFrame, keep: Sequence[str], value: float = 0.0) -> DataFrame:
     """Predictions of a constant model, used when the training side is empty."""
-    return vectors.select(*[F.col(c) for c in keep], F.lit(float(value)).alias("prediction"))
+    return vectors.select(*[F.col(c) for c in keep], F.lit(float(value)).alias("prediction"), F.lit(float(value)).alias("prob"))
 
 
 def error_summary(predictions: DataFrame, model_name: str) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
+#: Temporary work folders of local sessions without that setting, by application.
+_local_roots: dict[str, str] = {}
+
 
 def local_session(cores: int = 8, partitions: int | None = None, app: str = "cartwheel") -> SparkSession:
     """A local session with AQE on, the UI off and UTC timestamps."""
@@ -40,15 +43,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, models and checkpoints.
 
     Read from ``spark.checkpoint.dir``.  When it is unset and the master is local, a fresh
-    temporary folder is created and recorded in the session, so later calls agree.
+    temporary folder is created and remembered for the application, so later calls agree.
     """
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise ValueError(f"set {WORK_DIR_CONF} to a shared folder before running jobs on {master}")
-        root = tempfile.mkdtemp(prefix="cartwheel-")
-        spark.conf.set(WORK_DIR_CONF, root)
+        app = spark.sparkContext.applicationId
+        if app not in _local_roots:
+            _local_roots[app] = tempfile.mkdtemp(prefix="cartwheel-")
+        root = _local_roots[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")

@@ -1,11 +1,10 @@
 import os
-import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cartwheel.session import WORK_DIR_CONF, local_session
+from cartwheel.session import local_session
 from cartwheel.sources.tables import SCHEMAS
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
@@ -22,10 +21,7 @@ def arrow_schema(name):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, partitions=4, app="cartwheel-tests")
-    if not session.conf.get(WORK_DIR_CONF, None):
-        session.conf.set(WORK_DIR_CONF, tempfile.mkdtemp(prefix="cartwheel-tests-"))
-    yield session
+    yield local_session(4, partitions=4, app="cartwheel-tests")
 
 
 @pytest.fixture
