@@ -29,7 +29,7 @@ from cartwheel.llm.texts import map_batches, read
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words remembered by a task.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def _byte_letters() -> list[str]:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of text handled at once inside a task; a longer text is handled alone.
 SLICE_BYTES = 500_000
+#: Rows that a function sees and returns at once, so that long texts do not pile up in a task.
+BATCH_ROWS = 512
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -29,13 +31,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply a function to every Arrow batch; ``make`` builds it once per task."""
+    """Apply a function to Arrow batches of at most ``BATCH_ROWS`` rows; ``make`` builds it once per task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            if batch.num_rows:
-                yield step(batch)
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                yield step(batch.slice(start, BATCH_ROWS))
 
     return df.mapInArrow(run, schema)
 
