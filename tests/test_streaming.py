@@ -1,14 +1,18 @@
 """Streams equal their batch form across several micro-batches and a restart from the checkpoint."""
 
 import os
+import random
 import re
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cartwheel.functions.glob import glob_to_regex
 from cartwheel.operators import features as ft
+from cartwheel.operators.replay import KeyState
 from cartwheel.plans import store
+from cartwheel.sources.tables import SCHEMAS
 from cartwheel.streaming import jobs as streams
 from cartwheel.streaming.predictions import stream_predictions
 from tests.conftest import DATA_ROOT
@@ -98,6 +102,45 @@ def test_keyspace_changes_stream(spark, tmp_path):
     assert canon(got) == canon(batch)
 
 
+def _late_and_repeated_writes(spark, folder):
+    """Made-up score writes of three keys over three days; yields after each file that arrives, out of order."""
+    rng = random.Random(5)
+    start = datetime(2024, 5, 1)
+    rows = []
+    for seq in range(1, 181):
+        op = rng.choice(["SET", "SETNX", "SETXX", "DEL", "EXPIRE", "EXPIRE", "PERSIST"])
+        ttl = rng.choice([None, 3_600_000, 20_000_000]) if op.startswith("SET") else rng.choice([0, 3_600_000, 9_000_000]) if op == "EXPIRE" else None
+        value = f"v{seq}" if op.startswith("SET") else None
+        rows.append({"seq": seq, "ts": start + timedelta(minutes=24 * seq), "key": f"score:{rng.randrange(3)}", "op": op, "value": value, "ttl_ms": ttl})
+    mixed = rng.sample(rows, len(rows)) + rng.sample(rows, 40)
+    schema = SCHEMAS["kv_writes"]
+    for i in range(4):
+        part = [tuple(r.get(f) for f in schema.fieldNames()) for r in mixed[i * 55 : (i + 1) * 55]]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{folder}/kv_writes.parquet")
+        yield
+
+
+def test_score_streams_follow_seq_when_writes_come_late_or_twice(spark, tmp_path):
+    data = str(tmp_path / "data")
+    for _ in _late_and_repeated_writes(spark, data):
+        state = streams.stream_score_state(spark, data, checkpoint=str(tmp_path / "c1"), out=str(tmp_path / "o1"))
+        changes = streams.keyspace_changes(spark, data, checkpoint=str(tmp_path / "c2"), out=str(tmp_path / "o2"))
+    writes = spark.read.parquet(f"{data}/kv_writes.parquet")
+    assert canon(changes) == canon(streams.keyspace_changes_batch(writes))
+
+    model = {}
+    for r in sorted({r.seq: r for r in writes.collect()}.values(), key=lambda r: r.seq):
+        st = model.setdefault(r.key, KeyState())
+        st.apply(r.seq, int(r.ts.timestamp() * 1e6), r.op, r.value, r.ttl_ms)
+    last = writes.agg(F.max(F.unix_micros("ts"))).first()[0]
+    for st in model.values():
+        st.apply(None, last, None, None, None)
+    expected = {k: ({"present": "live"}.get(st.state, st.state), st.last_value if st.state == "expired" else st.value) for k, st in model.items()}
+    assert {r.key: (r.status, r.value) for r in state.collect()} == expected
+    expired = {r.key for r in streams.published_events(spark, str(tmp_path / "o1")).where("event = 'expired'").collect()}
+    assert expired >= {k for k, (status, _) in expected.items() if status == "expired"}
+
+
 def test_daily_reach_stream(spark, tmp_path):
     got = run_with_restart(tmp_path, "user_log", "seq", lambda **kw: streams.stream_daily_reach(spark, DATA, **kw))
     log = spark.read.parquet(f"{DATA}/user_log.parquet").where("time_stamp is not null")
