@@ -17,18 +17,13 @@ from cartwheel.operators.ordered import ordered_position
 def build_sequence(pushes: DataFrame, head_op: str = "LPUSH", tail_op: str = "RPUSH") -> DataFrame:
     """The list each key holds after its pushes in ``seq`` order (pushes must be one row per write).
 
-    Head pushes end up in reverse push order in front of the tail pushes in push order, so a
-    head push's position is the number of later head pushes, and a tail push's is the number
-    of head pushes plus the number of earlier tail pushes.
+    Head pushes end up in reverse push order in front of the tail pushes in push order.  Ordered
+    by ``-seq - 1`` for head pushes and by ``seq`` (0 or more) for tail pushes, all get their
+    positions from one running count.
     """
-    heads = pushes.where(F.col("op") == head_op)
-    tails = pushes.where(F.col("op") == tail_op)
-    n_heads = heads.groupBy("key").agg(F.count(F.lit(1)).alias("_nh"))
-    h = ordered_position(heads, ["key"], "seq", "_r").join(n_heads, "key")
-    h = h.select("key", (F.col("_nh") - 1 - F.col("_r")).alias("pos"), "value")
-    t = ordered_position(tails, ["key"], "seq", "_r").join(n_heads, "key", "left")
-    t = t.select("key", (F.coalesce(F.col("_nh"), F.lit(0)) + F.col("_r")).alias("pos"), "value")
-    return h.unionByName(t).withColumn("pos", F.col("pos").cast("long"))
+    place = F.when(F.col("op") == head_op, -F.col("seq") - 1).when(F.col("op") == tail_op, F.col("seq"))
+    placed = pushes.select("key", place.alias("_place"), "value").where("_place is not null")
+    return ordered_position(placed, ["key"], "_place").select("key", "pos", "value")
 
 
 def lengths(seq: DataFrame) -> DataFrame:

@@ -319,14 +319,14 @@ def pop_recent_items(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
 
 def remove_item_occurrences(spark: SparkSession, data_dir: str, count: int = 0) -> DataFrame:
     """Remove occurrences of each list's head value: first/last ``|count|`` or all."""
-    lists = recent_lists(_kv(spark, data_dir))
+    lists = store_and_reload(spark, recent_lists(_kv(spark, data_dir)), "recent_lists")
     target = sequences.first_value(lists, "target")
     return sequences.remove_occurrences(lists, target, count).select("key", "pos", "value")
 
 
 def insert_after_pivot(spark: SparkSession, data_dir: str, marker: str = "SEEN", side: str = "after") -> DataFrame:
     """Insert ``marker`` beside the first occurrence of each list's last value."""
-    lists = recent_lists(_kv(spark, data_dir))
+    lists = store_and_reload(spark, recent_lists(_kv(spark, data_dir)), "recent_lists")
     pivots = sequences.last_value(lists, "pivot")
     return sequences.insert_beside_first(lists, pivots, marker, after=(side == "after")).select("key", "pos", "value")
 
