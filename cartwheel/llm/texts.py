@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_BYTES = 500_000
 #: Rows that a function sees and returns at once, so that long texts do not pile up in a task.
 BATCH_ROWS = 512
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -31,13 +32,22 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply a function to Arrow batches of at most ``BATCH_ROWS`` rows; ``make`` builds it once per task."""
+    """Apply a function to Arrow batches of at most ``BATCH_ROWS`` rows; ``make`` builds it once per task.
+
+    The session's Arrow batches shrink to that size too: Spark's default of 10,000 long texts
+    would be held several times over, in the JVM and in Python.  At the end of a task Python
+    gives back the memory that Arrow keeps for reuse, as idle workers live on.
+    """
+    conf = df.sparkSession.conf
+    if int(conf.get(ARROW_ROWS)) > BATCH_ROWS:
+        conf.set(ARROW_ROWS, BATCH_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_ROWS):
                 yield step(batch.slice(start, BATCH_ROWS))
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
