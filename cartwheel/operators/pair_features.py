@@ -41,13 +41,14 @@ def labelled_and_test_pairs(train_pairs: DataFrame, test_pairs: DataFrame) -> Da
     return train.unionByName(test)
 
 
-def pair_feature_table(log: DataFrame, profiles: DataFrame, train_pairs: DataFrame, test_pairs: DataFrame) -> DataFrame:
+def count_tables(log: DataFrame, users: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Counts per user, per merchant and per pair of them; those per user only for ``users``, if given."""
     pair_counts = user_merchant_features(log)
     merchant = pair_counts.groupBy("merchant_id").agg(
         *[F.sum(f"{a}_action").cast("long").alias(f"m_num_{a}") for a, _ in FEATURE_ACTIONS],
         *[F.count_if(F.col(f"{a}_action") > 0).alias(f"m_users_{a}") for a, _ in FEATURE_ACTIONS],
     )
-    users = user_features(log)
+    users = user_features(log if users is None else log.join(users, "user_id", "left_semi"))
     renames = {}
     for a, _ in FEATURE_ACTIONS:
         renames[f"item_{a}"] = f"u_item_{a}"
@@ -58,12 +59,16 @@ def pair_feature_table(log: DataFrame, profiles: DataFrame, train_pairs: DataFra
     um = pair_counts.select(
         "user_id", "merchant_id", *[F.col(f"{a}_action").alias(f"um_{a}") for a, _ in FEATURE_ACTIONS]
     )
+    return users, merchant, um
+
+
+def with_counts(pairs: DataFrame, users: DataFrame, merchants: DataFrame, pair_counts: DataFrame) -> DataFrame:
+    """Pairs, stored or streaming, with all ``COUNT_COLUMNS``; 0 where the log has nothing."""
+    joined = pairs.join(users, "user_id", "left").join(merchants, "merchant_id", "left")
+    return joined.join(pair_counts, ["user_id", "merchant_id"], "left").na.fill(0, COUNT_COLUMNS)
+
+
+def pair_feature_table(log: DataFrame, profiles: DataFrame, train_pairs: DataFrame, test_pairs: DataFrame) -> DataFrame:
     pairs = labelled_and_test_pairs(train_pairs, test_pairs)
-    out = (
-        pairs.join(one_profile_per_user(profiles), "user_id", "left")
-        .join(users, "user_id", "left")
-        .join(merchant, "merchant_id", "left")
-        .join(um, ["user_id", "merchant_id"], "left")
-    )
-    out = out.na.fill(0, COUNT_COLUMNS)
-    return out.select(*OUTPUT_COLUMNS)
+    profiled = pairs.join(one_profile_per_user(profiles), "user_id", "left")
+    return with_counts(profiled, *count_tables(log, pairs.select("user_id"))).select(*OUTPUT_COLUMNS)

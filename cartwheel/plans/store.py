@@ -292,7 +292,8 @@ def running_click_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def bounded_click_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click counters in unsigned 8-bit slots under wrap, saturate and fail policies."""
     incr = keyed.writes_of(_kv(spark, data_dir), ["INCRBY"])
-    return counters.bounded_counters(incr, 8, False)
+    slots = counters.bounded_counters(incr, 8, False)
+    return slots.select("key", *[F.col(c).cast("int") for c in ("wrap_value", "sat_value", "fail_value")], "failed_writes")
 
 
 # ---------------------------------------------------------------- recent-item lists

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import models as md
-from cartwheel.operators.pair_features import COUNT_COLUMNS, pair_feature_table
-from cartwheel.plans.common import table
+from cartwheel.operators.pair_features import count_tables, with_counts
+from cartwheel.plans.common import store_and_reload, table
 from cartwheel.plans.geo import current_locations
 from cartwheel.plans.models import pair_vectors, repeat_buyer_classifier
 from cartwheel.sources.tables import load_user_log
@@ -20,11 +20,6 @@ def prediction_message(df: DataFrame) -> DataFrame:
     return df.withColumn("message", F.to_json(body, {"ignoreNullFields": "false"}))
 
 
-def sse_event(payload) -> DataFrame:
-    """Frame a payload as a server-sent event."""
-    return F.concat(F.lit("data: "), payload, F.lit("\n\n"))
-
-
 def stream_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -35,19 +30,15 @@ def stream_predictions(
 ) -> DataFrame:
     """Score test pairs as they arrive and publish messages with both locations.
 
-    The classifier is fit once on the train pair features before the stream starts; each
-    arriving pair is joined to the static feature, location and site tables and scored.
+    User, merchant and pair counts are stored once before the stream starts, and the classifier
+    is fit on the train pairs with them.  Each arriving pair, known before or not, is joined to
+    the stored counts and to the location and site tables, and scored.
     """
     ck, out = folders(spark, "stream_predictions", checkpoint, out)
-    feats = pair_feature_table(
-        load_user_log(spark, data_dir),
-        table(spark, data_dir, "user_info"),
-        table(spark, data_dir, "train_pairs"),
-        table(spark, data_dir, "test_pairs"),
-    )
-    train = pair_vectors(feats.where((F.col("split") == "train") & F.col("label").isNotNull()))
-    model = repeat_buyer_classifier().fit(train)
-    pair_feats = feats.where(F.col("split") == "test").select("user_id", "merchant_id", *COUNT_COLUMNS)
+    log_counts = count_tables(load_user_log(spark, data_dir))
+    counts = [store_and_reload(spark, t, f"{level}_counts") for level, t in zip(("user", "merchant", "pair"), log_counts)]
+    labelled = table(spark, data_dir, "train_pairs").groupBy("user_id", "merchant_id").agg(F.max("label").alias("label"))
+    model = repeat_buyer_classifier().fit(pair_vectors(with_counts(labelled.where("label is not null"), *counts)))
     locs = current_locations(table(spark, data_dir, "user_places")).select(
         "user_id", F.array("lon", "lat").alias("user_loc")
     )
@@ -55,8 +46,7 @@ def stream_predictions(
         F.min_by(F.array("lon", "lat"), F.col("site_id")).alias("merchant_loc")
     )
     arriving = stream_table(spark, data_dir, "test_pairs", max_files_per_trigger, source)
-    joined = arriving.join(pair_feats, ["user_id", "merchant_id"], "left").na.fill(0, COUNT_COLUMNS)
-    scored = md.predict(model, pair_vectors(joined), ["user_id", "merchant_id"])
+    scored = md.predict(model, pair_vectors(with_counts(arriving, *counts)), ["user_id", "merchant_id"])
     scored = scored.withColumn("prob", F.coalesce(F.col("prob"), F.lit(0.0)))
     placed = scored.join(locs, "user_id", "left").join(sites, "merchant_id", "left")
     out_df = prediction_message(placed.select("user_id", "merchant_id", "user_loc", "merchant_loc", "prob"))

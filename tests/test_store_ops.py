@@ -332,3 +332,18 @@ def test_bounded_counter_chunks_agree_with_one_fold(spark):
     small = {r.key: tuple(r) for r in counters.bounded_counters(df, chunk=7).collect()}
     whole = {r.key: tuple(r) for r in counters._sequential_bounded(df, 8, False).collect()}
     assert small == whole
+
+
+@pytest.mark.parametrize("bits, signed", [(8, True), (16, False), (40, False), (63, True)])
+def test_bounded_counters_of_any_width(spark, bits, signed):
+    lo, hi = (-(1 << bits - 1), (1 << bits - 1) - 1) if signed else (0, (1 << bits) - 1)
+    step = float(1 << bits - 3)
+    amounts = [3 * step, 3 * step, -step, 3 * step, 2 * step, -7 * step, step, -6 * step]
+    df = spark.createDataFrame([("k", i, a) for i, a in enumerate(amounts)], "key string, seq long, amount double")
+    wrap = sat = fail = failed = 0
+    for a in map(int, amounts):
+        wrap = (wrap + a - lo) % (hi - lo + 1) + lo
+        sat = min(hi, max(lo, sat + a))
+        fits = lo <= fail + a <= hi
+        fail, failed = fail + a * fits, failed + (not fits)
+    assert tuple(counters.bounded_counters(df, bits, signed).first()) == ("k", wrap, sat, fail, failed)

@@ -159,3 +159,12 @@ def test_predictions_stream(spark, tmp_path):
         assert 0.0 <= r.prob <= 1.0
         msg = json.loads(r.message)
         assert list(msg) == ["user_id", "merchant_id", "user_loc", "merchant_loc", "prob"]
+
+
+def test_predictions_use_the_counts_of_pairs_first_seen_in_the_stream(spark, tmp_path):
+    known = spark.read.parquet(f"{DATA}/test_pairs.parquet").select("user_id", "merchant_id")
+    new = spark.read.parquet(f"{DATA}/train_pairs.parquet").select("user_id", "merchant_id").distinct().subtract(known)
+    new.coalesce(1).write.parquet(str(tmp_path / "arriving"))
+    got = stream_predictions(spark, DATA, source=str(tmp_path / "arriving"))
+    assert got.count() == new.count()
+    assert got.select("prob").distinct().count() > 1
