@@ -10,8 +10,8 @@ classes that share a prefix shingle) each class is compared with one hub; links
 join most of a group of near copies at once.  Then only pairs that are still in different
 components are compared, and of those, pairs within the hub's component never arise.  So no link
 between components is lost, and a group of n copies costs about n comparisons instead of n * n.  Before a
-text is fetched, counts of shingles in eight hash parts must be close enough, and before whole sets
-are compared those in 64 parts: sets with a small difference cannot differ much in any part.
+text is fetched, the parity bits of both sets must be close enough: each shingle flips one bit, so
+two sets differ in at least as many shingles as they do in bits.
 
 Null and empty texts, and texts of white space, have no shingles and link with nothing.  A text
 with fewer words than a shingle has one shingle: all its words.
@@ -75,14 +75,19 @@ def _prefix(shingles: np.ndarray, counts: np.ndarray, order: int, similarity: fl
     return shingles[near[np.lexsort((mixed[near], rank[near]))][:size]]
 
 
-def _parts(shingles: np.ndarray, parts: int) -> np.ndarray:
-    """How many shingles fall in each of 8 or 64 hash parts."""
-    return np.bincount((mix(shingles, 21) >> np.uint64(58)).astype(np.int64) * parts // 64, minlength=parts)
+def _spread(shingles: np.ndarray) -> int:
+    """How many shingles fall in each of eight hash parts, modulo 256, one byte each."""
+    parts = np.bincount((mix(shingles, 21) >> np.uint64(61)).astype(np.int64), minlength=8)
+    return int(parts.astype(np.uint8).view(np.int64)[0])
 
 
-def _spread(shingles: np.ndarray) -> int:
-    """The counts of eight parts modulo 256, one byte each."""
-    return int(_parts(shingles, 8).astype(np.uint8).view(np.int64)[0])
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of at least as many slots as there are shingles, whether it holds an odd number of them."""
+    slots = 64
+    while slots < len(shingles):
+        slots *= 2
+    held = np.bincount((mix(shingles, 22) & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little").view(np.uint64)
 
 
 def _close(similarity: float) -> Column:
@@ -94,13 +99,32 @@ def _close(similarity: float) -> Column:
     return apart <= (1 - similarity) / (1 + similarity) * (F.col("n") + F.col("other_n")) + 1e-6
 
 
+def _folded(bits: Column, other: Column) -> Column:
+    """Parity bits over as few slots as the other set has, if that is the smaller one."""
+    words = F.size(other)
+    folded = F.transform(F.sequence(F.lit(0), words - 1), lambda first: F.aggregate(
+        F.sequence(first, F.size(bits) - 1, words), F.lit(0).cast("long"), lambda odd, i: odd.bitwiseXOR(F.get(bits, i))
+    ))
+    return F.when(F.size(bits) > words, folded).otherwise(bits)
+
+
+def _close_pairs(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) whose parity bits allow the similarity; no link is lost."""
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
+    a, b = F.col("parity_a"), F.col("parity_b")
+    flips = F.zip_with(_folded(a, b), _folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(flips, F.lit(0), lambda total, x: total + x)
+    return pairs.where(apart <= (1 - similarity) / (1 + similarity) * (F.col("n_a") + F.col("n_b")) + 1e-6).select("a", "b")
+
+
 def _longs(arrays: list[np.ndarray]) -> pa.Array:
     values = np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64)
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32), values)
 
 
 def _signatures(docs: DataFrame, counts, k: int, similarity: float) -> DataFrame:
-    """doc_id, text_key, size and a 128-bit sum of each document's set, and its prefix in the first order."""
+    """doc_id, text_key, size, a 128-bit sum and parity bits of each document's set, and its prefix in the first order."""
 
     def make():
         def step(batch):
@@ -111,15 +135,17 @@ def _signatures(docs: DataFrame, counts, k: int, similarity: float) -> DataFrame
                 prefixes = [_prefix(s, counts.value, 0, similarity) if len(s) else s for s in sets]
                 out.append(pa.Table.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(sums[0]), pa.array(sums[1]), pa.array([_spread(s) for s in sets], pa.int64()), _longs(prefixes)],
-                    ["doc_id", "text_key", "n", "set_a", "set_b", "spread", "prefix"],
+                     pa.array(sums[0]), pa.array(sums[1]), pa.array([_spread(s) for s in sets], pa.int64()),
+                     _longs([_parity(s) for s in sets]), _longs(prefixes)],
+                    ["doc_id", "text_key", "n", "set_a", "set_b", "spread", "parity", "prefix"],
                 ))
             return pa.concat_tables(out).combine_chunks().to_batches()[0]
 
         return step
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    return map_batches(keyed, make, "doc_id long, text_key long, n long, set_a long, set_b long, spread long, prefix array<long>")
+    columns = "doc_id long, text_key long, n long, set_a long, set_b long, spread long, parity array<long>, prefix array<long>"
+    return map_batches(keyed, make, columns)
 
 
 def _records(texts: DataFrame, counts, k: int, similarity: float) -> DataFrame:
@@ -131,13 +157,12 @@ def _records(texts: DataFrame, counts, k: int, similarity: float) -> DataFrame:
             for part in slices(batch, "text"):
                 sets = _sets(part.column("text"), k)
                 others = [_longs([_prefix(s, counts.value, order, similarity) for s in sets]) for order in range(1, ORDERS)]
-                parts = pa.array([_parts(s, 64) for s in sets], pa.list_(pa.int32()))
-                out.append(pa.Table.from_arrays([part.column("class"), _longs(sets), *others, parts], ["class", "shingles", "second", "third", "parts"]))
+                out.append(pa.Table.from_arrays([part.column("class"), _longs(sets), *others], ["class", "shingles", "second", "third"]))
             return pa.concat_tables(out).combine_chunks().to_batches()[0]
 
         return step
 
-    return map_batches(texts, make, "class long, shingles array<long>, second array<long>, third array<long>, parts array<int>")
+    return map_batches(texts, make, "class long, shingles array<long>, second array<long>, third array<long>")
 
 
 def _can_link(similarity: float) -> Column:
@@ -150,7 +175,6 @@ def _can_link(similarity: float) -> Column:
 
 def _links(spark: SparkSession, pairs: DataFrame, classes: DataFrame, docs: DataFrame, counts, k: int, similarity: float) -> DataFrame:
     """Those of the candidate pairs (a, b) that also share a prefix shingle in the other orders and are similar."""
-    pairs = store_and_reload(spark, pairs, "candidate_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     held = store_and_reload(spark, classes.join(wanted, "class", "left_semi").select("class", "rep.*"), "candidate_texts")
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
@@ -165,14 +189,9 @@ def _links(spark: SparkSession, pairs: DataFrame, classes: DataFrame, docs: Data
             kept = kept.join(records.select(F.col("class").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
         return kept
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0), lambda a, x: a + x)
-
-    apart = total(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)))
-    most_apart = (1 - similarity) / (1 + similarity) * (total(F.col("parts_a")) + total(F.col("parts_b"))) + 1e-6
-    shared = store_and_reload(spark, sides(pairs, "second", "third", "parts").where(
-        (apart <= most_apart) & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
-    ).select("a", "b").distinct(), "verified_pairs")
+    shared = store_and_reload(spark, sides(pairs, "second", "third").where(
+        F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
+    ).select("a", "b"), "verified_pairs")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
     return store_and_reload(spark, sides(shared, "shingles").where(both >= similarity * union - 1e-9).select("a", "b"), "links")
@@ -194,7 +213,8 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, k: int = 5, similarit
     classes = store_and_reload(
         spark,
         rows.where("n > 0").groupBy(*same_set).agg(
-            F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("rep"), F.first("spread").alias("spread"), F.first("prefix").alias("prefix")
+            F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("rep"),
+            *[F.first(c).alias(c) for c in ("spread", "parity", "prefix")],
         ).withColumn("class", F.monotonically_increasing_id()),
         "shingle_classes",
     )
@@ -204,14 +224,11 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, k: int = 5, similarit
 
     hub_pairs = postings.where(F.col("class") != F.col("hub.class")).withColumns(
         {"other": F.col("hub.class"), "other_n": F.col("hub.n"), "other_pos": F.col("hub.pos")}
-    ).where(_can_link(similarity)).select("class", "n", "other", "other_n").distinct()
-    spreads = classes.select("class", "spread")
-    hub_pairs = hub_pairs.join(spreads, "class").join(
-        spreads.select(F.col("class").alias("other"), F.col("spread").alias("other_spread")), "other"
-    ).where(_close(similarity)).select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+    ).where(_can_link(similarity)).select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+    hub_pairs = store_and_reload(spark, _close_pairs(hub_pairs, classes, similarity), "hub_pairs")
     links = _links(spark, hub_pairs, classes, docs, counts, k, similarity)
 
-    labels = _labelled(spreads, components(spark, links))
+    labels = _labelled(classes.select("class", "spread"), components(spark, links))
     member = postings.join(labels, "class").withColumn("hub_class", F.col("hub.class")).drop("hub").join(
         labels.select(F.col("class").alias("hub_class"), F.col("root").alias("hub_root")), "hub_class"
     )
@@ -222,7 +239,8 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, k: int = 5, similarit
         (F.col("root") != F.col("other_root")) & ((F.col("other_root") == F.col("other_hub_root")) | (F.col("class") < F.col("other_class")))
         & _can_link(similarity) & _close(similarity)
     ).select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct()
-    more = _links(spark, rest.join(hub_pairs, ["a", "b"], "left_anti"), classes, docs, counts, k, similarity)
+    rest = _close_pairs(rest.join(hub_pairs, ["a", "b"], "left_anti"), classes, similarity)
+    more = _links(spark, store_and_reload(spark, rest, "remaining_pairs"), classes, docs, counts, k, similarity)
 
     rooted = _labelled(classes.select("class", "least", *same_set), components(spark, links.union(more)))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))

@@ -28,6 +28,8 @@ def made_up_documents():
             texts.append(" ".join(copy))
         texts.append(passage + " " + " ".join(rng.choices(words, k=20)))
     texts.append(" ".join(rng.choices(words, k=6000)))
+    whole = rng.choices(words, k=150)
+    texts += [" ".join(whole), " ".join(whole[:60])]  # linked only at a low similarity, by sets of very different size
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     return rows + [(9, rows[9][1], "again"), (None, rows[10][1], None), (None, None, None)]
 
@@ -58,7 +60,7 @@ def test_exact_copies(spark, documents):
     assert sorted(r.text or "" for r in kept.collect()) == sorted(groups)
 
 
-@pytest.mark.parametrize("k, similarity", [(3, 0.9), (5, 0.8), (2, 0.5)])
+@pytest.mark.parametrize("k, similarity", [(3, 0.9), (5, 0.8), (2, 0.5), (3, 0.3)])
 def test_near_copies_match_brute_force(spark, documents, k, similarity):
     docs = spark.createDataFrame(documents, SCHEMA)
     sets, root = {}, {}
