@@ -6,6 +6,11 @@ of ``m`` copies draws ``K ~ Poisson(m * f)`` once: a sum of independent Poisson
 Poisson with the summed mean, so the law is unchanged while a huge group of copies becomes one
 row.  Large means are split into sub-draws of mean at most ``MAX_SUB_MEAN`` so the inverse-CDF
 loop stays short and never underflows.
+
+Before the rows are grouped, those that cannot be drawn are dropped: a row's first random number
+depends on its values alone, and the largest group of copies bounds how often any row is expected.
+So a small sample of a large table moves one hash per row and, in full width, little more than the
+sample itself.
 """
 
 from __future__ import annotations
@@ -66,6 +71,18 @@ def poisson_count(mean_col, u_col):
     return F.aggregate(steps, init, step)["k"]
 
 
+def possible_draws(df: DataFrame, fraction: float, seed: int, id_cols: Sequence[str]) -> DataFrame:
+    """Rows that a Poisson sample may hold; every row that it does hold is among them.
+
+    Copies are counted by a hash of the row, so a collision can only raise the bound.
+    """
+    copies = df.groupBy(F.xxhash64(*df.columns).alias("row")).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    most = (copies or 0) * float(fraction)
+    if most > MAX_SUB_MEAN:  # a group may draw several times, and any of its draws may count
+        return df
+    return df.where(hash_uniform(seed, *id_cols, F.lit(0)) >= math.exp(-most) - 1e-12)
+
+
 def poisson_sample(df: DataFrame, fraction: float, seed: int, id_cols: Sequence[str] | None = None) -> DataFrame:
     """Each row appears ``k ~ Poisson(fraction)`` times, the same for a given seed and input.
 
@@ -73,7 +90,10 @@ def poisson_sample(df: DataFrame, fraction: float, seed: int, id_cols: Sequence[
     """
     cols = list(df.columns)
     id_cols = list(id_cols or cols)
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    # Grouping treats -0.0 as 0.0, so the hashes must see it that way too.
+    fractional = {c for c, kind in df.dtypes if kind in ("float", "double")}
+    df = df.select(*[F.when(F.col(c) == 0, F.lit(0).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c) if c in fractional else c for c in cols])
+    grouped = possible_draws(df, fraction, seed, id_cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     mean = F.col("_m").cast("double") * F.lit(float(fraction))
     n_sub = F.greatest(F.lit(1), F.ceil(mean / F.lit(MAX_SUB_MEAN))).cast("int")
     # The uniforms come out of a generator, so the optimizer cannot inline the hash into the
