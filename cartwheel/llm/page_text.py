@@ -2,7 +2,9 @@
 
 Markup is cut into blocks at block-level tags.  A block is described by its words and link density,
 those of the blocks before and after it, and whether an enclosing element is named as furniture
-(navigation, footer, advert, comments and the like).  A small labelled table trains the tree.
+(navigation, footer, advert, comments and the like).  Furniture is passed over when the neighbours of
+other blocks are looked up, so a linked footer says nothing about the paragraph before it.  A small
+labelled table trains the tree.
 
 Null and empty pages have an empty text.  Unclosed and stray tags are tolerated.
 """
@@ -36,7 +38,7 @@ _FURNITURE_NAMES = re.compile(
 )
 
 #: Blocks by hand: words and link density of the block, of the one before and of the one after,
-#: 1 inside named furniture, and 1 for main text.  Missing neighbours have no words and no links.
+#: 1 inside furniture, and 1 for main text.  Missing neighbours have no words and no links.
 LABELLED = [
     (45, 0.0, 60, 0.0, 52, 0.0, 0, 1), (120, 0.02, 80, 0.0, 64, 0.0, 0, 1), (30, 0.1, 55, 0.0, 41, 0.05, 0, 1), (8, 0.0, 1, 1.0, 50, 0.0, 0, 1),
     (1, 0.0, 40, 0.0, 33, 0.0, 0, 1), (3, 0.0, 25, 0.0, 9, 0.0, 0, 1), (12, 0.0, 70, 0.0, 0, 0.0, 0, 1), (60, 0.2, 35, 0.0, 48, 0.1, 0, 1),
@@ -45,6 +47,14 @@ LABELLED = [
     (6, 0.7, 3, 1.0, 2, 1.0, 0, 0), (30, 0.8, 4, 1.0, 22, 0.9, 0, 0), (3, 0.0, 2, 1.0, 2, 1.0, 0, 0), (5, 0.0, 3, 1.0, 4, 1.0, 0, 0),
     (9, 0.0, 1, 1.0, 12, 0.0, 1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0), (40, 0.0, 60, 0.0, 35, 0.0, 1, 0), (12, 0.1, 45, 0.0, 0, 0.0, 1, 0),
     (25, 0.0, 14, 0.0, 30, 0.0, 1, 0), (3, 0.0, 80, 0.0, 7, 0.0, 1, 0), (70, 0.05, 20, 0.0, 66, 0.0, 1, 0), (6, 0.0, 30, 0.0, 0, 0.0, 1, 0),
+    # text before or between links
+    (60, 0.0, 0, 0.0, 3, 1.0, 0, 1), (35, 0.0, 50, 0.0, 4, 1.0, 0, 1), (90, 0.0, 45, 0.0, 2, 1.0, 0, 1), (25, 0.1, 60, 0.0, 12, 0.9, 0, 1),
+    (40, 0.0, 2, 1.0, 3, 1.0, 0, 1), (18, 0.0, 1, 1.0, 5, 1.0, 0, 1), (15, 0.0, 40, 0.0, 3, 1.0, 0, 1), (6, 0.0, 55, 0.0, 4, 1.0, 0, 1),
+    (5, 0.0, 20, 0.0, 2, 1.0, 0, 1), (8, 0.0, 0, 0.0, 6, 1.0, 0, 1), (10, 0.0, 2, 1.0, 3, 0.7, 0, 1), (50, 0.4, 30, 0.1, 45, 0.3, 0, 1),
+    # headings of link lists, and links between paragraphs
+    (2, 0.0, 50, 0.0, 4, 1.0, 0, 0), (2, 0.0, 18, 0.0, 7, 1.0, 0, 0), (5, 1.0, 60, 0.0, 45, 0.0, 0, 0), (12, 0.9, 30, 0.0, 0, 0.0, 0, 0),
+    # furniture beside text
+    (10, 0.0, 1, 1.0, 80, 0.0, 1, 0), (30, 0.0, 0, 0.0, 45, 0.0, 1, 0), (90, 0.0, 60, 0.0, 70, 0.0, 1, 0), (15, 0.2, 50, 0.0, 60, 0.1, 1, 0),
 ]
 
 
@@ -100,9 +110,13 @@ def split_blocks(page: str | None) -> list[Block]:
 
 def features(blocks: list[Block]) -> np.ndarray:
     """One row per block, as in the labelled table without its last column."""
-    own = [(b.words, b.linked / b.words) for b in blocks]
-    around = [(0, 0.0), *own, (0, 0.0)]
-    return np.array([[*around[i + 1], *around[i], *around[i + 2], b.furniture] for i, b in enumerate(blocks)], float).reshape(-1, 7)
+    rows = np.zeros((len(blocks), 7))
+    for furniture in (False, True):
+        own = [(b.words, b.linked / b.words) for b in blocks if b.furniture == furniture]
+        around = [(0, 0.0), *own, (0, 0.0)]
+        at = [i for i, b in enumerate(blocks) if b.furniture == furniture]
+        rows[at] = np.array([[*around[i + 1], *around[i], *around[i + 2], furniture] for i in range(len(own))], float).reshape(-1, 7)
+    return rows
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):

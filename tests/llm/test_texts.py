@@ -61,6 +61,19 @@ def test_page_text(spark):
     assert found[2] == found[3] == ""
 
 
+def test_page_text_beside_links():
+    table, long = np.array(page_text.LABELLED, float), "Long text of the page goes on and on. " * 5
+    tree, long = page_text.grow_tree(table[:, :-1], table[:, -1]), long.strip()
+    pages = {
+        f"<article><p>{long}</article><footer><a href=x>About us</a></footer>": long,
+        f"<p>{long}<p>The end.<footer><a>About us</a></footer>": f"{long} The end.",
+        f"<p>{long}</p><div><a>Next article</a></div>": long,
+        f"<p>{long}<p>See <a>the report</a> for all of it.<p>{long}": f"{long} See the report for all of it. {long}",
+    }
+    for page, text in pages.items():
+        assert page_text.main_text(page, tree) == text, page
+
+
 def test_encoding_equals_the_tokenizer_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     library, own, rng = Tokenizer.from_file(path), bpe.BytePairEncoder(path), random.Random(2)
