@@ -1,10 +1,11 @@
 """Main text of web pages: flat text blocks classified by a decision tree.
 
 Markup is cut into blocks at block-level tags.  A block is described by its words and link density,
-those of the blocks before and after it, and whether an enclosing element is named as furniture
-(navigation, footer, advert, comments and the like).  Furniture is passed over when the neighbours of
-other blocks are looked up, so a linked footer says nothing about the paragraph before it.  A small
-labelled table trains the tree.
+those of the blocks before and after it, and whether an enclosing element is furniture (navigation,
+footer, advert, comments and the like) by its tag or name.  Furniture is passed over when the
+neighbours of other blocks are looked up, so a linked footer says nothing about the paragraph before
+it.  An element around the page's main element, or its first article if it has none, is not furniture.
+A small labelled table trains the tree.
 
 Null and empty pages have an empty text.  Unclosed and stray tags are tolerated.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from cartwheel.llm.texts import map_batches, read
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|select|button|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?![\w:-])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|title|svg|select|button|textarea|iframe)(?![\w:-]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -31,11 +34,12 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s
 _CONTAINERS = frozenset("nav header footer aside form div section article main ul ol dl table body figure dialog menu".split())
 _FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s\"'_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav|navbar"
-    r"|navigation|newsletter|notice|pagination|popup|promo|related|replies|search|share|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s\"'_-])",
-    re.IGNORECASE,
+_FURNITURE_NAMES = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login masthead menu modal"
+    " nav navbar navigation newsletter notice pagination popup promo related replies search share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside furniture words in one name, as in site-footer.
+_NEUTRAL_NAMES = frozenset("area articles bar block bottom box buttons container form icons inner items links list main page posts section site slot top wrapper".split())
 
 #: Blocks by hand: words and link density of the block, of the one before and of the one after,
 #: 1 inside furniture, and 1 for main text.  Missing neighbours have no words and no links.
@@ -58,6 +62,21 @@ LABELLED = [
 ]
 
 
+@dataclass
+class Element:
+    """An open container; ``furniture`` is its own at first, and that of all elements around it too in the end."""
+
+    name: str
+    parent: Element | None
+    furniture: bool
+
+    def around(self) -> Iterator[Element]:
+        element = self.parent
+        while element:
+            yield element
+            element = element.parent
+
+
 @dataclass
 class Block:
     text: str
@@ -66,18 +85,45 @@ class Block:
     furniture: bool
 
 
+def names_furniture(attributes: str) -> bool:
+    """Whether a class, id or role is a furniture word, alone or with other furniture words and neutral ones."""
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = set(re.split("[_-]+", name.strip("_-")))
+            if words & _FURNITURE_NAMES and words <= _FURNITURE_NAMES | _NEUTRAL_NAMES:
+                return True
+    return False
+
+
+def _settle_furniture(elements: list[Element]) -> None:
+    """Clear the elements around the main text, then hand furniture down to all elements within; parents come first."""
+    mains = [e for e in elements if e.name == "main"]
+    if not mains:
+        # articles in an aside or a footer are teasers
+        aside = _FURNITURE_TAGS - {"form"}
+        mains = [e for e in elements if e.name == "article" and not any(a.name in aside for a in e.around())][:1]
+    for main in mains:
+        for element in main.around():
+            element.furniture = False
+    for element in elements:
+        element.furniture |= element.parent is not None and element.parent.furniture
+
+
 def split_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, references decoded and white space made single."""
     blocks: list[Block] = []
+    within: list[Element | None] = []
     parts: list[tuple[str, bool]] = []
-    stack: list[tuple[str, bool]] = []
+    elements: list[Element] = []
+    stack: list[Element] = []
     links = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = sum(len(html.unescape(t).split()) for t, in_link in parts if in_link)
-            blocks.append(Block(text, text.count(" ") + 1, linked, bool(stack) and stack[-1][1]))
+            blocks.append(Block(text, text.count(" ") + 1, linked, False))
+            within.append(stack[-1] if stack else None)
         parts.clear()
 
     page, at = page or "", 0
@@ -97,14 +143,19 @@ def split_blocks(page: str | None) -> list[Block]:
             links = 0
         if name in _CONTAINERS:
             if not tag[2]:
-                named = name != "body" and any(_FURNITURE_NAMES.search(m) for m in _NAMES.findall(tag[4]))
-                stack.append((name, named or name in _FURNITURE_TAGS or bool(stack) and stack[-1][1]))
-            elif any(n == name for n, _ in stack):
-                while stack.pop()[0] != name:
+                # an article within another is a comment or a teaser if its name says so
+                text = name in ("body", "main") or name == "article" and all(e.name != "article" for e in stack)
+                stack.append(Element(name, stack[-1] if stack else None, name in _FURNITURE_TAGS or not text and names_furniture(tag[4])))
+                elements.append(stack[-1])
+            elif any(e.name == name for e in stack):
+                while stack.pop().name != name:
                     pass
     if at < len(page):
         parts.append((page[at:], links > 0))
     close()
+    _settle_furniture(elements)
+    for block, element in zip(blocks, within):
+        block.furniture = element is not None and element.furniture
     return blocks
 
 

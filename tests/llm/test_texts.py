@@ -61,7 +61,7 @@ def test_page_text(spark):
     assert found[2] == found[3] == ""
 
 
-def test_page_text_beside_links():
+def test_page_text_beside_links_and_layout_names():
     table, long = np.array(page_text.LABELLED, float), "Long text of the page goes on and on. " * 5
     tree, long = page_text.grow_tree(table[:, :-1], table[:, -1]), long.strip()
     pages = {
@@ -69,6 +69,12 @@ def test_page_text_beside_links():
         f"<p>{long}<p>The end.<footer><a>About us</a></footer>": f"{long} The end.",
         f"<p>{long}</p><div><a>Next article</a></div>": long,
         f"<p>{long}<p>See <a>the report</a> for all of it.<p>{long}": f"{long} See the report for all of it. {long}",
+        f"<div class='content has-sidebar'><p>{long}</div>": long,
+        f"<main class=no-sidebar><p>{long}</main><div class='site-footer'>{long}</div>": long,
+        f"<article id=search-engines><p>{long}</article><div id=comments><article>{long}</article></div>": long,
+        f"<form class=search><article>{long}</article></form><aside><article>{long}</article></aside>": long,
+        f"<svg width='3'/><p>{long}": long,
+        f"<svg><path d='M0'/>hidden</svg><p>{long}": long,
     }
     for page, text in pages.items():
         assert page_text.main_text(page, tree) == text, page
