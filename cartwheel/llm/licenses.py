@@ -5,7 +5,8 @@ into windows of ``WINDOW`` that start every ``WINDOW / 2``.  A notice and a wind
 agree in one of ``BANDS`` bands of one MinHash each.  The shortest notice has three shingles, so
 the window around it has a similarity of at least 3/16, and they meet with a probability of
 1 - (13/16)^32 = 0.9987.  Texts that share no shingle with any notice are set aside first, as
-none can be contained in them.  A notice is found if the text holds ``CONTAINED`` of its shingles.
+none can be contained in them.  A notice is found if the text holds ``CONTAINED`` of its shingles
+and, word for word, the part that tells its license from similar ones, such as name and version.
 
 Null and empty texts, and texts of fewer than three words, hold no notice.
 """
@@ -21,31 +22,49 @@ WINDOW = 16
 BANDS = 32
 CONTAINED = 0.8
 
-#: License identifiers with wording by which texts declare or quote them.
+_GNU = [
+    ("GPL-3.0", "General", "3"), ("GPL-2.0", "General", "2"), ("GPL-1.0", "General", "1"), ("LGPL-3.0", "Lesser General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-2.0", "Library General", "2"), ("AGPL-3.0", "Affero General", "3"),
+]
+_CREATIVE_COMMONS = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+
+#: License identifiers with wording by which texts declare or quote them.  Words in [] must occur in one
+#: piece.  Texts with words in {} are not meant: another license continues so, or only mentions this one.
 NOTICES = [
     ("MIT", "released under the MIT License"),
     ("MIT", "licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "GNU General Public License, version 3"),
-    ("GPL-3.0", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("GPL-2.0", "GNU General Public License, version 2"),
-    ("GPL-2.0", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
-    ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("BSD-3-Clause", "licensed under the BSD 3-Clause License"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Apache-2.0", "licensed under the [Apache License, Version 2].0"),
+    ("Apache-2.0", "[Apache License Version 2.0, January 2004]"),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
+                   " http://[www.apache.org/licenses/LICENSE-2.0]"),
+    *((license, f"[GNU {name} Public License, version {version}] {{Secondary License means either the GNU}}"
+                + "{the ordinary GNU General Public License}" * (name == "General")) for license, name, version in _GNU),
+    *((license, f"[GNU {name} Public License as published by the Free Software Foundation, {either}version {version}] of the License")
+      for license, name, version in _GNU for either in ("either ", "")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    ("MPL-2.0", "[Mozilla Public License, Version 2.0]"),
+    ("MPL-1.1", "[Mozilla Public License, Version 1.1]"),
+    ("BSD-4-Clause", "All [advertising materials mentioning features or use of this software] must display the following acknowledgement"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions"
+                     " are met [endorse or promote products derived from this software] {advertising materials mentioning features or use of this software}"),
+    ("BSD-3-Clause", "licensed under the [BSD 3-Clause License]"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions"
+                     " are met {endorse or promote products derived from this software}"),
+    ("BSD-2-Clause", "other materials provided [with the distribution. THIS SOFTWARE IS PROVIDED BY]"),
+    ("BSD-2-Clause", "licensed under the [BSD 2-Clause License]"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without [fee is hereby granted, provided that]"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+             " {fee is hereby granted, provided that}"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("CC0-1.0", "dedicated to the public domain under CC0 1.0"),
-    ("CC-BY-4.0", "licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-NC-4.0", "licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC0-1.0", "dedicated to the public domain under [CC0 1.0]"),
+    ("CC0-1.0", "[Legal Code CC0 1.0 Universal]"),
+    ("CC0-1.0", "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
+    *((f"CC-{short}-4.0", f"licensed under [CC {short} 4.0]") for short, _ in _CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"[Creative Commons {name} 4.0] International License") for short, name in _CREATIVE_COMMONS),
 ]
 
 
@@ -72,13 +91,22 @@ def band_keys(runs: Column) -> Column:
     return F.flatten(F.transform(starts, keys))
 
 
+def holds_run(runs: Column, part: Column) -> Column:
+    """Whether a shingle array holds all of another in one piece; every array holds an empty one."""
+    at = F.sequence(F.lit(1), F.greatest(F.size(runs), F.lit(1)))
+    return (F.size(part) == 0) | F.exists(at, lambda i: (F.get(runs, i - 1) == F.get(part, F.lit(0))) & (F.slice(runs, i, F.size(part)) == part))
+
+
 def find_licenses(spark: SparkSession, docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per text and license found: doc_id, license, contained (share of the notice's shingles) and first_word.
 
     Of several notices of a license the one contained best counts.
     """
-    schema = "license string, shingles array<long>, bands array<long>"
-    listed = spark.createDataFrame(notices, "license string, text string").select("license", shingles(F.col("text")).alias("shingles"))
+    schema = "license string, shingles array<long>, required array<long>, absent array<array<long>>, bands array<long>"
+    listed = spark.createDataFrame(notices, "license string, text string").select(
+        "license", shingles(F.regexp_replace("text", r"\{.*?\}", "")).alias("shingles"), shingles(F.regexp_extract("text", r"\[(.*?)\]", 1)).alias("required"),
+        F.transform(F.regexp_extract_all("text", F.lit(r"\{(.*?)\}"), F.lit(1)), shingles).alias("absent"),
+    )
     rows = listed.withColumn("bands", F.array_distinct(band_keys(F.col("shingles")))).where(F.size("shingles") > 0)
     packed = rows.select(F.to_json(F.struct("*"))).collect()
     if not packed:
@@ -90,13 +118,13 @@ def find_licenses(spark: SparkSession, docs: DataFrame, notices: list[tuple[str,
         "doc_id", "shingles", F.explode(F.filter(templates, lambda t: F.arrays_overlap(t.bands, F.col("bands")))).alias("t")
     )
     held = F.array_intersect("t.shingles", "shingles")
-    scored = met.select(
-        "doc_id", F.col("t.license").alias("license"), (F.size(held) / F.size(F.array_distinct("t.shingles"))).alias("contained"),
+    told_apart = holds_run(F.col("shingles"), F.col("t.required")) & ~F.exists("t.absent", lambda part: holds_run(F.col("shingles"), part))
+    contained = F.size(held) / F.size(F.array_distinct("t.shingles"))
+    scored = met.where((contained >= CONTAINED) & told_apart).select(
+        "doc_id", F.col("t.license").alias("license"), contained.alias("contained"),
         F.array_position("shingles", F.get(held, F.lit(0))).alias("first_word"),
     )
-    return scored.where(F.col("contained") >= CONTAINED).groupBy("doc_id", "license").agg(
-        F.max("contained").alias("contained"), F.min("first_word").alias("first_word")
-    )
+    return scored.groupBy("doc_id", "license").agg(F.max("contained").alias("contained"), F.min("first_word").alias("first_word"))
 
 
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,48 @@ def test_licenses(spark):
     assert found == [(1, "MIT", 1.0), (5, "MIT", 1.0)]
 
 
+def test_standard_headers_name_only_their_own_license(spark):
+    gnu = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n"
+        "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n#\n"
+        "# You should have received a copy of the GNU {} Public License\n# along with this program."
+    )
+    redistribution = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. "
+    )
+    provided = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
+    endorse = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission. "
+    )
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        "GPL-3.0": gnu.format("General", "3", "General"), "GPL-2.0": gnu.format("General", "2", "General"),
+        "LGPL-3.0": gnu.format("Lesser General", "3", "Lesser General"), "LGPL-2.1": gnu.format("Lesser General", "2.1", "Lesser General"),
+        "AGPL-3.0": gnu.format("Affero General", "3", "Affero General"),
+        "AGPL-3.0 GPL-2.0": gnu.format("Affero General", "3", "Affero General") + gnu.format("General", "2", "General"),
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed",
+        "BSD-2-Clause": redistribution + provided, "BSD-3-Clause": redistribution + endorse + provided,
+        "BSD-2-Clause BSD-3-Clause": redistribution + provided + redistribution + endorse + provided,
+        "ISC": fee + ", provided that the above copyright notice and this permission notice appear in all copies.", "0BSD": fee + ".",
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the",
+        "Unlicense": "This is free and unencumbered software released into the public domain.", "CC0-1.0": "CC0: Legal Code CC0 1.0 Universal",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0", "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0",
+    }
+    found = {i: set() for i in range(len(texts))}
+    for row in licenses.find_licenses(spark, docs(spark, list(enumerate(texts.values())))).collect():
+        found[row.doc_id].add(row.license)
+    assert dict(zip(texts, found.values())) == {names: set(names.split()) for names in texts}
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a href=x>Home</a> <a>News</a></nav><div class='ad'>Buy this now</div>"
