@@ -4,7 +4,8 @@ A passage and a test item meet where they share a seed, a run of ``SEED_WORDS``
 Of any ``SEED_SPAN`` neighbouring runs of an item the one that is rarest in the corpus is a seed,
 so every stretch of ``SEED_WORDS + SEED_SPAN - 1`` words copied intact holds one, however often
 the item leaked.  The text around the seeds is aligned with the item word by word; a local
-alignment tolerates replaced, added and missing words, so edited copies score high as well.
+alignment tolerates replaced, added and missing words, so edited copies score high as well.  Long
+items are compared in overlapping pieces of one length, so a copied part of an item is found too.
 
 Items are handled in blocks of bounded size, each sent to the tasks that scan the corpus once per
 block.  Words are runs of letters and digits in lower case.  Null and empty texts, and items with
@@ -29,9 +30,11 @@ SEED_SPAN = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of an item's full score from which on a passage counts as a copy.
 MIN_SCORE = 0.5
-#: Test items in one block; an item's text is cut into pieces of this many words.
+#: A copy also scores at least as much as this many copied words; a shorter item must be there in full.
+MIN_WORDS = 8
+#: Test items in one block; longer items are cut into pieces of this many words, which overlap by half or more.
 BLOCK_ITEMS = 20_000
-ITEM_WORDS = 256
+ITEM_WORDS = 128
 #: Alignments computed together in a task.
 TOGETHER = 512
 
@@ -58,7 +61,8 @@ def _items(ids: list[int], texts: list[str | None]) -> Items:
     words, bounds = _words(pa.array(texts, pa.string()))
     owners, pieces = [], []
     for item, a, b in zip(ids, bounds[:-1], bounds[1:]):
-        for start in range(a, b, ITEM_WORDS):
+        more = max(0, b - a - ITEM_WORDS)
+        for start in np.linspace(a, a + more, 1 - (-more // (ITEM_WORDS // 2))).astype(int):
             piece = words[start : min(b, start + ITEM_WORDS)]
             if len(piece) >= SEED_WORDS:
                 owners.append(item)
@@ -161,7 +165,7 @@ def _found(texts: pa.Array, items: Items, min_score: float) -> list[tuple[int, i
         for (row, piece, _, size), (a, _), score, end in zip(block, cuts, scores, ends):
             share = float(score) / (MATCH * size)
             key = (row, items.item_ids[piece])
-            if share >= min_score and share > best.get(key, (0.0, 0))[0]:
+            if share >= min_score and score >= MATCH * min(MIN_WORDS, size) and share > best.get(key, (0.0, 0))[0]:
                 best[key] = (share, int(a - bounds[row] + end))
     return [(row, item, share, end) for (row, item), (share, end) in sorted(best.items())]
 

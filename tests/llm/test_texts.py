@@ -151,6 +151,20 @@ def test_benchmark_leaks(spark):
     assert kept == {12, 13, 1, 2, 3, None}
 
 
+def test_parts_of_long_items_are_leaks_and_common_phrases_are_not(spark):
+    rng = random.Random(5)
+    words = [f"{a}{b}{c}" for a in "kalimenopu" for b in "rstvwxyz" for c in "aeiou"]
+    long, short = rng.choices(words, k=262), rng.choices(words, k=7)
+    rest = [rng.choices(words, k=60) for _ in range(5)]
+    rows = [
+        (1, " ".join(rest[0] + long[-5:] + rest[1])), (2, " ".join(rest[1] + long[80:180] + rest[2])),
+        (3, " ".join(rest[2] + short[:5] + rest[3])), (4, " ".join(rest[3] + short + rest[4])),
+    ]
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(spark, docs(spark, rows), benchmark).collect()}
+    assert found == {(2, 1), (4, 2)}
+
+
 def test_alignment_matches_a_plain_one():
     rng = np.random.default_rng(1)
     pairs = [(rng.integers(0, 4, rng.integers(1, 12)).astype(np.uint64), rng.integers(0, 4, rng.integers(1, 9)).astype(np.uint64)) for _ in range(50)]
