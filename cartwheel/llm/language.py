@@ -1,7 +1,7 @@
 """Language identification by unigram pieces, summed over all segmentations.
 
 The pieces are those of a fixed public vocabulary.  Each language has a probability for every
-piece, learned by expectation maximisation from a bounded labelled sample.  The likelihood of a word
+piece, learned by expectation maximisation from a bounded labelled sample of its own, however rare it is.  The likelihood of a word
 sums all ways to cut it into pieces, by a forward pass over its letters; a text's is the product
 over its words.  Words are runs of letters in lower case.
 
@@ -19,14 +19,17 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.texts import map_batches, mix, read
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Labelled texts used at most, the first in the order of a hash of doc_id.
-TRAIN_ROWS = 1500
+#: Labelled texts used at most of each language, the first in the order of a hash of doc_id.  With many
+#: languages each has an equal part of ``TRAIN_ROWS``, but ``LEAST_ROWS`` or more.
+LANGUAGE_ROWS = 500
+TRAIN_ROWS = 10_000
+LEAST_ROWS = 50
 ROUNDS = 3
 LONGEST_PIECE = 12
 #: Longer words are scored in parts of this many letters.
@@ -61,6 +64,11 @@ def _by_length(words: list[str]) -> dict[int, list[int]]:
     return groups
 
 
+def _parts(rows: list[int]) -> list[list[int]]:
+    """Rows in runs that are scored together."""
+    return [rows[k : k + 20_000] for k in range(0, len(rows), 20_000)]
+
+
 class PieceTable:
     """Vocabulary pieces by hash: numbers from 0; then one number for unknown letters and one for no piece."""
 
@@ -132,8 +140,7 @@ class LanguageModel:
         """Log-likelihood of each word per language."""
         out = np.zeros((len(words), len(self.languages)))
         for width, rows in _by_length(words).items():
-            for k in range(0, len(rows), 20_000):
-                part = rows[k : k + 20_000]
+            for part in _parts(rows):
                 last = _forward(self.table.spans([words[i] for i in part]), self.odds)[:, -1]
                 out[part] = np.log(np.maximum(last, 1e-300)) - width * np.log(_SCALE)
         return out
@@ -172,7 +179,8 @@ class LanguageModel:
         return out
 
 
-def fit_language(texts: list[str | None], langs: list[str], pieces: list[str]) -> LanguageModel:
+def fit_language(texts: list[str | None], langs: list[str], pieces: list[str], totals: dict[str, int] | None = None) -> LanguageModel:
+    """Fit on labelled texts; ``totals`` has the texts of each language in the corpus, if these are not a fair sample."""
     table, languages = PieceTable(pieces), sorted(set(langs))
     counts: dict[str, Counter] = {lang: Counter() for lang in languages}
     for text, lang in zip(texts, langs):
@@ -181,7 +189,7 @@ def fit_language(texts: list[str | None], langs: list[str], pieces: list[str]) -
     weight = np.array([[counts[lang][w] for lang in languages] for w in words], float).reshape(len(words), len(languages))
     odds = np.full((table.none + 1, len(languages)), 1 / (table.none + 1))
     odds[table.unknown], odds[table.none] = UNKNOWN, 0
-    groups = [(table.spans([words[i] for i in rows]), weight[rows]) for rows in _by_length(words).values()]
+    groups = [(table.spans([words[i] for i in rows]), weight[rows]) for all_rows in _by_length(words).values() for rows in _parts(all_rows)]
     for _ in range(ROUNDS):
         expected = np.full(odds.shape, 0.05)
         for spans, seen in groups:
@@ -196,16 +204,27 @@ def fit_language(texts: list[str | None], langs: list[str], pieces: list[str]) -
                         expected[:, k] += np.bincount(piece[real], part[:, k], minlength=len(expected))
         odds = expected / expected.sum(axis=0)
         odds[table.unknown], odds[table.none] = UNKNOWN, 0
-    share = np.array([langs.count(lang) for lang in languages], float)
-    return LanguageModel(languages, np.log(share / max(1, len(langs))), table, odds)
+    totals = totals or Counter(langs)
+    share = np.array([totals[lang] for lang in languages], float)
+    return LanguageModel(languages, np.log(share / max(1, share.sum())), table, odds)
 
 
 def train_language(docs: DataFrame, vocabulary: str) -> LanguageModel:
-    """Fit on labelled texts whose crc32(doc_id) leaves a remainder by 5."""
+    """Fit on labelled texts whose crc32(doc_id) leaves a remainder by 5.
+
+    Texts are drawn by hash first, about twice as many as needed, so that only few of a common
+    language are shuffled and ranked.
+    """
     known = docs.where("lang is not null and text is not null and doc_id is not null and crc32(cast(doc_id as string)) % 5 != 0")
-    rows = known.select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(TRAIN_ROWS).toPandas()
+    totals = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    most = min(LANGUAGE_ROWS, max(LEAST_ROWS, TRAIN_ROWS // max(1, len(totals))))
+    shares = docs.sparkSession.createDataFrame([(lang, 2 * most / n) for lang, n in totals.items()], "lang string, share double")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    drawn = known.select("doc_id", "text", "lang", draw.alias("draw")).join(F.broadcast(shares), "lang").where("draw < share")
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id", "text")
+    rows = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("text", "lang").toPandas()
     reader = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
-    return fit_language(rows.text.tolist(), rows.lang.tolist(), [reader.id_to_piece(i) for i in range(reader.get_piece_size())])
+    return fit_language(rows.text.tolist(), rows.lang.tolist(), [reader.id_to_piece(i) for i in range(reader.get_piece_size())], totals)
 
 
 def detect_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -225,3 +225,13 @@ def test_language_on_held_out_documents(spark, data_dir):
     assert np.mean([r.lang_pred == r.lang for r in rows]) > 0.97
     model = language.fit_language(["the cat", "der hund"], ["en", "de"], ["▁the", "▁der", "t", "h", "e"])
     assert [p[0] for p in model.predict([None, "", "12 !", "the", "der"])] == ["und", "und", "und", "en", "de"]
+
+
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(6)
+    common, rare = "the house and a garden with some trees".split(), "ein haus und der garten mit vielen blumen".split()
+    rows = [(i, " ".join(rng.choices(common, k=6)), "en") for i in range(20_000)] + [(i, " ".join(rng.choices(rare, k=6)), "de") for i in range(20_000, 20_008)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language(corpus, os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY))
+    assert model.languages == ["de", "en"] and np.exp(model.prior[0]) < 0.001
+    assert [p[0] for p in model.predict([" ".join(rare), " ".join(common)])] == ["de", "en"]
