@@ -31,6 +31,12 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand at most ``BATCH_ROWS`` rows to Python at once, also in the jobs that follow."""
+    if int(spark.conf.get(ARROW_ROWS)) > BATCH_ROWS:
+        spark.conf.set(ARROW_ROWS, BATCH_ROWS)
+
+
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply a function to Arrow batches of at most ``BATCH_ROWS`` rows; ``make`` builds it once per task.
 
@@ -38,9 +44,7 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
     would be held several times over, in the JVM and in Python.  At the end of a task Python
     gives back the memory that Arrow keeps for reuse, as idle workers live on.
     """
-    conf = df.sparkSession.conf
-    if int(conf.get(ARROW_ROWS)) > BATCH_ROWS:
-        conf.set(ARROW_ROWS, BATCH_ROWS)
+    limit_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
