@@ -8,38 +8,26 @@ longer the list, the more rows pass; results never depend on it.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.texts import map_batches
-
 BITS = 1 << 24
+WORD = 64
 
 
-def key_bitmap(keys: DataFrame) -> np.ndarray:
-    """A flag for each remainder of the keys (one long column) by ``BITS``."""
+def key_bits(keys: DataFrame) -> DataFrame:
+    """The remainders of the keys (one long column) by ``BITS``, as the bits of at most ``BITS / WORD`` words."""
     places = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(BITS)).alias("place"))
-    words = places.selectExpr("place div 32 AS word", "shiftleft(1L, cast(place % 32 AS int)) AS bit")
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    packed = np.zeros(BITS // 32, "<u4")
-    packed[found.word.to_numpy(np.int64)] = found.bits.to_numpy(np.int64)
-    return packed
+    return places.selectExpr(f"place div {WORD} AS word", f"shiftleft(1L, cast(place % {WORD} AS int)) AS bit").groupBy("word").agg(F.bit_or("bit").alias("bits"))
 
 
-def possible(df: DataFrame, key: str, packed, inside: bool = True) -> DataFrame:
+def possible(df: DataFrame, key: str, listed: DataFrame, inside: bool = True) -> DataFrame:
     """Rows of ``df`` whose key may be on the list, or with ``inside=False`` all the others; null is not on it."""
-
-    def make():
-        bits = packed.value
-
-        def step(batch):
-            places = batch.column(key).fill_null(0).to_numpy(zero_copy_only=False) % BITS
-            on = (bits[places // 32] >> (places % 32).astype(np.uint32)) & 1 == 1
-            on &= batch.column(key).is_valid().to_numpy(zero_copy_only=False)
-            return batch.filter(pa.array(on == inside))
-
-        return step
-
-    return map_batches(df, make, df.schema)
+    word, bits = "_word", "_bits"
+    while {word, bits} & set(df.columns):
+        word, bits = word + "_", bits + "_"
+    place = F.pmod(F.col(key), F.lit(BITS))
+    held = F.broadcast(listed.select(F.col("word").alias(word), F.col("bits").alias(bits)))
+    on = F.expr(f"shiftright(`{bits}`, cast(pmod(`{key}`, {WORD}) AS int)) & 1 = 1")
+    found = df.join(held, F.floor(place / WORD) == F.col(word), "left").where(F.coalesce(on, F.lit(False)) == inside)
+    return found.select(*[found[c] for c in df.columns])

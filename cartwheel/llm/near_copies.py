@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
-from cartwheel.llm.key_filter import key_bitmap, possible
+from cartwheel.llm.key_filter import key_bits, possible
 from cartwheel.llm.texts import map_batches, mix, read, slices, word_grams, word_hashes
 from cartwheel.plans.common import store_and_reload
 
@@ -178,8 +178,7 @@ def _links(spark: SparkSession, pairs: DataFrame, classes: DataFrame, docs: Data
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     held = store_and_reload(spark, classes.join(wanted, "class", "left_semi").select("class", "rep.*"), "candidate_texts")
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    listed = spark.sparkContext.broadcast(key_bitmap(held.select("text_key")))
-    texts = possible(keyed, "text_key", listed).alias("d").join(
+    texts = possible(keyed, "text_key", key_bits(held.select("text_key"))).alias("d").join(
         held.alias("h"), F.col("d.text_key").eqNullSafe(F.col("h.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("h.doc_id"))
     ).select("class", "text")
     records = store_and_reload(spark, _records(texts, counts, k, similarity), "shingle_sets")
@@ -257,13 +256,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, k: int = 5, similarit
     Rows that repeat a doc_id and its text count as one document and stay or go together.
     """
     groups = near_copy_groups(spark, docs, k, similarity).where("n_shingles > 0 and doc_id != component_id")
-    gone = store_and_reload(spark, groups.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "near_copies")
-    key = "_text_key"
-    while key in docs.columns:
-        key += "_"
+    key, near = "_text_key", "_near"
+    while {key, near, f"{near}_key"} & set(docs.columns):
+        key, near = key + "_", near + "_"
+    gone = store_and_reload(spark, groups.select(F.col("doc_id").alias(near), F.col("text_key").alias(f"{near}_key")).distinct(), "near_copies")
     keyed = docs.withColumn(key, F.xxhash64("text"))
-    listed = spark.sparkContext.broadcast(key_bitmap(gone.select("_key")))
-    here = (F.col("doc_id").cast("long") == F.col("_id")) & (F.col(key) == F.col("_key"))
+    listed = key_bits(gone.select(f"{near}_key"))
+    here = (F.col("doc_id").cast("long") == F.col(near)) & (F.col(key) == F.col(f"{near}_key"))
     kept = possible(keyed, key, listed).join(gone, here, "left_anti")
     return possible(keyed, key, listed, inside=False).union(kept).drop(key)
 

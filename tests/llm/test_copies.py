@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
 from cartwheel.llm.exact_copies import chunks, copy_groups, drop_exact_copies
+from cartwheel.llm.key_filter import key_bits, possible
 from cartwheel.llm.near_copies import drop_near_copies, near_copy_groups
 
 SCHEMA = "doc_id long, text string, row string"
@@ -83,10 +84,22 @@ def test_near_copies_match_brute_force(spark, documents, k, similarity):
 def test_one_of_each_near_copy_group_stays(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(1, " ".join(words), "a"), (2, " ".join(words[:-1]), "b"), (3, " ".join(reversed(words)), "c"), (4, None, "d")]
-    kept = drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for name in ("_id", "_text_key", "_near", "_word", "bits", "class"):
+        docs = docs.withColumn(name, F.lit(7))
+    kept = drop_near_copies(spark, docs)
+    assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
 
 
+def test_key_filter_lets_every_listed_key_pass(spark):
+    keys = [0, 5, -5, 2**62, -(2**63), 63, 64, None]
+    docs = spark.createDataFrame([(k, i) for i, k in enumerate(keys + [1, 2, 3])], "key long, word int")
+    listed = key_bits(spark.createDataFrame([(k,) for k in keys[:7]], "k long"))
+    assert sorted(r.word for r in possible(docs, "key", listed).collect()) == list(range(7))
+    assert sorted(r.word for r in possible(docs, "key", listed, inside=False).collect()) == [7, 8, 9, 10]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert copy_groups(spark, docs).count() == drop_exact_copies(spark, docs).count() == 0
