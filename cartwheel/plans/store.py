@@ -296,6 +296,15 @@ def bounded_click_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.select("key", *[F.col(c).cast("int") for c in ("wrap_value", "sat_value", "fail_value")], "failed_writes")
 
 
+def packed_click_counters(spark: SparkSession, data_dir: str, types: Sequence[str] = ("i5", "u8", "i40")) -> DataFrame:
+    """Each merchant's clicks per month in one small slot of every type, under the three overflow policies."""
+    key = r"^clicks:([0-9]+):([0-9]{2})[0-9]{2}$"
+    incr = keyed.writes_of(_kv(spark, data_dir), ["INCRBY"]).where(F.col("key").rlike(key)).select(
+        F.regexp_extract("key", key, 1).alias("merchant"), F.regexp_extract("key", key, 2).alias("month"), "seq", "amount"
+    )
+    return counters.packed_counters(incr, ["merchant", "month"], types)
+
+
 # ---------------------------------------------------------------- recent-item lists
 
 def recent_lists(kv: DataFrame) -> DataFrame:

@@ -330,8 +330,9 @@ def test_bounded_counter_chunks_agree_with_one_fold(spark):
     writes += [(f"k{s % 3}", 1000 + s, float(rng.randrange(-50, 80))) for s in range(60)]
     df = spark.createDataFrame(writes + writes[:15], "key string, seq long, amount double")
     small = {r.key: tuple(r) for r in counters.bounded_counters(df, chunk=7).collect()}
-    whole = {r.key: tuple(r) for r in counters._sequential_bounded(df, 8, False).collect()}
+    whole = {r.key: tuple(r) for r in counters.bounded_counters(df, chunk=1000).collect()}
     assert small == whole
+    assert set(small.values()) == {(k, *plain_slot([a for key, _, a in writes if key == k], "u8")) for k in small}
 
 
 @pytest.mark.parametrize("bits, signed", [(8, True), (16, False), (40, False), (63, True)])
@@ -347,3 +348,50 @@ def test_bounded_counters_of_any_width(spark, bits, signed):
         fits = lo <= fail + a <= hi
         fail, failed = fail + a * fits, failed + (not fits)
     assert tuple(counters.bounded_counters(df, bits, signed).first()) == ("k", wrap, sat, fail, failed)
+
+
+def plain_slot(amounts, kind):
+    lo, hi = counters.slot_range(kind)
+    wrap = sat = fail = failed = 0
+    for a in map(int, amounts):
+        wrap = (wrap + a - lo) % (hi - lo + 1) + lo
+        sat = min(hi, max(lo, sat + a))
+        fail, failed = (fail + a, failed) if lo <= fail + a <= hi else (fail, failed + 1)
+    return wrap, sat, fail, failed
+
+
+KINDS = [f"i{b}" for b in range(1, 65)] + [f"u{b}" for b in range(1, 64)]
+
+
+@pytest.mark.parametrize("chunk", [3, 1024])
+def test_slots_of_every_type_match_a_plain_model(spark, chunk):
+    import random
+
+    rng = random.Random(chunk)
+    sizes = [1, 5, 300, 2**31, 2**52, 2**62]
+    writes = [(m, "05", s, float(rng.choice((1, 1, -1)) * rng.randrange(rng.choice(sizes)))) for m in ("1", "2") for s in range(60)]
+    odd = [("1", "05", 900, None), ("1", "05", 901, 0.5), ("3", "05", 902, None), ("1", "05", 903, float("nan")), ("1", "05", 904, 1e300)]
+    df = spark.createDataFrame(writes + writes[:9] + odd, "merchant string, month string, seq long, amount double")
+    found = [tuple(r) for r in counters.packed_counters(df, ["merchant", "month"], KINDS, chunk).collect()]
+    expected = [(m, "05", k, *plain_slot([a for merchant, _, _, a in writes if merchant == m], k)) for m in ("1", "2") for k in KINDS]
+    assert sorted(found) == sorted(expected)
+
+
+def test_unknown_slot_types_are_refused():
+    for kind in ("u64", "i0", "i65", "x8", "u", "i-3"):
+        with pytest.raises(ValueError):
+            counters.slot_range(kind)
+
+
+def test_packed_click_counters_add_up_within_range(spark):
+    from cartwheel.plans import store
+    from tests.conftest import DATA_ROOT
+
+    data_dir = f"{DATA_ROOT}/odd"
+    found = store.packed_click_counters(spark, data_dir).collect()
+    slots = {}
+    for w in spark.read.parquet(f"{data_dir}/kv_writes.parquet").where("op = 'INCRBY' and key like 'clicks:%'").dropDuplicates(["seq"]).orderBy("seq").collect():
+        _, merchant, day = w.key.split(":")
+        if w.amount is not None and w.amount == int(w.amount):
+            slots.setdefault((merchant, day[:2]), []).append(w.amount)
+    assert {tuple(r) for r in found} == {(*slot, k, *plain_slot(a, k)) for slot, a in slots.items() for k in ("i5", "u8", "i40")}
