@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.bits import shl, shr
-
 from cartwheel.functions.indexes import byte_range
 
 
@@ -32,6 +31,28 @@ def build_bitmap(df: DataFrame, keys: Sequence[str], offset: str) -> DataFrame:
     return out.drop("_max")
 
 
+def written_bitmap(writes: DataFrame, keys: Sequence[str], offset: str, bit: str, order: str = "seq") -> DataFrame:
+    """Bitmaps after all writes of single bits (boolean ``bit``), the last write to an offset winning.
+
+    Words that were written and hold no bit are kept, so that every written key has a row.
+    ``n_bytes`` reaches to the largest offset ever written, set or cleared.
+    """
+    last = writes.groupBy(*keys, F.col(offset).alias("_o")).agg(F.max_by(F.col(bit), F.col(order)).alias("_on"))
+    words = last.groupBy(*keys, F.floor(F.col("_o") / 64).alias("word_idx")).agg(
+        F.bit_or(F.when(F.col("_on"), _bit(F.col("_o"))).otherwise(0)).alias("word"), F.max("_o").alias("_max")
+    )
+    lengths = words.groupBy(*keys).agg((F.floor(F.max("_max") / 8) + 1).alias("n_bytes"))
+    return words.drop("_max").join(lengths, list(keys))
+
+
+def read_bits(bitmap: DataFrame, requests: DataFrame, keys: Sequence[str], offset: str = "offset") -> DataFrame:
+    """Requests with ``bit``, 0 or 1, at their offset; a missing key and an offset past the end read 0."""
+    at = requests.withColumn("word_idx", F.floor(F.col(offset) / 64))
+    found = at.join(bitmap.select(*keys, "word_idx", "word"), [*keys, "word_idx"], "left")
+    bit = F.coalesce(F.col("word").bitwiseAND(_bit(F.col(offset))) != 0, F.lit(False)).cast("int")
+    return found.select(*[found[c] for c in requests.columns], bit.alias("bit"))
+
+
 def bitmap_lengths(bitmap: DataFrame, keys: Sequence[str]) -> DataFrame:
     return bitmap.groupBy(*keys).agg(F.max("n_bytes").alias("n_bytes"))
 
@@ -85,6 +106,47 @@ def bitmap_first(bitmap: DataFrame, keys: Sequence[str], bit: int = 1) -> DataFr
     return best.select(*keys, F.least(F.col("_o"), F.col("n_bytes") * 8).cast("long").alias("first_offset"))
 
 
+#: Words searched together for one that is missing.
+GAP_BLOCK = 4096
+
+
+def first_in_range(bitmap: DataFrame, keys: Sequence[str], start: int, end: int) -> DataFrame:
+    """First set and first clear offset of each key within the bytes ``start..end``, -1 if there is none.
+
+    Negative bytes count from the end of the bitmap; bytes outside it are left out.  Missing words
+    hold clear bits: the first of them is found per block of words, then among whole blocks, so a
+    long bitmap is never sorted in one task.
+    """
+    lo = F.greatest(F.lit(start) + F.when(F.lit(start) < 0, F.col("n_bytes")).otherwise(0), F.lit(0))
+    hi = F.least(F.greatest(F.lit(end) + F.when(F.lit(end) < 0, F.col("n_bytes")).otherwise(0), F.lit(0)), F.col("n_bytes") - 1)
+    words = bitmap.select(*keys, "word_idx", "word", lo.alias("_lo"), hi.alias("_hi"))
+    first, last = F.floor(F.col("_lo") / 8), F.floor(F.col("_hi") / 8)
+
+    mask = _byte_mask(F.col("word_idx"), F.col("_lo"), F.col("_hi"))
+
+    def offset_of(bits: Column) -> Column:
+        return F.when(bits != 0, F.col("word_idx") * 64 + _leading_zeros(bits))
+
+    block = F.floor(F.col("word_idx") / GAP_BLOCK)
+    blocks = words.groupBy(*keys, "_lo", "_hi", block.alias("_block")).agg(
+        F.min(offset_of(F.col("word").bitwiseAND(mask))).alias("_set"),
+        F.min(offset_of(F.bitwise_not("word").bitwiseAND(mask))).alias("_clear"),
+        F.collect_list("word_idx").alias("_held"),
+    )
+
+    def absent(least: Column, most: Column, held: str) -> Column:
+        return F.when(least <= most, F.array_min(F.array_except(F.sequence(least, most), F.col(held))))
+
+    begin = F.col("_block") * GAP_BLOCK
+    gap = absent(F.greatest(first, begin), F.least(last, begin + GAP_BLOCK - 1), "_held")
+    found = blocks.withColumn("_gap", gap).groupBy(*keys, "_lo", "_hi").agg(
+        *[F.min(c).alias(c) for c in ("_set", "_clear", "_gap")], F.collect_list("_block").alias("_blocks")
+    )
+    missing = F.least("_gap", absent(F.floor(first / GAP_BLOCK), F.floor(last / GAP_BLOCK), "_blocks") * GAP_BLOCK)
+    in_gap = F.greatest(missing * 64, F.when(missing.isNotNull(), F.col("_lo") * 8))
+    return found.select(*keys, F.coalesce("_set", F.lit(-1)).alias("first_set"), F.coalesce(F.least("_clear", in_gap), F.lit(-1)).alias("first_clear"))
+
+
 def combine_bitmaps(a: DataFrame, b: DataFrame, op: str) -> DataFrame:
     """AND, OR or XOR of two word tables ``(word_idx, word)``; the shorter is zero-padded."""
     j = a.select("word_idx", F.col("word").alias("_a")).join(

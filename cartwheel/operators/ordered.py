@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import job_dir
+
 DEFAULT_CHUNK = 1 << 20
 
 
@@ -52,3 +54,21 @@ def ordered_position(
     """0-based position of each row within its key in ``order_col`` order (values unique per key)."""
     out = running_total(df, keys, order_col, F.lit(1).cast("long"), out_col, inclusive=False, chunk=chunk)
     return out.withColumn(out_col, F.col(out_col).cast("long"))
+
+
+def sorted_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out_col: str = "pos") -> DataFrame:
+    """0-based position of each row within its key, for any order (ties in no fixed order).
+
+    The rows are sorted over all tasks by ranges of (key, order) and stored with their places.  A
+    key's rows then follow one another through consecutive tasks, so counts per key and task give
+    every position, and a key of any size is sorted by many tasks.
+    """
+    keys = list(keys)
+    path = job_dir(df.sparkSession, "sorted_rows")
+    by = [F.col(k) for k in keys] + list(order)
+    df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_task", F.shiftright("_at", 33))
+    runs = rows.groupBy(*keys, "_task").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(*keys, "_task", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(offsets, [*keys, "_task"]).select(*df.columns, (F.col("_at") + F.col("_shift")).alias(out_col))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.indexes import list_range
+from cartwheel.operators.ordered import sorted_position
 
 
 def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int | None) -> DataFrame:
@@ -40,10 +41,8 @@ def page(df: DataFrame, order: Sequence[str], page_no: int = 1, size: int = 10)
 
 def member_rank(zset: DataFrame, key: str = "key") -> DataFrame:
     """0-based ascending rank by (score, member) and the rank in the exact reverse order."""
-    asc = Window.partitionBy(key).orderBy(F.col("score").asc(), F.col("member").asc())
-    size = Window.partitionBy(key)
-    ranked = zset.withColumn("rank", (F.row_number().over(asc) - 1).cast("long"))
-    return ranked.withColumn("rev_rank", (F.count(F.lit(1)).over(size) - 1 - F.col("rank")).cast("long"))
+    ranked = sorted_position(zset, [key], [F.col("score"), F.col("member")], "rank")
+    return ranked.join(key_sizes(zset, key), key).select(*ranked.columns, (F.col("n") - 1 - F.col("rank")).alias("rev_rank"))
 
 
 def key_sizes(df: DataFrame, key: str = "key", name: str = "n") -> DataFrame:
@@ -68,8 +67,13 @@ def range_by_rank(zset: DataFrame, start: int, stop: int, reverse: bool = False,
 
 
 def prune_range_by_rank(zset: DataFrame, start: int, stop: int, key: str = "key") -> DataFrame:
-    """Members left after removing ascending ranks ``start..stop`` from every key."""
-    ranked = top_n_per_key(zset, [key], [F.col("score"), F.col("member")], None)
+    """Members left after removing ascending ranks ``start..stop`` from every key.
+
+    Removing all but the top is a top-k per key, cut down before the shuffle.
+    """
+    if start == 0 and stop < 0:
+        return top_n_per_key(zset, [key], [F.col("score").desc(), F.col("member").desc()], -1 - stop).drop("pos")
+    ranked = sorted_position(zset, [key], [F.col("score"), F.col("member")])
     sized = ranked.join(key_sizes(zset, key), key)
     lo, hi, empty = list_range(start, stop, F.col("n"))
     return sized.where(empty | ~F.col("pos").between(lo, hi)).drop("n", "pos")
@@ -161,11 +165,9 @@ def sort_by_lookup(
     ``members`` has ``member``; ``weights`` has ``member, weight``; ``attributes`` has
     ``member`` and any extra columns.  A missing numeric weight is 0; ties go to member bytes
     ascending.  With ``alpha`` the weight is compared as text and missing weights sort first.
-    The result is one page (``offset``, ``limit``), planned as a global top-k; positions are
-    numbered on the page only, never by a window over the whole input.
+    One page (``offset``, ``limit``) is planned as a global top-k and its rows are numbered alone.  A
+    negative limit means all members after ``offset``, which many tasks sort together.
     """
-    if limit is None or limit < 0:
-        raise ValueError("sort_by_lookup returns one page: give a non-negative limit")
     joined = members.join(weights, "member", "left")
     if alpha:
         w = F.col("weight").cast("string")
@@ -174,11 +176,12 @@ def sort_by_lookup(
     joined = joined.withColumn("weight", w)
     wcol = F.col("weight").desc_nulls_last() if descending else F.col("weight").asc_nulls_first()
     order = [wcol, F.col("member").asc()]
-    rows = joined.orderBy(*order)
-    if offset:
-        rows = rows.offset(offset)
-    rows = rows.limit(limit)
-    rows = rows.withColumn("pos", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    if limit < 0:
+        placed = sorted_position(joined, [], order)
+        rows = placed.where(F.col("pos") >= offset).withColumn("pos", F.col("pos") - offset)
+    else:
+        rows = joined.orderBy(*order).offset(offset).limit(limit)
+        rows = rows.withColumn("pos", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
     if attributes is not None:
         rows = rows.join(attributes, "member", "left")
     return rows

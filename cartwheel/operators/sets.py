@@ -34,6 +34,29 @@ def set_intersect(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hits.where(F.col("_n") == len(wanted)).select("member")
 
 
+#: Keys of one member paired by a task; a member with more is split.
+MEMBER_KEYS = 1000
+
+
+def similar_keys(sets: DataFrame, key: str, member: str) -> DataFrame:
+    """All pairs of sets ``a < b`` that share a member: how many they share, and their Jaccard similarity.
+
+    ``sets`` has one row per (key, member).  A member of very many sets meets itself in blocks: its
+    keys are dealt into enough parts, and each part is paired with all of them in a task of its own.
+    """
+    parts = sets.groupBy(member).agg((1 + F.floor(F.count(F.lit(1)) / MEMBER_KEYS)).alias("_parts")).where("_parts > 1")
+    dealt = sets.join(parts, member, "left").select(
+        F.col(member).alias("_m"), F.col(key).alias("_k"), F.coalesce("_parts", F.lit(1)).alias("_parts")
+    )
+    left = dealt.select("_m", F.col("_k").alias("a"), F.pmod(F.xxhash64("_k"), F.col("_parts")).alias("_part"))
+    right = dealt.select("_m", F.col("_k").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_part"))
+    shared = left.join(right, ["_m", "_part"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    sizes = sets.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    for side in ("a", "b"):
+        shared = shared.join(sizes.select(F.col(key).alias(side), F.col("_n").alias(f"_n{side}")), side)
+    return shared.select("a", "b", "shared", (F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared"))).alias("similarity"))
+
+
 def set_difference(members: DataFrame, first: str, others: Sequence[str]) -> DataFrame:
     """Members of ``first`` that are in none of ``others``."""
     base = members.where(F.col("key") == first).select("member")

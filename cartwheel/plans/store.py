@@ -440,33 +440,33 @@ def find_keys(spark: SparkSession, data_dir: str, pattern: str = "aud:[a-z]*") -
 
 # ---------------------------------------------------------------- SQL statements of the results
 
-_AUD_CTE = """aud AS (
+AUDIENCES_CTE = """aud AS (
   SELECT key, member FROM (
     SELECT key, field AS member, arg_max(op, seq) AS last_op FROM valid_writes
     WHERE op IN ('SADD', 'SREM') AND starts_with(key, 'aud:') GROUP BY key, field
   ) WHERE last_op = 'SADD'
 )"""
 
-AUDIENCE_MEMBERS_SQL = f"WITH {_AUD_CTE} SELECT key, member FROM aud"
+AUDIENCE_MEMBERS_SQL = f"WITH {AUDIENCES_CTE} SELECT key, member FROM aud"
 
-AUDIENCE_UNION_SQL = f"""WITH {_AUD_CTE}
+AUDIENCE_UNION_SQL = f"""WITH {AUDIENCES_CTE}
 SELECT DISTINCT member FROM aud WHERE key IN ('aud:new_buyers', 'aud:vip', 'aud:missing')"""
 
-AUDIENCE_OVERLAP_SQL = f"""WITH {_AUD_CTE}
+AUDIENCE_OVERLAP_SQL = f"""WITH {AUDIENCES_CTE}
 SELECT member FROM aud WHERE key IN ('aud:new_buyers', 'aud:vip')
 GROUP BY member HAVING COUNT(DISTINCT key) = 2"""
 
-AUDIENCE_DIFFERENCE_SQL = f"""WITH {_AUD_CTE}
+AUDIENCE_DIFFERENCE_SQL = f"""WITH {AUDIENCES_CTE}
 SELECT DISTINCT member FROM aud WHERE key = 'aud:new_buyers'
   AND member NOT IN (SELECT member FROM aud WHERE key IN ('aud:lapsed', 'aud:vip'))"""
 
-AUDIENCE_MEMBERSHIP_SQL = f"""WITH {_AUD_CTE},
+AUDIENCE_MEMBERSHIP_SQL = f"""WITH {AUDIENCES_CTE},
 per AS (SELECT member, list_sort(list(DISTINCT key)) AS a FROM aud GROUP BY member)
 SELECT t.user_id, t.merchant_id, coalesce(p.a, []::VARCHAR[]) AS audiences,
        CAST(len(coalesce(p.a, []::VARCHAR[])) AS INTEGER) AS n_audiences
 FROM test_pairs t LEFT JOIN per p ON p.member = CAST(t.user_id AS VARCHAR)"""
 
-MERGE_AUDIENCE_KEYS_SQL = f"""WITH {_AUD_CTE}
+MERGE_AUDIENCE_KEYS_SQL = f"""WITH {AUDIENCES_CTE}
 SELECT DISTINCT CASE key WHEN 'aud:Sale_Day' THEN 'aud:sale_day' WHEN 'aud:cart ' THEN 'aud:cart' ELSE key END AS key,
        member
 FROM aud"""
@@ -592,8 +592,7 @@ SELECT key, 'hash', CAST(COUNT(DISTINCT field) AS BIGINT) FROM valid_writes WHER
 FIND_KEYS_SQL = "SELECT DISTINCT key FROM kv_writes WHERE regexp_full_match(key, 'aud:[a-z].*', 's')"
 
 
-SORT_AUDIENCE_BY_VISITS_SQL = f"""WITH {_AUD_CTE},
-d AS (
+PROFILES_CTE = """d AS (
   SELECT DISTINCT seq, key, op, field, value, amount FROM valid_writes
   WHERE op IN ('HSET', 'HINCRBY') AND starts_with(key, 'prof:')
 ), s AS (
@@ -606,7 +605,9 @@ d AS (
   SELECT s.key, s.field,
          CASE WHEN i.inc IS NULL THEN s.sval ELSE CAST(coalesce(TRY_CAST(s.sval AS BIGINT), 0) + i.inc AS VARCHAR) END AS value
   FROM s LEFT JOIN i ON s.key = i.key AND s.field = i.field
-), m AS (
+)"""
+
+SORT_AUDIENCE_BY_VISITS_SQL = f"""WITH {AUDIENCES_CTE}, {PROFILES_CTE}, m AS (
   SELECT a.member, coalesce(CAST(v.value AS DOUBLE), 0) AS visits, t.value AS tier
   FROM aud a
   LEFT JOIN pf v ON v.key = 'prof:' || a.member AND v.field = 'visits'
@@ -616,7 +617,7 @@ d AS (
 SELECT CAST(row_number() OVER (ORDER BY visits DESC, member) - 1 AS BIGINT) AS pos, member, visits, tier
 FROM m ORDER BY visits DESC, member LIMIT 20"""
 
-def _with_valid_writes(sql: str) -> str:
+def with_valid_writes(sql: str) -> str:
     """Prefix a statement with the ``valid_writes`` view: writes carrying every field they need."""
     view = f"valid_writes AS (SELECT * FROM kv_writes WHERE {keyed.valid_write_sql()})"
     body = sql.strip()
@@ -625,28 +626,28 @@ def _with_valid_writes(sql: str) -> str:
     return f"WITH {view}\n{body}"
 
 
-AUDIENCE_MEMBERS_SQL = _with_valid_writes(AUDIENCE_MEMBERS_SQL)
-AUDIENCE_UNION_SQL = _with_valid_writes(AUDIENCE_UNION_SQL)
-AUDIENCE_OVERLAP_SQL = _with_valid_writes(AUDIENCE_OVERLAP_SQL)
-AUDIENCE_DIFFERENCE_SQL = _with_valid_writes(AUDIENCE_DIFFERENCE_SQL)
-AUDIENCE_MEMBERSHIP_SQL = _with_valid_writes(AUDIENCE_MEMBERSHIP_SQL)
-MERGE_AUDIENCE_KEYS_SQL = _with_valid_writes(MERGE_AUDIENCE_KEYS_SQL)
-CATEGORY_LEADERBOARDS_SQL = _with_valid_writes(CATEGORY_LEADERBOARDS_SQL)
-MERCHANT_RANK_IN_CATEGORY_SQL = _with_valid_writes(MERCHANT_RANK_IN_CATEGORY_SQL)
-TOP_MERCHANTS_PER_CATEGORY_SQL = _with_valid_writes(TOP_MERCHANTS_PER_CATEGORY_SQL)
-MERCHANTS_IN_SCORE_BAND_SQL = _with_valid_writes(MERCHANTS_IN_SCORE_BAND_SQL)
-LEADERBOARD_TEXT_RANGE_SQL = _with_valid_writes(LEADERBOARD_TEXT_RANGE_SQL)
-LEADERBOARD_RANGE_COUNTS_SQL = _with_valid_writes(LEADERBOARD_RANGE_COUNTS_SQL)
-PRUNE_LEADERBOARDS_SQL = _with_valid_writes(PRUNE_LEADERBOARDS_SQL)
-BLENDED_LEADERBOARD_SQL = _with_valid_writes(BLENDED_LEADERBOARD_SQL)
-COMMON_LEADERBOARD_SQL = _with_valid_writes(COMMON_LEADERBOARD_SQL)
-COUNTER_TOTALS_SQL = _with_valid_writes(COUNTER_TOTALS_SQL)
-RUNNING_CLICK_COUNTERS_SQL = _with_valid_writes(RUNNING_CLICK_COUNTERS_SQL)
-RECENT_ITEM_LISTS_SQL = _with_valid_writes(RECENT_ITEM_LISTS_SQL)
-SLICE_RECENT_ITEMS_SQL = _with_valid_writes(SLICE_RECENT_ITEMS_SQL)
-POP_RECENT_ITEMS_SQL = _with_valid_writes(POP_RECENT_ITEMS_SQL)
-REMOVE_ITEM_OCCURRENCES_SQL = _with_valid_writes(REMOVE_ITEM_OCCURRENCES_SQL)
-INSERT_AFTER_PIVOT_SQL = _with_valid_writes(INSERT_AFTER_PIVOT_SQL)
-NOTE_TEXTS_SQL = _with_valid_writes(NOTE_TEXTS_SQL)
-COLLECTION_SIZES_SQL = _with_valid_writes(COLLECTION_SIZES_SQL)
-SORT_AUDIENCE_BY_VISITS_SQL = _with_valid_writes(SORT_AUDIENCE_BY_VISITS_SQL)
+AUDIENCE_MEMBERS_SQL = with_valid_writes(AUDIENCE_MEMBERS_SQL)
+AUDIENCE_UNION_SQL = with_valid_writes(AUDIENCE_UNION_SQL)
+AUDIENCE_OVERLAP_SQL = with_valid_writes(AUDIENCE_OVERLAP_SQL)
+AUDIENCE_DIFFERENCE_SQL = with_valid_writes(AUDIENCE_DIFFERENCE_SQL)
+AUDIENCE_MEMBERSHIP_SQL = with_valid_writes(AUDIENCE_MEMBERSHIP_SQL)
+MERGE_AUDIENCE_KEYS_SQL = with_valid_writes(MERGE_AUDIENCE_KEYS_SQL)
+CATEGORY_LEADERBOARDS_SQL = with_valid_writes(CATEGORY_LEADERBOARDS_SQL)
+MERCHANT_RANK_IN_CATEGORY_SQL = with_valid_writes(MERCHANT_RANK_IN_CATEGORY_SQL)
+TOP_MERCHANTS_PER_CATEGORY_SQL = with_valid_writes(TOP_MERCHANTS_PER_CATEGORY_SQL)
+MERCHANTS_IN_SCORE_BAND_SQL = with_valid_writes(MERCHANTS_IN_SCORE_BAND_SQL)
+LEADERBOARD_TEXT_RANGE_SQL = with_valid_writes(LEADERBOARD_TEXT_RANGE_SQL)
+LEADERBOARD_RANGE_COUNTS_SQL = with_valid_writes(LEADERBOARD_RANGE_COUNTS_SQL)
+PRUNE_LEADERBOARDS_SQL = with_valid_writes(PRUNE_LEADERBOARDS_SQL)
+BLENDED_LEADERBOARD_SQL = with_valid_writes(BLENDED_LEADERBOARD_SQL)
+COMMON_LEADERBOARD_SQL = with_valid_writes(COMMON_LEADERBOARD_SQL)
+COUNTER_TOTALS_SQL = with_valid_writes(COUNTER_TOTALS_SQL)
+RUNNING_CLICK_COUNTERS_SQL = with_valid_writes(RUNNING_CLICK_COUNTERS_SQL)
+RECENT_ITEM_LISTS_SQL = with_valid_writes(RECENT_ITEM_LISTS_SQL)
+SLICE_RECENT_ITEMS_SQL = with_valid_writes(SLICE_RECENT_ITEMS_SQL)
+POP_RECENT_ITEMS_SQL = with_valid_writes(POP_RECENT_ITEMS_SQL)
+REMOVE_ITEM_OCCURRENCES_SQL = with_valid_writes(REMOVE_ITEM_OCCURRENCES_SQL)
+INSERT_AFTER_PIVOT_SQL = with_valid_writes(INSERT_AFTER_PIVOT_SQL)
+NOTE_TEXTS_SQL = with_valid_writes(NOTE_TEXTS_SQL)
+COLLECTION_SIZES_SQL = with_valid_writes(COLLECTION_SIZES_SQL)
+SORT_AUDIENCE_BY_VISITS_SQL = with_valid_writes(SORT_AUDIENCE_BY_VISITS_SQL)
