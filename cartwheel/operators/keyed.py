@@ -106,6 +106,21 @@ def upsert(
     return out.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "added", "changed")
 
 
+def insert_batches(table: DataFrame, updates: DataFrame, keys: Sequence[str], batch: Sequence[str]) -> DataFrame:
+    """All-or-nothing inserts: a batch is written only if ``table`` has none of its keys.
+
+    ``updates`` has one row per key.  They come back with ``inserted`` and with the values that the table then
+    has for their keys, null if none.
+    """
+    values = [c for c in updates.columns if c in table.columns and c not in keys]
+    old = table.select(*keys, F.struct(*values).alias("_old"))
+    found = updates.join(old, list(keys), "left")
+    taken = found.where(F.col("_old").isNotNull()).select(*batch).distinct().withColumn("_taken", F.lit(True))
+    checked = found.join(taken, list(batch), "left").withColumn("inserted", F.col("_taken").isNull())
+    kept = [F.when(F.col("inserted"), F.col(c)).otherwise(F.col(f"_old.{c}")).alias(c) if c in values else F.col(c) for c in updates.columns]
+    return checked.select(*kept, "inserted")
+
+
 def lookup(requests: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every request row with the table's value columns, or nulls; repeated requests are kept."""
     return requests.join(table, list(keys), "left")

@@ -50,6 +50,23 @@ def take_from_end(seq: DataFrame, n: int, from_tail: bool = True) -> DataFrame:
     return sized.select("key", popped.alias("popped"), new_pos.cast("long").alias("pos"), "value")
 
 
+def push_if_present(seq: DataFrame, pushes: DataFrame) -> DataFrame:
+    """Lists after head pushes (``key, seq, value``) in ``seq`` order; pushes to a key without a list are dropped."""
+    known = pushes.join(seq.select("key").distinct(), "key", "left_semi")
+    placed = seq.select("key", F.col("pos").alias("_place"), "value").union(known.select("key", -F.col("seq") - 1, "value"))
+    return ordered_position(placed, ["key"], "_place").select("key", "pos", "value")
+
+
+def move_from_tail(seq: DataFrame, keep: int, prefix: str, new_prefix: str) -> DataFrame:
+    """Lists cut to ``keep`` elements; the rest moves, one by one from the tail, to the head of an empty list.
+
+    That list's key has ``new_prefix`` in place of ``prefix``, and holds the moved elements in their old order.
+    """
+    stays = F.col("pos") < keep
+    other = F.concat(F.lit(new_prefix), F.substring("key", len(prefix) + 1, 2**31 - 1))
+    return seq.select(F.when(stays, F.col("key")).otherwise(other).alias("key"), F.when(stays, F.col("pos")).otherwise(F.col("pos") - keep).alias("pos"), "value")
+
+
 def renumber(seq: DataFrame) -> DataFrame:
     """Positions 0..n-1 in the current order (after removals left gaps)."""
     return ordered_position(seq.withColumnRenamed("pos", "_old"), ["key"], "_old", "pos").drop("_old")
@@ -102,7 +119,6 @@ def first_value(seq: DataFrame, name: str) -> DataFrame:
 
 
 
-
 def set_position(seq: DataFrame, edits: DataFrame) -> DataFrame:
     """Replace the element at each key's position ``index`` (``edits``: ``key, index, new_value``;
     negatives count from the end).  An index outside the list is an error."""

@@ -35,7 +35,7 @@ def score_store_state(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store_and_reload(spark, score_state(_kv(spark, data_dir)), "score_store_state", out_dir)
 
 
-def _as_of(kv: DataFrame, as_of) -> Column:
+def as_of_time(kv: DataFrame, as_of) -> Column:
     if as_of is None:
         return kv.agg(F.max("ts")).scalar()
     return F.lit(as_of).cast("timestamp")
@@ -44,7 +44,7 @@ def _as_of(kv: DataFrame, as_of) -> Column:
 def live_scores_at(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Score keys alive at ``as_of`` (default: the latest write time) with their time left."""
     kv = _kv(spark, data_dir)
-    live = keyed.live_at(score_state(kv), _as_of(kv, as_of))
+    live = keyed.live_at(score_state(kv), as_of_time(kv, as_of))
     return live.select("key", "value", "ttl_ms", "ttl_s")
 
 
@@ -66,7 +66,7 @@ def score_key(user: Column, merchant: Column) -> Column:
 def lookup_scores(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The live stored score of every test pair row (repeats kept), or null."""
     kv = _kv(spark, data_dir)
-    live = keyed.live_at(score_state(kv), _as_of(kv, as_of)).select("key", F.col("value").alias("score"))
+    live = keyed.live_at(score_state(kv), as_of_time(kv, as_of)).select("key", F.col("value").alias("score"))
     pairs = table(spark, data_dir, "test_pairs").withColumn("key", score_key(F.col("user_id"), F.col("merchant_id")))
     return keyed.lookup(pairs, live, ["key"]).select("user_id", "merchant_id", "score")
 
@@ -537,7 +537,7 @@ RUNNING_CLICK_COUNTERS_SQL = """
 SELECT seq, key, CAST(SUM(amount) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS value_after
 FROM (SELECT DISTINCT seq, key, amount FROM valid_writes WHERE op = 'INCRBY')"""
 
-_LIST_CTE = """p AS (
+LISTS_CTE = """p AS (
   SELECT DISTINCT seq, key, op, value FROM valid_writes WHERE op IN ('LPUSH', 'RPUSH') AND starts_with(key, 'recent:')
 ), nh AS (
   SELECT key, COUNT(*) FILTER (WHERE op = 'LPUSH') AS nh FROM p GROUP BY key
@@ -551,19 +551,19 @@ _LIST_CTE = """p AS (
   SELECT key, pos, value, COUNT(*) OVER (PARTITION BY key) AS n FROM lst
 )"""
 
-RECENT_ITEM_LISTS_SQL = f"WITH {_LIST_CTE} SELECT key, pos, value FROM lst"
+RECENT_ITEM_LISTS_SQL = f"WITH {LISTS_CTE} SELECT key, pos, value FROM lst"
 
-SLICE_RECENT_ITEMS_SQL = f"WITH {_LIST_CTE} SELECT key, pos, value FROM lst WHERE pos <= 4"
+SLICE_RECENT_ITEMS_SQL = f"WITH {LISTS_CTE} SELECT key, pos, value FROM lst WHERE pos <= 4"
 
-POP_RECENT_ITEMS_SQL = f"""WITH {_LIST_CTE}
+POP_RECENT_ITEMS_SQL = f"""WITH {LISTS_CTE}
 SELECT key, pos >= n - 3 AS popped, CAST(CASE WHEN pos >= n - 3 THEN n - 1 - pos ELSE pos END AS BIGINT) AS pos, value
 FROM sized"""
 
-REMOVE_ITEM_OCCURRENCES_SQL = f"""WITH {_LIST_CTE}, head AS (SELECT key, value AS target FROM lst WHERE pos = 0)
+REMOVE_ITEM_OCCURRENCES_SQL = f"""WITH {LISTS_CTE}, head AS (SELECT key, value AS target FROM lst WHERE pos = 0)
 SELECT key, CAST(row_number() OVER (PARTITION BY key ORDER BY pos) - 1 AS BIGINT) AS pos, value
 FROM lst JOIN head USING (key) WHERE value <> target"""
 
-INSERT_AFTER_PIVOT_SQL = f"""WITH {_LIST_CTE},
+INSERT_AFTER_PIVOT_SQL = f"""WITH {LISTS_CTE},
 piv AS (SELECT key, value AS pivot FROM sized WHERE pos = n - 1),
 first AS (SELECT l.key, MIN(l.pos) AS p FROM lst l JOIN piv ON l.key = piv.key AND l.value = piv.pivot GROUP BY l.key)
 SELECT l.key, CAST(CASE WHEN l.pos > f.p THEN l.pos + 1 ELSE l.pos END AS BIGINT) AS pos, l.value

@@ -1,9 +1,8 @@
-"""Line-oriented inputs and record-oriented outputs.
+"""Comma-separated text inputs, and record-oriented outputs.
 
-The training job historically read headerless comma-separated lines.  These readers keep
-that path: raw lines, a field-count filter with the JVM ``split`` rule (trailing empty
-fields do not count), positional projection and typed casts.  The sinks render rows as
-JSON records and replace stored result tables.
+Text files have a header line and one record per line, without quotes.  ``parse_lines`` types the
+usable lines and keeps the others as they are, so that nothing is lost silently.  The sinks
+render rows as JSON records and replace stored result tables.
 """
 
 from __future__ import annotations
@@ -12,72 +11,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of a text file (or folder), header included, as column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
-def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """CSV with a header.  Without a schema every column is a string; empty fields are null."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    """The data lines of a text file, or of a folder of files with the same header, as column ``line``."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    header = lines.first()
+    return lines.where(F.col("line") != header.line) if header else lines
 
 
 def split_fields(line: Column) -> Column:
     """Split on commas, dropping trailing empty fields as the JVM ``String.split`` does."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",")
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",")
 
 
-def filter_field_count(lines: DataFrame, n: int, line_col: str = "line") -> DataFrame:
-    """Keep lines with exactly ``n`` fields under the trailing-empty rule.
+def parse_lines(lines: DataFrame, schema: StructType, n_fields: int, more: bool = False) -> DataFrame:
+    """Add ``record``: the typed fields of a usable line, null for any other.
 
-    ``3,4,`` has two fields and fails a count of 3; ``2,,1`` has three and passes.
+    A usable line has ``n_fields`` fields, or with ``more`` at least as many, not counting trailing empty
+    ones: of three fields, ``3,4,`` has only two and ``2,,1`` has all.  Number columns hold whole numbers
+    that fit their type.  Fields are taken by position, and an empty field is null.
     """
-    return lines.where(F.size(split_fields(F.col(line_col))) == n)
-
-
-def project_fields(lines: DataFrame, names: Sequence[str | None], line_col: str = "line") -> DataFrame:
-    """Name fields by position; ``None`` skips a position.  Empty fields become null."""
-    parts = split_fields(F.col(line_col))
-    cols = []
-    for i, name in enumerate(names):
-        if name is None:
-            continue
-        cols.append(F.nullif(F.try_element_at(parts, F.lit(i + 1)), F.lit("")).alias(name))
-    return lines.select(*cols)
-
-
-def cast_numeric(df: DataFrame, cols: Sequence[str], strict: bool = True, to: str = "double") -> DataFrame:
-    """Cast text fields to numbers.  Strict casts fail the job on bad text; lenient ones give null."""
-    out = df
-    for c in cols:
-        out = out.withColumn(c, F.col(c).cast(to) if strict else F.expr(f"try_cast(`{c}` as {to})"))
-    return out
-
-
-def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where any listed field is null or empty text."""
-    out = df
-    for c in cols:
-        if dict(df.dtypes)[c] == "string":
-            out = out.withColumn(c, F.nullif(F.col(c), F.lit("")))
-    return out.na.drop(subset=list(cols))
-
-
-def load_pairs(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
-    """Pairs from headerless lines: labelled lines need exactly 3 fields; test lines use the first 2."""
-    lines = read_lines(spark, path)
-    if labelled:
-        rows = project_fields(filter_field_count(lines, 3), ["user_id", "merchant_id", "label"])
-        return rows.select(
-            F.col("user_id").cast("long"), F.col("merchant_id").cast("long"), F.col("label").cast("int")
-        )
-    rows = project_fields(lines, ["user_id", "merchant_id"])
-    return rows.select(F.col("user_id").cast("long"), F.col("merchant_id").cast("long"))
+    parts = split_fields(F.col("line"))
+    usable = F.size(parts) >= n_fields if more else F.size(parts) == n_fields
+    fields = []
+    for i, field in enumerate(schema.fields):
+        text = F.nullif(F.get(parts, F.lit(i)), F.lit(""))
+        if isinstance(field.dataType, NumericType):
+            value = F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(field.dataType))
+            usable = usable & (text.isNull() | value.isNotNull())
+            text = value
+        fields.append(text.alias(field.name))
+    return lines.withColumn("record", F.when(usable, F.struct(*fields)))
 
 
 def to_json_records(df: DataFrame, cols: Sequence[str] | None = None, name: str = "record") -> DataFrame:
