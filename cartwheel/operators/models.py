@@ -56,7 +56,7 @@ def predict(model, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
     scored = model.transform(vectors)
     cols = [F.col(c) for c in keep] + [F.col("prediction").cast("double").alias("prediction")]
     if "probability" in scored.columns:
-        cols.append(vector_to_array("probability")[1].alias("prob"))
+        cols.append(F.get(vector_to_array("probability"), F.lit(1)).alias("prob"))
     return scored.select(*cols)
 
 

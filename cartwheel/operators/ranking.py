@@ -151,6 +151,12 @@ def range_counts(zset: DataFrame, lo: float | None, hi: float | None, lo_open=Fa
     )
 
 
+def text_counts(zset: DataFrame, lo: str | None, hi: str | None, lo_open=False, hi_open=False, key="key") -> DataFrame:
+    """Members per key inside a bytewise text range, and all members per key."""
+    within = F.count_if(text_bound(F.col("member"), lo, hi, lo_open, hi_open))
+    return zset.groupBy(key).agg(within.alias("n_in_range"), F.count(F.lit(1)).alias("n_members"))
+
+
 def sort_by_lookup(
     members: DataFrame,
     weights: DataFrame,

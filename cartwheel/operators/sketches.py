@@ -106,11 +106,11 @@ def decode(df: DataFrame, keys: Sequence[str], sketch: str = "sketch") -> DataFr
     keys = list(keys)
     base = df.select(*keys, F.hex(F.col(sketch)).alias("_hx"))
     n_units = ((F.length("_hx") - 2) / 6).cast("int")
-    idx = F.when(n_units > 0, F.sequence(F.lit(0), n_units - 1)).otherwise(F.array().cast("array<int>"))
-    units = base.select(*keys, F.substring("_hx", 1, 2).alias("_kind"), "_hx", F.explode(idx).alias("_g"))
-    units = units.select(
-        *keys, "_kind", "_g", F.conv(F.substring(F.col("_hx"), F.col("_g") * 6 + 3, F.lit(6)), 16, 10).cast("int").alias("_u")
+    cut = F.transform(
+        F.when(n_units > 0, F.sequence(F.lit(0), n_units - 1)).otherwise(F.array().cast("array<int>")),
+        lambda g: F.struct(g.alias("_g"), F.conv(F.substring(F.col("_hx"), g * 6 + 3, F.lit(6)), 16, 10).cast("int").alias("_u")),
     )
+    units = base.select(*keys, F.substring("_hx", 1, 2).alias("_kind"), F.inline(cut))
     sparse = units.where(F.col("_kind") == "53").select(
         *keys, shr(F.col("_u"), 6).alias("bucket"), band(F.col("_u"), F.lit(63)).alias("rho")
     )

@@ -57,9 +57,14 @@ def daily_reach_sketches(spark: SparkSession, data_dir: str, out_dir: str | None
     return store_and_reload(spark, out, "daily_reach_sketches", out_dir)
 
 
-def merged_reach(spark: SparkSession, data_dir: str, first_day: str = "0501", last_day: str = "1112") -> DataFrame:
-    """Distinct users per merchant over a day range, merged from the stored daily sketches."""
-    stored = daily_reach_sketches(spark, data_dir)
+def merged_reach(
+    spark: SparkSession, data_dir: str, first_day: str = "0501", last_day: str = "1112", sketch_dir: str | None = None
+) -> DataFrame:
+    """Distinct users per merchant over a day range, from daily sketches alone.
+
+    ``sketch_dir`` is what ``daily_reach_sketches`` stored; without it the sketches are made first.
+    """
+    stored = spark.read.parquet(sketch_dir) if sketch_dir else daily_reach_sketches(spark, data_dir)
     in_range = stored.where(F.col("day").between(first_day, last_day))
     return sketches.merge_sketches(in_range, ["merchant_id"]).select("merchant_id", F.col("est").alias("est_users"))
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import models as md
 from cartwheel.operators.examples import FEATURE_COLS, example_rows
+from cartwheel.operators.ordered import sorted_position
 from cartwheel.operators.pair_features import COUNT_COLUMNS, pair_feature_table
 from cartwheel.operators.sampling import poisson_sample, split_by_key
 from cartwheel.plans.common import store_and_reload, table
@@ -25,8 +26,12 @@ PAIR = ["user_id", "merchant_id"]
 
 
 def split_examples(examples: DataFrame, share: float = 0.7, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Assemble feature vectors and split by pair, so a pair's rows share one side."""
-    vec = md.assemble(split_by_key(examples, PAIR, share, seed), FEATURE_COLS)
+    """Training and held-out feature vectors, split by pair, so that a pair's rows share one side.
+
+    The split is stored once: fitting and predicting read it instead of joining the log again.
+    """
+    sides = store_and_reload(examples.sparkSession, split_by_key(examples, PAIR, share, seed), "training_split")
+    vec = md.assemble(sides, FEATURE_COLS)
     return vec.where(F.col("side") == "train"), vec.where(F.col("side") == "test")
 
 
@@ -90,8 +95,6 @@ def _fit_all(train: DataFrame, test: DataFrame, spark: SparkSession) -> dict:
 def model_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts (model, label, prediction, n) of the four models on one held-out side."""
     train, test = split_examples(labelled_examples(spark, data_dir))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
     parts = [md.confusion_counts(preds, name) for name, (_, preds) in _fit_all(train, test, spark).items()]
     out = parts[0]
     for p in parts[1:]:
@@ -121,14 +124,12 @@ def train_and_compare_models(
     share: float = 0.7,
     split_seed: int = SPLIT_SEED,
 ) -> DataFrame:
-    """End-to-end training job: counts, sample, examples, one persisted split, four fits, errors."""
+    """End-to-end training job: counts, sample, examples, one stored split, four fits, errors."""
     for row in table_counts(spark, data_dir).collect():
         print(f"{row['table_name']}: {row['row_count']} rows")
     sampled = poisson_sample(load_user_log(spark, data_dir), fraction, sample_seed)
     examples = labelled_examples(spark, data_dir, sampled)
     train, test = split_examples(examples, share, split_seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     for name, (_, preds) in _fit_all(train, test, spark).items():
         parts.append(md.error_summary(preds, name))
@@ -136,8 +137,6 @@ def train_and_compare_models(
     for p in parts[1:]:
         out = out.unionByName(p)
     result = store_and_reload(spark, out, "train_and_compare_models")
-    train.unpersist()
-    test.unpersist()
     for row in result.collect():
         print(f"{row['model']}: error {row['error']:.4f} ({row['n_wrong']} of {row['n_test']})")
     return result
@@ -184,14 +183,43 @@ def repeat_buyer_classifier() -> LogisticRegression:
     return LogisticRegression(featuresCol="features", labelCol="label_d", regParam=1.0)
 
 
+def fit_scorer(labelled: DataFrame) -> LogisticRegressionModel | None:
+    """The classifier fitted on labelled pairs with their counts; None if there are none."""
+    vectors = pair_vectors(labelled.where("label IS NOT NULL"))
+    return None if vectors.isEmpty() else repeat_buyer_classifier().fit(vectors)
+
+
+def pair_probabilities(model: LogisticRegressionModel | None, pairs: DataFrame, keep: Sequence[str] = PAIR) -> DataFrame:
+    """``keep`` and the probability ``prob`` of buying again; 0 for all pairs if no model could be fitted."""
+    if model is None:
+        return pairs.select(*keep, F.lit(0.0).alias("prob"))
+    return md.predict(model, pair_vectors(pairs), keep).select(*keep, F.coalesce("prob", F.lit(0.0)).alias("prob"))
+
+
 def score_test_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Probability of buying again for every distinct test pair, from a model fit on train pairs."""
     feats = extract_pair_features(spark, data_dir)
-    train = pair_vectors(feats.where((F.col("split") == "train") & F.col("label").isNotNull()))
-    test = pair_vectors(feats.where(F.col("split") == "test"))
-    model = repeat_buyer_classifier().fit(train)
+    model = fit_scorer(feats.where("split = 'train'"))
     base = out_dir or job_dir(spark, "score_test_pairs")
-    model.write().overwrite().save(f"{base}/model")
-    scored = md.predict(model, test, PAIR).select(*PAIR, F.coalesce(F.col("prob"), F.lit(0.0)).alias("prob"))
-    scored.write.mode("overwrite").parquet(f"{base}/scores")
-    return spark.read.parquet(f"{base}/scores")
+    if model:
+        model.write().overwrite().save(f"{base}/model")
+    return store_and_reload(spark, pair_probabilities(model, feats.where("split = 'test'")), "pair_scores", f"{base}/scores")
+
+
+def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Predicted against actual repeat rate of scored pairs (prob, label), in groups of equal size by ``prob``."""
+    ranked = sorted_position(scored.select("prob", "label"), [], [F.col("prob")])
+    total = ranked.agg(F.count(F.lit(1))).scalar()
+    decile = (F.floor(F.col("pos") * groups / total) + 1).cast("int")
+    return ranked.groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.min("prob").alias("min_prob"), F.avg("prob").alias("mean_prob"), F.max("prob").alias("max_prob"),
+        F.count_if(F.col("label") == 1).alias("n_repeat"),
+    ).withColumn("repeat_rate", F.col("n_repeat") / F.col("n_pairs"))
+
+
+def score_test_pairs_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliable the scores are: fitted on a share of the labelled pairs, tested on the others."""
+    pairs = extract_pair_features(spark, data_dir).where("split = 'train' AND label IS NOT NULL")
+    sides = split_by_key(pairs, PAIR, 0.7, SPLIT_SEED)
+    model = fit_scorer(sides.where("side = 'train'"))
+    return calibration(pair_probabilities(model, sides.where("side = 'test'"), [*PAIR, "label"]))

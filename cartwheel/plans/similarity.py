@@ -21,6 +21,16 @@ def similar_merchants(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return top.select("merchant_id", F.col("pos").cast("int").alias("pos"), "similar_merchant_id", F.col("shared").alias("shared_buyers"), "similarity")
 
 
+def recommend_merchants(spark: SparkSession, data_dir: str, n: int = 10, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """For every buyer, the ``n`` merchants most similar to theirs that they have not bought from; stored."""
+    similar = store_and_reload(spark, similar_merchants(spark, data_dir, k), "similar_merchants")
+    buyers = table(spark, data_dir, "user_log").where("action_type = 2").select("user_id", "merchant_id").distinct()
+    listed = buyers.join(similar, "merchant_id").groupBy("user_id", F.col("similar_merchant_id").alias("merchant_id")).agg(F.sum("similarity").alias("score"))
+    candidates = listed.join(buyers, ["user_id", "merchant_id"], "left_anti").withColumn("score", F.round("score", 9))
+    top = top_n_per_key(candidates, ["user_id"], [F.desc("score"), F.col("merchant_id")], n)
+    return store_and_reload(spark, top.select("user_id", F.col("pos").cast("int").alias("pos"), "merchant_id", "score"), "recommended_merchants", out_dir)
+
+
 SIMILAR_MERCHANTS_SQL = """
 WITH b AS (SELECT DISTINCT merchant_id, user_id FROM user_log WHERE action_type = 2),
 n AS (SELECT merchant_id, COUNT(*) AS n FROM b GROUP BY 1),
@@ -35,3 +45,15 @@ s AS (
 )
 SELECT merchant_id, CAST(rn - 1 AS INTEGER) AS pos, similar_merchant_id, shared_buyers, similarity FROM r WHERE rn <= 10
 """
+
+RECOMMEND_MERCHANTS_SQL = f"""
+WITH similar_ AS ({SIMILAR_MERCHANTS_SQL}), b AS (SELECT DISTINCT user_id, merchant_id FROM user_log WHERE action_type = 2),
+c AS (
+  SELECT b.user_id, s.similar_merchant_id AS merchant_id, round(SUM(similarity), 9) AS score
+  FROM b JOIN similar_ s ON s.merchant_id = b.merchant_id GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, merchant_id) AS rn FROM c
+  WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.user_id = c.user_id AND b.merchant_id = c.merchant_id)
+)
+SELECT user_id, CAST(rn - 1 AS INTEGER) AS pos, merchant_id, score FROM r WHERE rn <= 10
+"""

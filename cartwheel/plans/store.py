@@ -220,6 +220,13 @@ def leaderboard_range_counts(spark: SparkSession, data_dir: str, lo: float = 0.0
     return ranking.range_counts(leaderboard(_kv(spark, data_dir)), lo, hi)
 
 
+def leaderboard_text_counts(
+    spark: SparkSession, data_dir: str, lo: str | None = "1", hi: str | None = "5", lo_open: bool = False, hi_open: bool = True
+) -> DataFrame:
+    """How many members of each leaderboard lie in a bytewise text range."""
+    return ranking.text_counts(leaderboard(_kv(spark, data_dir)), lo, hi, lo_open, hi_open)
+
+
 def prune_leaderboards(spark: SparkSession, data_dir: str, start: int = 0, stop: int = -11, out_dir: str | None = None) -> DataFrame:
     """Remove ascending ranks ``start..stop`` from every leaderboard (default: keep the top 10); stored."""
     out = ranking.prune_range_by_rank(leaderboard(_kv(spark, data_dir)), start, stop).select("key", "member", "score")
@@ -512,6 +519,9 @@ LEADERBOARD_RANGE_COUNTS_SQL = f"""WITH {_LB_CTE}
 SELECT key, CAST(COUNT_IF(score BETWEEN 0 AND 100) AS BIGINT) AS n_in_band, CAST(COUNT(*) AS BIGINT) AS n_members
 FROM lb GROUP BY key"""
 
+LEADERBOARD_TEXT_COUNTS_SQL = f"""WITH {_LB_CTE}
+SELECT key, COUNT(*) FILTER (WHERE member >= '1' AND member < '5') AS n_in_range, COUNT(*) AS n_members FROM lb GROUP BY key"""
+
 PRUNE_LEADERBOARDS_SQL = f"""WITH {_LB_CTE}, r AS (
   SELECT key, member, score, row_number() OVER (PARTITION BY key ORDER BY score, member) - 1 AS rank,
          COUNT(*) OVER (PARTITION BY key) AS n
@@ -638,6 +648,7 @@ TOP_MERCHANTS_PER_CATEGORY_SQL = with_valid_writes(TOP_MERCHANTS_PER_CATEGORY_SQ
 MERCHANTS_IN_SCORE_BAND_SQL = with_valid_writes(MERCHANTS_IN_SCORE_BAND_SQL)
 LEADERBOARD_TEXT_RANGE_SQL = with_valid_writes(LEADERBOARD_TEXT_RANGE_SQL)
 LEADERBOARD_RANGE_COUNTS_SQL = with_valid_writes(LEADERBOARD_RANGE_COUNTS_SQL)
+LEADERBOARD_TEXT_COUNTS_SQL = with_valid_writes(LEADERBOARD_TEXT_COUNTS_SQL)
 PRUNE_LEADERBOARDS_SQL = with_valid_writes(PRUNE_LEADERBOARDS_SQL)
 BLENDED_LEADERBOARD_SQL = with_valid_writes(BLENDED_LEADERBOARD_SQL)
 COMMON_LEADERBOARD_SQL = with_valid_writes(COMMON_LEADERBOARD_SQL)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import models as md
 from cartwheel.operators.pair_features import count_tables, with_counts
 from cartwheel.plans.common import store_and_reload, table
 from cartwheel.plans.geo import current_locations
-from cartwheel.plans.models import pair_vectors, repeat_buyer_classifier
+from cartwheel.plans.models import fit_scorer, pair_probabilities
 from cartwheel.sources.tables import load_user_log
 from cartwheel.streaming.common import folders, run_available, stream_table
 
@@ -38,7 +37,7 @@ def stream_predictions(
     log_counts = count_tables(load_user_log(spark, data_dir))
     counts = [store_and_reload(spark, t, f"{level}_counts") for level, t in zip(("user", "merchant", "pair"), log_counts)]
     labelled = table(spark, data_dir, "train_pairs").groupBy("user_id", "merchant_id").agg(F.max("label").alias("label"))
-    model = repeat_buyer_classifier().fit(pair_vectors(with_counts(labelled.where("label is not null"), *counts)))
+    model = fit_scorer(with_counts(labelled, *counts))
     locs = current_locations(table(spark, data_dir, "user_places")).select(
         "user_id", F.array("lon", "lat").alias("user_loc")
     )
@@ -46,8 +45,7 @@ def stream_predictions(
         F.min_by(F.array("lon", "lat"), F.col("site_id")).alias("merchant_loc")
     )
     arriving = stream_table(spark, data_dir, "test_pairs", max_files_per_trigger, source)
-    scored = md.predict(model, pair_vectors(with_counts(arriving, *counts)), ["user_id", "merchant_id"])
-    scored = scored.withColumn("prob", F.coalesce(F.col("prob"), F.lit(0.0)))
+    scored = pair_probabilities(model, with_counts(arriving, *counts))
     placed = scored.join(locs, "user_id", "left").join(sites, "merchant_id", "left")
     out_df = prediction_message(placed.select("user_id", "merchant_id", "user_loc", "merchant_loc", "prob"))
     run_available(out_df.writeStream.format("parquet").option("path", out), ck)

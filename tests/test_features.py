@@ -1,6 +1,7 @@
 """Behaviour features on the hand-written log: a duplicate row, a missing brand, a user who
 only buys (3) and a user with only add-to-cart rows (4)."""
 
+from pyspark.sql import functions as F
 import pytest
 
 from cartwheel.operators import features as ft
@@ -97,3 +98,18 @@ def test_page_records(spark, log):
         "user_id", "item_id", "cat_id", "merchant_id", "brand_id", "time_stamp", "action_type", "seq"]
     assert jobs.page_records(spark, log, page=0, size=5).count() == 5
     assert jobs.page_records(spark, log, page=9, size=5).count() == 0
+
+
+def test_merged_reach_reads_stored_sketches_only(spark, tmp_path):
+    import os
+
+    from cartwheel.plans import activity
+    from tests.conftest import DATA_ROOT
+
+    data_dir, stored = os.path.join(DATA_ROOT, "sf0.01"), str(tmp_path / "sketches")
+    activity.daily_reach_sketches(spark, data_dir, stored)
+    log = spark.read.parquet(f"{data_dir}/user_log.parquet").where("time_stamp between '0901' and '1111'")
+    exact = {r.merchant_id: r.n for r in log.groupBy("merchant_id").agg(F.count_distinct("user_id").alias("n")).collect()}
+    merged = {r.merchant_id: r.est_users for r in activity.merged_reach(spark, "no such folder", "0901", "1111", stored).collect()}
+    assert set(merged) == set(exact)
+    assert all(abs(merged[m] - n) <= max(0.05 * n, 2) for m, n in exact.items())

@@ -55,6 +55,22 @@ def test_merchant_counts_stream(spark, tmp_path):
     assert canon(got) == canon(expected)
 
 
+def test_user_features_stream(spark, tmp_path):
+    """Equal to the batch table after three runs, files out of order, and a batch that is published again."""
+    src, add = split_source(tmp_path, "user_log", "seq")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    for i in (2, 0, 1):
+        add(i)
+        got = streams.stream_user_features(spark, DATA, checkpoint=ck, out=out, source=src)
+        if i == 0:  # as after a stop between publishing a batch and recording that it is done
+            last = max(int(f) for f in os.listdir(f"{ck}/commits") if f.isdecimal())
+            for f in (f"{last}", f".{last}.crc"):
+                os.remove(f"{ck}/commits/{f}")
+    expected = ft.user_features(spark.read.parquet(f"{DATA}/user_log.parquet"))
+    assert got.columns == expected.columns
+    assert canon(got) == canon(expected)
+
+
 def test_job_log_relay(spark, tmp_path):
     got = run_with_restart(tmp_path, "job_output", "seq", lambda **kw: streams.relay_job_logs(spark, DATA, **kw))
     lines = streams._deliverable_lines(spark.read.parquet(f"{DATA}/job_output.parquet"))
