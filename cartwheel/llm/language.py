@@ -44,6 +44,14 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; only letters count, not digits written as ² or ½."""
+    found = _LETTERS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return " ".join("".join(c if c.isalpha() else " " for c in w) for w in found).split()
+
+
 def _hash(codes: np.ndarray) -> np.ndarray:
     """Hashes of rows of code points."""
     h = np.zeros(len(codes), np.uint64)
@@ -123,7 +131,7 @@ def _backward(spans: np.ndarray, odds: np.ndarray) -> np.ndarray:
 
 def word_parts(text: str) -> list[str]:
     """The letter runs of a text with a mark for the start of a word; long ones in parts."""
-    marked = ["▁" + w for w in _LETTERS.findall(text.lower())]
+    marked = ["▁" + w for w in words_of(text)]
     return [w[i : i + LONGEST_WORD] for w in marked for i in range(0, len(w), LONGEST_WORD)]
 
 

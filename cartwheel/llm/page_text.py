@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.texts import map_batches, read
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?![\w:-])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
-    r"|<(script|style|noscript|template|title|svg|select|button|textarea|iframe)(?![\w:-]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+#: A tag by HTML's rules: a quote opens a value only right after an equals sign.
+_TAG = re.compile(
+    r"""<(/?)([a-z][^\s/>]*+)((?:[\s/]++|=?[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?+)?+|=)*+)>""", re.IGNORECASE
 )
+#: A tag on a page where one was never closed.
+_SHORT_TAG = re.compile(r"<(/?)([a-z][^\s/<>]*+)([^<>]*+)>", re.IGNORECASE)
+#: Elements that are passed over with all they hold.
+_SKIPPED = {name: re.compile(rf"</{name}\s*+>", re.IGNORECASE) for name in "script style noscript template title svg select button textarea iframe".split()}
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr img".split())
 _CONTAINERS = frozenset("nav header footer aside form div section article main ul ol dl table body figure dialog menu".split())
 _FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu".split())
@@ -40,6 +42,8 @@ _FURNITURE_NAMES = frozenset(
 )
 #: Words that may stand beside furniture words in one name, as in site-footer.
 _NEUTRAL_NAMES = frozenset("area articles bar block bottom box buttons container form icons inner items links list main page posts section site slot top wrapper".split())
+#: Furniture words that also belong to articles, as in article-header.
+_SHARED_NAMES = frozenset("banner header search".split())
 
 #: Blocks by hand: words and link density of the block, of the one before and of the one after,
 #: 1 inside furniture, and 1 for main text.  Missing neighbours have no words and no links.
@@ -86,15 +90,53 @@ class Block:
 
 
 def names_furniture(attributes: str) -> bool:
-    """Whether a class, id or role is a furniture word, alone or with other furniture words and neutral ones."""
+    """Whether a class, id or role is made of furniture words and neutral ones, or ends in one as user-comments does.
+
+    Names such as no-sidebar and has-comments are not furniture.
+    """
     for value in _NAMES.findall(attributes):
         for name in value.strip("\"'").lower().split():
-            words = set(re.split("[_-]+", name.strip("_-")))
-            if words & _FURNITURE_NAMES and words <= _FURNITURE_NAMES | _NEUTRAL_NAMES:
+            words = re.split("[_-]+", name.strip("_-"))
+            if _FURNITURE_NAMES.isdisjoint(words) or not {"has", "no", "with"}.isdisjoint(words):
+                continue
+            if words[-1] in _FURNITURE_NAMES - _SHARED_NAMES or _FURNITURE_NAMES | _NEUTRAL_NAMES >= set(words):
                 return True
     return False
 
 
+def find_tags(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and attributes of each tag; comments and skipped elements have no name.
+
+    Every character is passed a fixed number of times, however broken the page is: once a tag turns
+    out never to end, tags are taken to end at the next bracket.
+    """
+    pattern, at = _TAG, page.find("<")
+    while at >= 0:
+        kind, end, name, closes, attributes = page[at + 1 : at + 2], at + 1, "", False, ""
+        if page.startswith("<!--", at):
+            last = page.find("-->", at + 4)
+            end = last + 3 if last >= 0 else len(page)
+        elif kind in ("!", "?"):
+            end = page.find(">", at) + 1
+            if not end:
+                return
+        else:
+            tag = pattern.match(page, at)
+            if not tag and pattern is _TAG and re.match("/?[a-zA-Z]", page[at + 1 : at + 3]):
+                pattern = _SHORT_TAG
+                tag = pattern.match(page, at)
+            if tag:
+                end, name, closes, attributes = tag.end(), tag[2].lower(), bool(tag[1]), tag[3]
+                if name in _SKIPPED:
+                    if not closes and not (name == "svg" and attributes.endswith("/")):
+                        closing = _SKIPPED[name].search(page, end)
+                        end = closing.end() if closing else len(page)
+                    name = ""
+        if end > at + 1:
+            yield at, end, name, closes, attributes
+        at = page.find("<", end)
+
+
 def _settle_furniture(elements: list[Element]) -> None:
     """Clear the elements around the main text, then hand furniture down to all elements within; parents come first."""
     mains = [e for e in elements if e.name == "main"]
@@ -127,25 +169,24 @@ def split_blocks(page: str | None) -> list[Block]:
         parts.clear()
 
     page, at = page or "", 0
-    for tag in _MARKUP.finditer(page):
-        if tag.start() > at:
-            parts.append((page[at : tag.start()], links > 0))
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    for start, end, name, closes, attributes in find_tags(page):
+        if start > at:
+            parts.append((page[at:start], links > 0))
+        at = end
         if not name:
             continue
         if name == "a":
-            links = 0 if tag[2] else 1
+            links = 0 if closes else 1
         elif name == "br":
             parts.append((" ", False))
         elif name not in _INLINE:
             close()
             links = 0
         if name in _CONTAINERS:
-            if not tag[2]:
+            if not closes:
                 # an article within another is a comment or a teaser if its name says so
                 text = name in ("body", "main") or name == "article" and all(e.name != "article" for e in stack)
-                stack.append(Element(name, stack[-1] if stack else None, name in _FURNITURE_TAGS or not text and names_furniture(tag[4])))
+                stack.append(Element(name, stack[-1] if stack else None, name in _FURNITURE_TAGS or not text and names_furniture(attributes)))
                 elements.append(stack[-1])
             elif any(e.name == name for e in stack):
                 while stack.pop().name != name:

@@ -237,7 +237,7 @@ class PersonalDataFinder:
         return sorted({max(0, k * half) for m in _TRIGGER.finditer(text) for k in (m.start() // half - 1, m.start() // half)})
 
     def find(self, texts: list[str | None]) -> list[list[tuple[str, int, int]]]:
-        """The patterns' spans of each text by kind and start, then the network's by start."""
+        """The spans of each text that the patterns or the network find, by kind and start."""
         texts = [t or "" for t in texts]
         found = [pattern_spans(t) for t in texts]
         if self.tagger is None:
@@ -266,7 +266,7 @@ class PersonalDataFinder:
         if block:
             flush()
         for row, tags in joined.items():
-            found[row] = found[row] + self._added(texts[row], tags, found[row])
+            found[row] = sorted(found[row] + self._added(texts[row], tags, found[row]), key=lambda s: (KINDS.index(s[0]), s[1]))
         return found
 
     @staticmethod
@@ -299,8 +299,10 @@ class PersonalDataFinder:
 
 
 def train_finder(docs: DataFrame) -> PersonalDataFinder:
-    some = docs.where(F.col("text").rlike(r"@|\+[0-9]|[0-9]\.[0-9]|[0-9]{4}")).select("doc_id", "text")
-    rows = some.orderBy(F.xxhash64("doc_id", "text")).limit(TRAIN_ROWS).toPandas()
+    some = docs.where(F.col("text").rlike(r"@|\+[0-9]|[0-9]\.[0-9]|[0-9]{4}")).select("text", F.xxhash64("doc_id", "text").alias("place"))
+    # hashes first, so that tasks send no texts that are not used
+    last = some.select("place").orderBy("place").limit(TRAIN_ROWS).agg(F.max("place")).first()[0]
+    rows = some.where(F.col("place") <= F.lit(last)).orderBy("place").limit(TRAIN_ROWS).toPandas()
     codes, tags = training_windows(rows.text.tolist())
     return PersonalDataFinder(Tagger().train(codes, tags) if len(codes) else None)
 

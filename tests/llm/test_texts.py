@@ -4,6 +4,7 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -117,11 +118,39 @@ def test_page_text_beside_links_and_layout_names():
         f"<form class=search><article>{long}</article></form><aside><article>{long}</article></aside>": long,
         f"<svg width='3'/><p>{long}": long,
         f"<svg><path d='M0'/>hidden</svg><p>{long}": long,
+        f"<p title=Bob's>{long}</p><p class=\"a\"\">{long}<p id='x>y' data-a = \"it's\">The end.": f"{long} {long} The end.",
+        f"<article><p>{long}</article><div class=user-comments>{long}</div><div class='gdpr-notice'>{long}</div>": long,
+        f"<div class='article-header has-comments'><p>{long}</div><!-- <p> --><p>1 < 2 and <3": f"{long} 1 < 2 and <3",
     }
     for page, text in pages.items():
         assert page_text.main_text(page, tree) == text, page
 
 
+def test_broken_pages_take_time_in_proportion():
+    table = np.array(page_text.LABELLED, float)
+    tree = page_text.grow_tree(table[:, :-1], table[:, -1])
+    for part in ('<a "', "<a x='", "<a <!", "<!-- ", "<a b='>' ", "</", "<svg/", '<p class="a b>', "<script>"):
+        start = time.process_time()
+        for page in (part * (1_000_000 // len(part)), part * (500_000 // len(part)) + '="\'>">'):
+            page_text.main_text(page, tree)
+        assert time.process_time() - start < 8, part
+
+
+def test_words_have_letters_only():
+    assert language.words_of("Ab² ½ 10 ① x½y É") == ["ab", "x", "y", "é"]
+
+
+def test_personal_data_spans_are_ordered_by_kind(monkeypatch):
+    class Silent:
+        def decode(self, codes):
+            return np.zeros(codes.shape, int), np.ones(codes.shape)
+
+    # a made-up number without a plus sign, as the network would add it
+    monkeypatch.setattr(personal_data.PersonalDataFinder, "_added", staticmethod(lambda text, tags, known: [("phone", 0, 12)]))
+    found = personal_data.PersonalDataFinder(Silent()).find(["743 555 3824 or 10.0.0.1 or a@b.org or +1 743 555 3825"])[0]
+    assert [(kind, start) for kind, start, _ in found] == [("email", 28), ("ip", 16), ("phone", 0), ("phone", 39)]
+
+
 def test_encoding_equals_the_tokenizer_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     library, own, rng = Tokenizer.from_file(path), bpe.BytePairEncoder(path), random.Random(2)
