@@ -2,9 +2,9 @@
 
 DataFrame operations only, and no shuffle.  A text becomes an array of three-word shingles, cut
 into windows of ``WINDOW`` that start every ``WINDOW / 2``.  A notice and a window meet if they
-agree in one of ``BANDS`` bands of one MinHash each.  The shortest notice has three shingles, so
-the window around it has a similarity of at least 3/16, and they meet with a probability of
-1 - (13/16)^32 = 0.9987.  Texts that share no shingle with any notice are set aside first, as
+agree in one of ``BANDS`` bands of one MinHash each.  The shortest notice has two shingles, so
+the window around it has a similarity of at least 2/16, and they meet with a probability of
+1 - (14/16)^48 = 0.998.  Texts that share no shingle with any notice are set aside first, as
 none can be contained in them.  A notice is found if the text holds ``CONTAINED`` of its shingles
 and, word for word, the part that tells its license from similar ones, such as name and version.
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.texts import read
 
 WINDOW = 16
-BANDS = 32
+BANDS = 48
 CONTAINED = 0.8
 
 _GNU = [
@@ -31,11 +31,16 @@ _CREATIVE_COMMONS = [
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ]
 
+#: Licenses that files declare by a tag.
+_TAGGED = [
+    "MIT", "Apache-2.0", "MPL-2.0", "MPL-1.1", "EPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "ISC", "0BSD", "Unlicense", "CC0-1.0",
+    *(license for license, _, _ in _GNU), *(f"CC-{short}-4.0" for short, _ in _CREATIVE_COMMONS),
+]
+
 #: License identifiers with wording by which texts declare or quote them.  Words in [] must occur in one
 #: piece.  Texts with words in {} are not meant: another license continues so, or only mentions this one.
 NOTICES = [
-    ("MIT", "released under the MIT License"),
-    ("MIT", "licensed under the MIT License"),
+    ("MIT", "[under the MIT License]"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("Apache-2.0", "licensed under the [Apache License, Version 2].0"),
     ("Apache-2.0", "[Apache License Version 2.0, January 2004]"),
@@ -45,6 +50,8 @@ NOTICES = [
                 + "{the ordinary GNU General Public License}" * (name == "General")) for license, name, version in _GNU),
     *((license, f"[GNU {name} Public License as published by the Free Software Foundation, {either}version {version}] of the License")
       for license, name, version in _GNU for either in ("either ", "")),
+    *((license, f"[SPDX-License-Identifier: {license}]") for license in _TAGGED),
+    *(("EPL-2.0", f"[Eclipse Public License{version} 2.0]") for version in (", version", " v", " - v.", "")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
     ("MPL-2.0", "[Mozilla Public License, Version 2.0]"),
     ("MPL-1.1", "[Mozilla Public License, Version 1.1]"),

@@ -45,11 +45,24 @@ def test_secret_patterns_find_what_a_full_search_finds():
 
 def test_licenses(spark):
     rows = [(1, "Some words. Released under the MIT License. More words."), (2, "The license of this text is open."), *ODD[1:]]
-    rows.append((5, "a b c " * 300 + licenses.NOTICES[2][1]))
+    rows.append((5, "a b c " * 300 + next(text for _, text in licenses.NOTICES if text.startswith("Permission is hereby"))))
     found = sorted((r.doc_id, r.license, r.contained) for r in licenses.find_licenses(spark, docs(spark, rows)).collect())
     assert found == [(1, "MIT", 1.0), (5, "MIT", 1.0)]
 
 
+def test_short_notices_and_tags(spark):
+    filler, texts = "some other words here ", {}
+    for license in licenses._TAGGED:
+        texts[f"{filler * 9}// SPDX-License-Identifier: {license}\n{filler * 5}"] = {license}
+    texts |= {f"{filler}It is available under the MIT license.": {"MIT"}, "Eclipse Public License - v 2.0": {"EPL-2.0"}, "SPDX-License-Identifier: GPL-3.0-or-later": {"GPL-3.0"},
+              "SPDX-License-Identifier: Other-1.0": set(), "under the license of MIT": set()}
+    rows = list(enumerate(texts))
+    found = {i: set() for i, _ in rows}
+    for r in licenses.find_licenses(spark, docs(spark, rows)).collect():
+        found[r.doc_id].add(r.license)
+    assert {text: found[i] for i, text in rows} == texts
+
+
 def test_standard_headers_name_only_their_own_license(spark):
     gnu = (
         "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n"
