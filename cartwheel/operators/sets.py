@@ -74,7 +74,7 @@ def listing(spark: SparkSession, keys: Sequence[str], weights: Sequence[float] |
 
 
 def _combine(listed: DataFrame, zset: DataFrame, mode: str) -> DataFrame:
-    joined = zset.join(F.broadcast(listed), "key")
+    joined = zset.join(listed, "key")
     prod = F.col("weight") * F.col("score")
     joined = joined.withColumn("_w", F.when(F.isnan(prod), F.lit(0.0)).otherwise(prod))
     agg = {"sum": F.sum("_w"), "min": F.min("_w"), "max": F.max("_w")}[mode]

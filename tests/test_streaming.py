@@ -184,3 +184,22 @@ def test_predictions_use_the_counts_of_pairs_first_seen_in_the_stream(spark, tmp
     got = stream_predictions(spark, DATA, source=str(tmp_path / "arriving"))
     assert got.count() == new.count()
     assert got.select("prob").distinct().count() > 1
+
+
+def test_globs_meet_the_channels_they_match(spark):
+    globs = ["*", "a*", "a.b", "a?b", "[ab]x", "a\\*b", "", "ab*c*", "Ab*", "é*"]
+    names = ["a", "a.b", "a*b", "ax", "bx", "", "abxcx", "Abc", "éa", "a\nb"]
+    found = streams.glob_matches(
+        spark.createDataFrame([(n,) for n in names], "channel string"),
+        spark.createDataFrame([(g, glob_to_regex(g)) for g in globs], "pattern string, regex string"),
+    )
+    expected = {(n, g) for n in names for g in globs if re.fullmatch(glob_to_regex(g).replace("\\z", "\\Z"), n)}
+    assert {(r.channel, r.pattern) for r in found.collect()} == expected
+    assert ("a*b", "a\\*b") in expected and ("ax", "a\\*b") not in expected
+
+
+def test_subscriber_counts_agree_with_deliveries(spark):
+    counts = {r.channel: r for r in streams.subscriber_counts(spark, DATA).collect()}
+    exact, globs = streams.subscription_patterns(spark.read.parquet(f"{DATA}/subscriptions.parquet"))
+    sent = streams.fanout(spark.read.parquet(f"{DATA}/channel_messages.parquet"), exact, globs).groupBy("channel").count().collect()
+    assert {r.channel: r["count"] for r in sent} == {c: r.n_deliveries for c, r in counts.items() if r.n_deliveries}
