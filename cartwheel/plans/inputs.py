@@ -43,6 +43,11 @@ def load_text_inputs(spark: SparkSession, text_dir: str, out_dir: str | None = N
     return report.select("table_name", (F.col("n_loaded") + F.col("n_rejected")).alias("n_lines"), "n_loaded", "n_rejected", "n_nulls")
 
 
+def json_number(value: Column) -> Column:
+    """A JSON value as a double; null unless it is a number."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "double"))
+
+
 def parse_predictions(messages: DataFrame) -> DataFrame:
     """Add ``prediction`` (user_id, merchant_id, prob) from the JSON ``payload``, null unless it is usable.
 
@@ -55,8 +60,7 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
     alone = listed.isNotNull() & held.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
 
     def number(name: str) -> Column:
-        kind = F.schema_of_variant(F.try_variant_get(held, f"$.m.{name}", "variant"))
-        return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(held, f"$.m.{name}", "double"))
+        return json_number(F.try_variant_get(held, f"$.m.{name}", "variant"))
 
     def whole(name: str) -> Column:
         return F.when(number(name) == F.floor(number(name)), F.try_variant_get(held, f"$.m.{name}", "long"))

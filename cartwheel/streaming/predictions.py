@@ -1,4 +1,4 @@
-"""Streaming scores: test pairs arriving as a stream are scored and published as messages."""
+"""Streaming scores: arriving test pairs are scored and published as messages, and messages counted on a map."""
 
 from __future__ import annotations
 
@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from cartwheel.operators.pair_features import count_tables, with_counts
 from cartwheel.plans.common import store_and_reload, table
 from cartwheel.plans.geo import current_locations
+from cartwheel.plans.inputs import json_number, parse_predictions
 from cartwheel.plans.models import fit_scorer, pair_probabilities
 from cartwheel.sources.tables import load_user_log
-from cartwheel.streaming.common import folders, run_available, stream_table
+from cartwheel.streaming.common import batch_writer, folders, run_available, stream_table
+from cartwheel.streaming.jobs import latest_published
+
+#: Latitudes that a square web map can show.
+MAP_LAT = 85.05112878
+HEATMAP = "day date, cell_lon int, cell_lat int, n_messages long, mean_prob double, max_prob double"
 
 
 def prediction_message(df: DataFrame) -> DataFrame:
@@ -50,3 +56,42 @@ def stream_predictions(
     out_df = prediction_message(placed.select("user_id", "merchant_id", "user_loc", "merchant_loc", "prob"))
     run_available(out_df.writeStream.format("parquet").option("path", out), ck)
     return spark.read.parquet(out)
+
+
+def prediction_heatmap(messages: DataFrame, degrees: int = 5) -> DataFrame:
+    """Predictions per day and map square of the user's location, from stored or streaming messages.
+
+    Messages without a usable prediction or a place on the map are left out.  Probabilities add up as
+    decimals, so their order does not matter.
+    """
+    place = F.try_variant_get(F.try_parse_json("payload"), "$.user_loc", "array<variant>")
+    located = parse_predictions(messages).where("prediction IS NOT NULL").select(
+        F.to_date("ts").alias("day"), "prediction.prob", F.size(place).alias("parts"),
+        json_number(F.get(place, F.lit(0))).alias("lon"), json_number(F.get(place, F.lit(1))).alias("lat"),
+    ).where((F.col("parts") == 2) & F.col("lon").between(-180, 180) & F.col("lat").between(-MAP_LAT, MAP_LAT))
+    cells = [(F.floor(c) - F.pmod(F.floor(c), F.lit(degrees))).cast("int").alias(f"cell_{c}") for c in ("lon", "lat")]
+    sums = located.select("day", *cells, "prob").groupBy("day", "cell_lon", "cell_lat").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum(F.col("prob").cast("decimal(28,20)")).alias("total"), F.max("prob").alias("max_prob")
+    )
+    return sums.select("day", "cell_lon", "cell_lat", "n_messages", (F.col("total").cast("double") / F.col("n_messages")).alias("mean_prob"), "max_prob")
+
+
+def stream_prediction_heatmap(
+    spark: SparkSession,
+    data_dir: str,
+    channel: str = "result",
+    degrees: int = 5,
+    checkpoint: str | None = None,
+    out: str | None = None,
+    max_files_per_trigger: int | None = 1,
+    source: str | None = None,
+) -> DataFrame:
+    """Keep the map of published predictions current as messages stream in.
+
+    State holds one row per day and square, however many messages there are, and each batch publishes
+    the whole map under its id, so a batch that runs again rewrites the same map.
+    """
+    ck, out = folders(spark, "stream_prediction_heatmap", checkpoint, out)
+    messages = stream_table(spark, data_dir, "channel_messages", max_files_per_trigger, source).where(F.col("channel") == channel)
+    run_available(prediction_heatmap(messages, degrees).writeStream.outputMode("complete").foreachBatch(batch_writer(out)), ck)
+    return latest_published(spark, out, HEATMAP)

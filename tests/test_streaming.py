@@ -14,7 +14,7 @@ from cartwheel.operators.replay import KeyState
 from cartwheel.plans import store
 from cartwheel.sources.tables import SCHEMAS
 from cartwheel.streaming import jobs as streams
-from cartwheel.streaming.predictions import stream_predictions
+from cartwheel.streaming.predictions import prediction_heatmap, stream_prediction_heatmap, stream_predictions
 from tests.conftest import DATA_ROOT
 
 DATA = os.path.join(DATA_ROOT, "sf0.01")
@@ -203,3 +203,28 @@ def test_subscriber_counts_agree_with_deliveries(spark):
     exact, globs = streams.subscription_patterns(spark.read.parquet(f"{DATA}/subscriptions.parquet"))
     sent = streams.fanout(spark.read.parquet(f"{DATA}/channel_messages.parquet"), exact, globs).groupBy("channel").count().collect()
     assert {r.channel: r["count"] for r in sent} == {c: r.n_deliveries for c, r in counts.items() if r.n_deliveries}
+
+
+def test_prediction_map_stream(spark, tmp_path):
+    import json
+    import math
+
+    got = run_with_restart(tmp_path, "channel_messages", "msg_id", lambda **kw: stream_prediction_heatmap(spark, DATA, **kw))
+    cells = {}
+    for m in spark.read.parquet(f"{DATA}/channel_messages.parquet").where("channel = 'result'").collect():
+        try:
+            p = json.loads(m.payload)
+            (lon, lat), prob = p["user_loc"], float(p["prob"])
+        except (ValueError, TypeError, KeyError):
+            continue
+        cells.setdefault((m.ts.date(), math.floor(lon / 5) * 5, math.floor(lat / 5) * 5), []).append(prob)
+    assert {tuple(r)[:3]: (r.n_messages, round(r.mean_prob, 9), r.max_prob) for r in got.collect()} == {
+        k: (len(v), round(sum(v) / len(v), 9), max(v)) for k, v in cells.items()
+    }
+
+
+def test_only_predictions_with_a_place_are_on_the_map(spark):
+    places = ["[-0.5, 0.5]", "[180, -85]", "[4.9, 10]", "[1]", "[1, 2, 3]", '["1", 2]', "[1, null]", "null", "[181, 0]", "[0, 86]", "7", "[1, 2, null]"]
+    rows = [(datetime(2024, 5, 1), f'{{"user_id": 1, "merchant_id": 2, "prob": 0.5, "user_loc": {p}}}') for p in places]
+    got = prediction_heatmap(spark.createDataFrame(rows, "ts timestamp, payload string")).collect()
+    assert {(r.cell_lon, r.cell_lat) for r in got} == {(-5, 0), (180, -85), (0, 10)}
