@@ -8,7 +8,8 @@ the window around it has a similarity of at least 2/16, and they meet with a pro
 none can be contained in them.  A notice is found if the text holds ``CONTAINED`` of its shingles
 and, word for word, the part that tells its license from similar ones, such as name and version.
 
-Null and empty texts, and texts of fewer than three words, hold no notice.
+Null and empty texts, and texts of fewer than three words, hold no notice; so a name alone, such as
+"GPLv3", declares nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +32,13 @@ _CREATIVE_COMMONS = [
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ]
 
+#: Names in short, and how sentences declare a license by them.  Four words give two shingles.
+_SHORT_GNU = [("GPL-3.0", "GPL", "v3"), ("GPL-2.0", "GPL", "v2"), ("LGPL-3.0", "LGPL", "v3"), ("LGPL-2.1", "LGPL", "v2.1"), ("AGPL-3.0", "AGPL", "v3")]
+_DECLARED = [
+    "licensed under the {0}{1}", "released under the {0}{1}", "distributed under the {0}{1}", "available under the {0}{1}",
+    "is licensed under {0}{1}", "is released under {0}{1}", "under the GNU {0}{1}", "under the {0} {1}", "under GNU {0} {1}",
+]
+
 #: Licenses that files declare by a tag.
 _TAGGED = [
     "MIT", "Apache-2.0", "MPL-2.0", "MPL-1.1", "EPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "ISC", "0BSD", "Unlicense", "CC0-1.0",
@@ -51,6 +59,7 @@ NOTICES = [
     *((license, f"[GNU {name} Public License as published by the Free Software Foundation, {either}version {version}] of the License")
       for license, name, version in _GNU for either in ("either ", "")),
     *((license, f"[SPDX-License-Identifier: {license}]") for license in _TAGGED),
+    *((license, f"[{form.format(name, version)}]") for license, name, version in _SHORT_GNU for form in _DECLARED),
     *(("EPL-2.0", f"[Eclipse Public License{version} 2.0]") for version in (", version", " v", " - v.", "")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
     ("MPL-2.0", "[Mozilla Public License, Version 2.0]"),
@@ -58,6 +67,8 @@ NOTICES = [
     ("BSD-4-Clause", "All [advertising materials mentioning features or use of this software] must display the following acknowledgement"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions"
                      " are met [endorse or promote products derived from this software] {advertising materials mentioning features or use of this software}"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions"
+                     " are met [3. Neither the name of]"),
     ("BSD-3-Clause", "licensed under the [BSD 3-Clause License]"),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions"
                      " are met {endorse or promote products derived from this software}"),
@@ -66,6 +77,7 @@ NOTICES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without [fee is hereby granted, provided that]"),
     ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
              " {fee is hereby granted, provided that}"),
+    ("0BSD", "for any purpose with or without [fee is hereby granted. THE SOFTWARE IS PROVIDED]"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC0-1.0", "dedicated to the public domain under [CC0 1.0]"),
     ("CC0-1.0", "[Legal Code CC0 1.0 Universal]"),

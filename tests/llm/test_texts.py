@@ -63,6 +63,25 @@ def test_short_notices_and_tags(spark):
     assert {text: found[i] for i, text in rows} == texts
 
 
+def test_licenses_side_by_side_and_by_short_names(spark):
+    zero = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    names = "Neither the name of the holder nor the names of its contributors may be used to endorse or promote products derived from this software. "
+    advert = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement. "
+    texts = {
+        f"{zero}, provided that the above copyright notice appears. {zero}. THE SOFTWARE IS PROVIDED AS IS": {"ISC", "0BSD"},
+        f"{zero}, provided that the above copyright notice appears. THE SOFTWARE IS PROVIDED AS IS": {"ISC"},
+        f"{bsd}3. {names} {bsd}{advert}4. {names}": {"BSD-3-Clause", "BSD-4-Clause"},
+        f"{bsd}{advert}4. {names}": {"BSD-4-Clause"},
+        "This tool is licensed under GPLv3.": {"GPL-3.0"}, "It was released under the AGPLv3 or later": {"AGPL-3.0"},
+        "Use it under the LGPL v2.1, please": {"LGPL-2.1"}, "Compare GPLv3 with others": set(),
+    }
+    found = {i: set() for i in range(len(texts))}
+    for r in licenses.find_licenses(spark, docs(spark, list(enumerate(texts)))).collect():
+        found[r.doc_id].add(r.license)
+    assert list(found.values()) == list(texts.values())
+
+
 def test_standard_headers_name_only_their_own_license(spark):
     gnu = (
         "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n"
