@@ -61,6 +61,10 @@ LABELLED = [
     (5, 0.0, 20, 0.0, 2, 1.0, 0, 1), (8, 0.0, 0, 0.0, 6, 1.0, 0, 1), (10, 0.0, 2, 1.0, 3, 0.7, 0, 1), (50, 0.4, 30, 0.1, 45, 0.3, 0, 1),
     # headings of link lists, and links between paragraphs
     (2, 0.0, 50, 0.0, 4, 1.0, 0, 0), (2, 0.0, 18, 0.0, 7, 1.0, 0, 0), (5, 1.0, 60, 0.0, 45, 0.0, 0, 0), (12, 0.9, 30, 0.0, 0, 0.0, 0, 0),
+    # linked sentences within the text, and lists of linked teasers
+    (18, 1.0, 60, 0.0, 45, 0.0, 0, 1), (25, 1.0, 20, 0.0, 24, 0.0, 0, 1), (17, 1.0, 35, 0.0, 0, 0.0, 0, 1), (40, 0.9, 28, 0.1, 16, 0.0, 0, 1),
+    (24, 1.0, 24, 0.0, 24, 1.0, 0, 0), (24, 1.0, 24, 1.0, 24, 1.0, 0, 0), (24, 1.0, 24, 1.0, 0, 0.0, 0, 0), (18, 1.0, 60, 0.0, 17, 1.0, 0, 0),
+    (40, 1.0, 45, 1.0, 30, 0.9, 0, 0), (17, 1.0, 20, 1.0, 50, 0.0, 0, 0), (26, 0.9, 70, 0.0, 31, 1.0, 0, 0), (45, 1.0, 19, 0.9, 0, 0.0, 0, 0),
     # furniture beside text
     (10, 0.0, 1, 1.0, 80, 0.0, 1, 0), (30, 0.0, 0, 0.0, 45, 0.0, 1, 0), (90, 0.0, 60, 0.0, 70, 0.0, 1, 0), (15, 0.2, 50, 0.0, 60, 0.1, 1, 0),
 ]

@@ -136,6 +136,18 @@ def test_page_text(spark):
     assert found[2] == found[3] == ""
 
 
+def test_linked_sentences_belong_to_the_text_but_lists_of_teasers_do_not():
+    table = np.array(page_text.LABELLED, float)
+    tree = page_text.grow_tree(table[:, :-1], table[:, -1])
+    said = "The mayor spoke for an hour about the bridge and then took questions from the people who had come."
+    linked = f"<p><a href=x>{said}</a></p>"
+    for after in (f"<p>{said}</p>", "", "<footer><a href=y>Home</a></footer>"):
+        page = f"<article><p>One word.</p><p>{said}</p>{linked}{after}</article>"
+        assert page_text.main_text(page, tree).count("mayor") == 2 + ("<p>" in after)
+    assert page_text.main_text(f"<p>{said}</p>{linked * 4}", tree).count("mayor") == 1
+    assert "More" not in page_text.main_text(f"<p>{said}</p><p><a href=x>More about the bridge</a></p><p>{said}</p>", tree)
+
+
 def test_page_text_beside_links_and_layout_names():
     table, long = np.array(page_text.LABELLED, float), "Long text of the page goes on and on. " * 5
     tree, long = page_text.grow_tree(table[:, :-1], table[:, -1]), long.strip()
