@@ -51,6 +51,16 @@ def estimator(name: str, seed: int = 42):
     raise ValueError(f"unknown model {name!r}")
 
 
+def fit(name: str, vectors: DataFrame):
+    """One model fitted on ``vectors``.
+
+    The SVM is told that there are two labels, as it would refuse a small sample that has only label 0.
+    """
+    if name == "svm":
+        vectors = vectors.withMetadata("label_d", {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}})
+    return estimator(name).fit(vectors)
+
+
 def predict(model, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``prediction`` and, for probabilistic models, ``prob`` of label 1."""
     scored = model.transform(vectors)

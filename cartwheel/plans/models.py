@@ -50,7 +50,7 @@ def fit_and_predict(train: DataFrame, test: DataFrame, name: str, model_dir: str
     if train.isEmpty():
         log.warning("no training rows for %s; predicting 0 for every held-out row", name)
         return None, md.constant_predictions(test, keep)
-    model = md.estimator(name).fit(train)
+    model = md.fit(name, train)
     if model_dir:
         model.write().overwrite().save(model_dir)
     return model, md.predict(model, test, keep)

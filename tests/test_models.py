@@ -129,3 +129,14 @@ def test_calibration_of_few_pairs_and_without_labels(spark, shop, tmp_path):
     unlabelled = spark.createDataFrame([(1, 2, None)], "user_id long, merchant_id long, label int")
     assert models.fit_scorer(unlabelled.withColumns({c: F.lit(1) for c in models.COUNT_COLUMNS})) is None
     assert models.pair_probabilities(None, unlabelled).collect() == [(1, 2, 0.0)]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_models_fit_a_sample_with_a_single_label(spark, label):
+    from cartwheel.plans.models import fit_and_predict
+
+    rows = spark.createDataFrame([(u, u % 3, label, float(u)) for u in range(1, 6)], "user_id long, merchant_id long, label int, x double")
+    vectors = md.assemble(rows, ["x"])
+    for name in md.MODEL_NAMES:
+        _, predictions = fit_and_predict(vectors, vectors, name)
+        assert [r.prediction for r in predictions.collect()] == [label] * 5
