@@ -228,3 +228,12 @@ def test_only_predictions_with_a_place_are_on_the_map(spark):
     rows = [(datetime(2024, 5, 1), f'{{"user_id": 1, "merchant_id": 2, "prob": 0.5, "user_loc": {p}}}') for p in places]
     got = prediction_heatmap(spark.createDataFrame(rows, "ts timestamp, payload string")).collect()
     assert {(r.cell_lon, r.cell_lat) for r in got} == {(-5, 0), (180, -85), (0, 10)}
+
+
+def test_a_backlog_of_many_files_takes_few_batches(spark, tmp_path):
+    src, add = split_source(tmp_path, "user_log", "seq", parts=24)
+    for i in range(24):
+        add(i)
+    out = tmp_path / "out"
+    streams.stream_daily_reach(spark, DATA, checkpoint=str(tmp_path / "ck"), out=str(out), source=src)
+    assert 2 <= len(list(out.glob("batch_id=*"))) <= 8
