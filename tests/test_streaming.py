@@ -14,6 +14,7 @@ from cartwheel.operators.replay import KeyState
 from cartwheel.plans import store
 from cartwheel.sources.tables import SCHEMAS
 from cartwheel.streaming import jobs as streams
+from cartwheel.streaming.common import remember
 from cartwheel.streaming.predictions import prediction_heatmap, stream_prediction_heatmap, stream_predictions
 from tests.conftest import DATA_ROOT
 
@@ -237,3 +238,12 @@ def test_a_backlog_of_many_files_takes_few_batches(spark, tmp_path):
     out = tmp_path / "out"
     streams.stream_daily_reach(spark, DATA, checkpoint=str(tmp_path / "ck"), out=str(out), source=src)
     assert 2 <= len(list(out.glob("batch_id=*"))) <= 8
+
+
+def test_values_seen_in_earlier_batches_are_not_new(spark, tmp_path):
+    seen = str(tmp_path / "seen")
+    batches = [[(1, 1), (1, 1), (2, None)], [(1, 1), (2, None), (3, 3)], [(3, 3), (4, 4)]]
+    expected = [{(1, 1, 2, True), (2, None, 1, True)}, {(1, 1, 1, False), (2, None, 1, False), (3, 3, 1, True)}, {(3, 3, 1, False), (4, 4, 1, True)}]
+    for i in (0, 1, 1, 2, 2):  # two of them run again
+        got = remember(spark.createDataFrame(batches[i], "a long, b long"), i, seen)
+        assert {tuple(r) for r in got.collect()} == expected[i]
