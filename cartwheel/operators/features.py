@@ -17,6 +17,20 @@ CLICK, CART, PURCHASE, FAVOR = 0, 1, 2, 3
 FEATURE_ACTIONS = (("click", CLICK), ("favor", FAVOR), ("purchase", PURCHASE))
 FEATURE_CODES = [code for _, code in FEATURE_ACTIONS]
 
+#: How many log rows a task groups at most before they are combined over tasks.
+TASK_ROWS = 1 << 20
+
+
+def spread(rows: DataFrame, total: int) -> DataFrame:
+    """Log rows dealt anew, if their ``total`` is large, so that one task's groups fit its memory.
+
+    A task that reads a whole file block would hold tens of millions of groups at once.
+    """
+    if total <= TASK_ROWS:
+        return rows
+    tasks = max(-(-total // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "user_id", "item_id")
+
 
 def feature_rows(log: DataFrame) -> DataFrame:
     """Log rows of the three feature actions (action 1 never creates a feature row)."""
@@ -114,14 +128,16 @@ def merchant_user_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def user_features(log: DataFrame) -> DataFrame:
+def user_features(log: DataFrame, total: int | None = None) -> DataFrame:
     """Per user: distinct items, merchants and categories per action, plus row counts per action.
 
     One pass over the log: each row is stacked into three (dimension tag, value) rows, grouped on
     (user, action, dimension, value) with map-side combining, then folded per user.  The row
-    counts fall out of the item dimension's group sizes.
+    counts fall out of the item dimension's group sizes.  ``total`` bounds the number of log rows, if
+    it is known.
     """
-    stacked = feature_rows(log).select(
+    columns = feature_rows(log).select("user_id", "action_type", "item_id", "merchant_id", "cat_id")
+    stacked = spread(columns, log.count() if total is None else total).select(
         "user_id",
         "action_type",
         F.explode(

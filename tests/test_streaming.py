@@ -247,3 +247,9 @@ def test_values_seen_in_earlier_batches_are_not_new(spark, tmp_path):
     for i in (0, 1, 1, 2, 2):  # two of them run again
         got = remember(spark.createDataFrame(batches[i], "a long, b long"), i, seen)
         assert {tuple(r) for r in got.collect()} == expected[i]
+
+
+def test_user_features_keep_no_streaming_state(spark, tmp_path):
+    """What was seen is stored as tables; state would hold every item of every user in memory."""
+    streams.stream_user_features(spark, DATA, checkpoint=str(tmp_path / "ck"), out=str(tmp_path / "out"))
+    assert (tmp_path / "ck" / "seen").is_dir() and not (tmp_path / "ck" / "state").exists()
