@@ -5,6 +5,7 @@ import random
 import re
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -253,3 +254,18 @@ def test_user_features_keep_no_streaming_state(spark, tmp_path):
     """What was seen is stored as tables; state would hold every item of every user in memory."""
     streams.stream_user_features(spark, DATA, checkpoint=str(tmp_path / "ck"), out=str(tmp_path / "out"))
     assert (tmp_path / "ck" / "seen").is_dir() and not (tmp_path / "ck" / "state").exists()
+
+
+def test_one_call_folds_the_writes_of_many_keys():
+    class State:
+        exists = hasTimedOut = False
+        getCurrentWatermarkMs = staticmethod(lambda: 0)
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    writes = pd.DataFrame({"key": ["score:1", "score:2", "score:1"], "seq": [1, 2, 3], "ts": pd.to_datetime(["2024-05-01"] * 3),
+                           "op": ["SET", "SET", "DEL"], "value": ["a", "b", None], "ttl_ms": [None] * 3})
+    fold, state = streams.score_state_function(False), State()
+    events = [{(r.key, r.seq, r.event) for r in next(fold((0,), [part], state)).itertuples() if r.kind == "event"} for part in (writes[:2], writes[1:])]
+    assert events == [{("score:1", 1, "set"), ("score:2", 2, "set")}, {("score:1", 3, "del")}]
