@@ -4,6 +4,7 @@ import json
 
 from cartwheel.operators import keyed
 from cartwheel.plans import inputs, updates
+from cartwheel.sources.text import parse_lines
 
 
 def test_every_line_is_loaded_or_rejected(spark, tmp_path):
@@ -88,3 +89,9 @@ def test_seeded_scores_of_stored_pairs(spark, tmp_path):
         found = updates.seed_merchant_scores(spark, data_dir, out_dir=str(tmp_path / folder)).collect()
         assert {tuple(r) for r in found} == {(u, m, m not in taken, live.get(f"score:{u}:{m}") if m in taken else "0.5") for u, m in pairs}
         assert spark.read.parquet(str(tmp_path / folder)).count() == len(live) + sum(m not in taken for _, m in pairs)
+
+
+def test_a_line_is_split_once_however_many_fields_it_has(spark, capsys):
+    lines = spark.createDataFrame([("1,2,3,4,5,0501,0",)], "line string")
+    parse_lines(lines, inputs.text_schema("user_log"), 7).where("record IS NOT NULL").select("record.*").explain()
+    assert capsys.readouterr().out.count("split(") == 1
