@@ -6,6 +6,8 @@ import pytest
 
 from cartwheel.operators import features as ft
 from cartwheel.plans import features as jobs
+from cartwheel.operators.pair_features import count_tables
+from cartwheel.sources.tables import SCHEMAS
 
 # (user, item, cat, merchant, brand, day, action, seq)
 LOG = [
@@ -113,3 +115,10 @@ def test_merged_reach_reads_stored_sketches_only(spark, tmp_path):
     merged = {r.merchant_id: r.est_users for r in activity.merged_reach(spark, "no such folder", "0901", "1111", stored).collect()}
     assert set(merged) == set(exact)
     assert all(abs(merged[m] - n) <= max(0.05 * n, 2) for m, n in exact.items())
+
+
+def test_large_logs_are_searched_for_pairs_without_sorting_them(spark, capsys):
+    log = spark.createDataFrame([], SCHEMAS["user_log"])
+    count_tables(log, spark.createDataFrame([(1,)], "user_id long"))[0].explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
