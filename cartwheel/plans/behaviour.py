@@ -43,7 +43,8 @@ def pair_recency_features(spark: SparkSession, data_dir: str, sale_day: str = SA
     """How recently and how often every train and test pair acted before the sale day; stored."""
     pairs = table(spark, data_dir, "train_pairs").select(*PAIR).union(table(spark, data_dir, "test_pairs").select(*PAIR)).distinct()
     log = load_user_log(spark, data_dir).where(F.col("action_type").isin(FEATURE_CODES)).select(*PAIR, "action_type", days_before(F.col("time_stamp"), sale_day).alias("age"))
-    by_age = log.where("age > 0").join(pairs, PAIR, "left_semi").groupBy(*PAIR, "age", "action_type").agg(F.count(F.lit(1)).alias("n"))
+    # A hash join keeps the pairs in memory and lets the log's rows pass, where a merge join would sort them.
+    by_age = log.where("age > 0").join(pairs.hint("shuffle_hash"), PAIR, "left_semi").groupBy(*PAIR, "age", "action_type").agg(F.count(F.lit(1)).alias("n"))
 
     def rows(action: int, days: int) -> Column:
         return F.sum(F.when((F.col("action_type") == action) & (F.col("age") <= days), F.col("n")).otherwise(0))

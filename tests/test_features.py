@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from cartwheel.operators import features as ft
+from cartwheel.plans import behaviour
 from cartwheel.plans import features as jobs
 from cartwheel.operators.pair_features import count_tables
 from cartwheel.sources.tables import SCHEMAS
@@ -122,3 +123,10 @@ def test_large_logs_are_searched_for_pairs_without_sorting_them(spark, capsys):
     count_tables(log, spark.createDataFrame([(1,)], "user_id long"))[0].explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_pair_recency_does_not_sort_the_log(spark, table_dir, monkeypatch, capsys):
+    folder = table_dir(user_log=LOG, train_pairs=[(1, 7, 0)], test_pairs=[(2, 8)])
+    monkeypatch.setattr(behaviour, "store_and_reload", lambda spark, df, *_: df)
+    behaviour.pair_recency_features(spark, folder).explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
