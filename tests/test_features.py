@@ -130,3 +130,9 @@ def test_pair_recency_does_not_sort_the_log(spark, table_dir, monkeypatch, capsy
     monkeypatch.setattr(behaviour, "store_and_reload", lambda spark, df, *_: df)
     behaviour.pair_recency_features(spark, folder).explain()
     assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
+def test_a_large_log_is_grouped_in_tasks_of_bounded_size(spark):
+    log = spark.createDataFrame([r[:8] for r in LOG], SCHEMAS["user_log"])
+    assert ft.spread(log, 20 * ft.TASK_ROWS).rdd.getNumPartitions() == 20
+    assert sorted(ft.user_features(log, 20 * ft.TASK_ROWS).collect()) == sorted(ft.user_features(log).collect())
