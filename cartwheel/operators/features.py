@@ -17,19 +17,20 @@ CLICK, CART, PURCHASE, FAVOR = 0, 1, 2, 3
 FEATURE_ACTIONS = (("click", CLICK), ("favor", FAVOR), ("purchase", PURCHASE))
 FEATURE_CODES = [code for _, code in FEATURE_ACTIONS]
 
-#: How many log rows a task groups at most before they are combined over tasks.
-TASK_ROWS = 1 << 20
+#: About how many log rows a task groups.
+TASK_ROWS = 1 << 18
 
 
-def spread(rows: DataFrame, total: int) -> DataFrame:
-    """Log rows dealt anew, if their ``total`` is large, so that one task's groups fit its memory.
+def spread(rows: DataFrame, total: int, *keys: str) -> DataFrame:
+    """Log rows dealt anew by ``keys``, if their ``total`` is large, so that one task's groups fit its memory.
 
-    A task that reads a whole file block would hold tens of millions of groups at once.
+    The number of tasks follows the number of rows, where shuffles have a fixed one.  Rows that are then
+    grouped by these keys, or by more columns, stay in their tasks.
     """
     if total <= TASK_ROWS:
         return rows
     tasks = max(-(-total // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, "user_id", "item_id")
+    return rows.repartition(tasks, *keys)
 
 
 def feature_rows(log: DataFrame) -> DataFrame:
@@ -59,10 +60,14 @@ def user_merchant_action_counts(log: DataFrame) -> DataFrame:
     return log.groupBy("user_id", "merchant_id", "action_type").agg(F.count(F.lit(1)).alias("action_count"))
 
 
-def user_merchant_features(log: DataFrame) -> DataFrame:
-    """click_action, favor_action, purchase_action per pair with any of the three actions."""
+def user_merchant_features(log: DataFrame, total: int | None = None) -> DataFrame:
+    """click_action, favor_action, purchase_action per pair with any of the three actions.
+
+    ``total`` bounds the number of log rows, if it is known.
+    """
+    rows = feature_rows(log).select("user_id", "merchant_id", "action_type")
     return (
-        feature_rows(log)
+        spread(rows, log.count() if total is None else total, "user_id", "merchant_id")
         .groupBy("user_id", "merchant_id")
         .agg(*[_count_if_action(code).alias(f"{name}_action") for name, code in FEATURE_ACTIONS])
     )
@@ -131,13 +136,29 @@ def merchant_user_counts(log: DataFrame) -> DataFrame:
 def user_features(log: DataFrame, total: int | None = None) -> DataFrame:
     """Per user: distinct items, merchants and categories per action, plus row counts per action.
 
-    One pass over the log: each row is stacked into three (dimension tag, value) rows, grouped on
-    (user, action, dimension, value) with map-side combining, then folded per user.  The row
-    counts fall out of the item dimension's group sizes.  ``total`` bounds the number of log rows, if
-    it is known.
+    The rows of a large log are dealt to tasks by user, where all of a user's counts are made at once.
+    Only users with more rows than a task should group are spread over all tasks.  ``total`` bounds the
+    number of log rows, if it is known.
+    """
+    rows = feature_rows(log).select("user_id", "action_type", "item_id", "merchant_id", "cat_id")
+    total = log.count() if total is None else total
+    if total <= TASK_ROWS:
+        return _counts_per_user(rows)
+    # Fewer than total / TASK_ROWS users can have that many rows.
+    heavy = [r.user_id for r in rows.groupBy("user_id").count().where(F.col("count") > TASK_ROWS).collect()]
+    if not heavy:
+        return _counts_per_user(spread(rows, total, "user_id"))
+    is_heavy = F.coalesce(F.col("user_id").isin(heavy), F.lit(False))
+    return _counts_per_user(spread(rows.where(~is_heavy), total, "user_id")).unionByName(_counts_per_user(rows.where(is_heavy)))
+
+
+def _counts_per_user(rows: DataFrame) -> DataFrame:
+    """The counts of ``user_features``, from log rows of the feature actions.
+
+    Each row is stacked into three (dimension tag, value) rows, grouped on (user, action, dimension,
+    value), then folded per user.  The row counts fall out of the item dimension's group sizes.
     """
-    columns = feature_rows(log).select("user_id", "action_type", "item_id", "merchant_id", "cat_id")
-    stacked = spread(columns, log.count() if total is None else total).select(
+    stacked = rows.select(
         "user_id",
         "action_type",
         F.explode(

@@ -136,3 +136,11 @@ def test_a_large_log_is_grouped_in_tasks_of_bounded_size(spark):
     log = spark.createDataFrame([r[:8] for r in LOG], SCHEMAS["user_log"])
     assert ft.spread(log, 20 * ft.TASK_ROWS).rdd.getNumPartitions() == 20
     assert sorted(ft.user_features(log, 20 * ft.TASK_ROWS).collect()) == sorted(ft.user_features(log).collect())
+    assert ft.user_features(log, 20 * ft.TASK_ROWS).rdd.getNumPartitions() == 20
+
+
+def test_users_with_very_many_rows_are_counted_apart(spark, monkeypatch):
+    log = spark.createDataFrame([r[:8] for r in LOG], SCHEMAS["user_log"])
+    expected = sorted(ft.user_features(log).collect())
+    monkeypatch.setattr(ft, "TASK_ROWS", 2)
+    assert sorted(ft.user_features(log).collect()) == expected
