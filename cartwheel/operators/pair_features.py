@@ -43,13 +43,14 @@ def labelled_and_test_pairs(train_pairs: DataFrame, test_pairs: DataFrame) -> Da
 
 def count_tables(log: DataFrame, users: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Counts per user, per merchant and per pair of them; those per user only for ``users``, if given."""
-    pair_counts = user_merchant_features(log)
+    total = log.count()
+    pair_counts = user_merchant_features(log, total)
     merchant = pair_counts.groupBy("merchant_id").agg(
         *[F.sum(f"{a}_action").cast("long").alias(f"m_num_{a}") for a, _ in FEATURE_ACTIONS],
         *[F.count_if(F.col(f"{a}_action") > 0).alias(f"m_users_{a}") for a, _ in FEATURE_ACTIONS],
     )
     # A hash join keeps the few users in memory and lets the log's rows pass, where a merge join would sort them.
-    users = user_features(log if users is None else log.join(users.distinct().hint("shuffle_hash"), "user_id", "left_semi"), log.count())
+    users = user_features(log if users is None else log.join(users.distinct().hint("shuffle_hash"), "user_id", "left_semi"), total)
     renames = {}
     for a, _ in FEATURE_ACTIONS:
         renames[f"item_{a}"] = f"u_item_{a}"
@@ -64,9 +65,13 @@ def count_tables(log: DataFrame, users: DataFrame | None = None) -> tuple[DataFr
 
 
 def with_counts(pairs: DataFrame, users: DataFrame, merchants: DataFrame, pair_counts: DataFrame) -> DataFrame:
-    """Pairs, stored or streaming, with all ``COUNT_COLUMNS``; 0 where the log has nothing."""
-    joined = pairs.join(users, "user_id", "left").join(merchants, "merchant_id", "left")
-    return joined.join(pair_counts, ["user_id", "merchant_id"], "left").na.fill(0, COUNT_COLUMNS)
+    """Pairs, stored or streaming, with all ``COUNT_COLUMNS``; 0 where the log has nothing.
+
+    The pairs are few beside the users and pairs of the log.  Hash joins keep them in memory and let the
+    counts pass, where merge joins would sort all counts.
+    """
+    joined = pairs.hint("shuffle_hash").join(users, "user_id", "left").join(merchants, "merchant_id", "left")
+    return joined.hint("shuffle_hash").join(pair_counts, ["user_id", "merchant_id"], "left").na.fill(0, COUNT_COLUMNS)
 
 
 def pair_feature_table(log: DataFrame, profiles: DataFrame, train_pairs: DataFrame, test_pairs: DataFrame) -> DataFrame:

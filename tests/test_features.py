@@ -7,7 +7,7 @@ import pytest
 from cartwheel.operators import features as ft
 from cartwheel.plans import behaviour
 from cartwheel.plans import features as jobs
-from cartwheel.operators.pair_features import count_tables
+from cartwheel.operators.pair_features import count_tables, with_counts
 from cartwheel.sources.tables import SCHEMAS
 
 # (user, item, cat, merchant, brand, day, action, seq)
@@ -144,3 +144,12 @@ def test_users_with_very_many_rows_are_counted_apart(spark, monkeypatch):
     expected = sorted(ft.user_features(log).collect())
     monkeypatch.setattr(ft, "TASK_ROWS", 2)
     assert sorted(ft.user_features(log).collect()) == expected
+
+
+def test_pairs_of_a_large_log_are_counted_in_tasks_of_bounded_size_and_not_sorted(spark, capsys):
+    log = spark.createDataFrame([r[:8] for r in LOG], SCHEMAS["user_log"])
+    counts = ft.user_merchant_features(log, 20 * ft.TASK_ROWS)
+    assert counts.rdd.getNumPartitions() == 20
+    users, merchants, pairs = count_tables(log)
+    with_counts(log.select("user_id", "merchant_id"), users, merchants, pairs).explain()
+    assert capsys.readouterr().out.count("LeftOuter, BuildLeft") == 2
