@@ -43,6 +43,14 @@ def load_text_inputs(spark: SparkSession, text_dir: str, out_dir: str | None = N
     return report.select("table_name", (F.col("n_loaded") + F.col("n_rejected")).alias("n_lines"), "n_loaded", "n_rejected", "n_nulls")
 
 
+def with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute and used often.
+
+    It comes from a list of one, as Spark may compute a plain column anew wherever it is used.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def json_number(value: Column) -> Column:
     """A JSON value as a double; null unless it is a number."""
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "double"))
@@ -55,8 +63,9 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
     JSON reader stops after the first value, so the payload is read inside a list and inside an
     object: text behind the value spoils at least one of them.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    held = F.try_parse_json(F.concat(F.lit('{"m":'), "payload", F.lit("}")))
+    read = with_value(messages, "_listed", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))))
+    read = with_value(read, "_held", F.try_parse_json(F.concat(F.lit('{"m":'), "payload", F.lit("}"))))
+    listed, held = F.col("_listed"), F.col("_held")
     alone = listed.isNotNull() & held.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
 
     def number(name: str) -> Column:
@@ -67,7 +76,8 @@ def parse_predictions(messages: DataFrame) -> DataFrame:
 
     ids, prob = (whole("user_id"), whole("merchant_id")), number("prob")
     usable = alone & ids[0].isNotNull() & ids[1].isNotNull() & prob.between(0, 1)
-    return messages.withColumn("prediction", F.when(usable, F.struct(ids[0].alias("user_id"), ids[1].alias("merchant_id"), prob.alias("prob"))))
+    prediction = F.when(usable, F.struct(ids[0].alias("user_id"), ids[1].alias("merchant_id"), prob.alias("prob")))
+    return with_value(read, "prediction", prediction).drop("_listed", "_held")
 
 
 def load_published_predictions(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.pair_features import count_tables, with_counts
 from cartwheel.plans.common import store_and_reload, table
 from cartwheel.plans.geo import current_locations
-from cartwheel.plans.inputs import json_number, parse_predictions
+from cartwheel.plans.inputs import json_number, parse_predictions, with_value
 from cartwheel.plans.models import fit_scorer, pair_probabilities
 from cartwheel.sources.tables import load_user_log
 from cartwheel.streaming.common import batch_writer, folders, run_available, stream_table
@@ -65,9 +65,10 @@ def prediction_heatmap(messages: DataFrame, degrees: int = 5) -> DataFrame:
     decimals, so their order does not matter.
     """
     place = F.try_variant_get(F.try_parse_json("payload"), "$.user_loc", "array<variant>")
-    located = parse_predictions(messages).where("prediction IS NOT NULL").select(
-        F.to_date("ts").alias("day"), "prediction.prob", F.size(place).alias("parts"),
-        json_number(F.get(place, F.lit(0))).alias("lon"), json_number(F.get(place, F.lit(1))).alias("lat"),
+    usable = with_value(parse_predictions(messages).where("prediction IS NOT NULL"), "place", place)
+    located = usable.select(
+        F.to_date("ts").alias("day"), "prediction.prob", F.size("place").alias("parts"),
+        json_number(F.get("place", F.lit(0))).alias("lon"), json_number(F.get("place", F.lit(1))).alias("lat"),
     ).where((F.col("parts") == 2) & F.col("lon").between(-180, 180) & F.col("lat").between(-MAP_LAT, MAP_LAT))
     cells = [(F.floor(c) - F.pmod(F.floor(c), F.lit(degrees))).cast("int").alias(f"cell_{c}") for c in ("lon", "lat")]
     sums = located.select("day", *cells, "prob").groupBy("day", "cell_lon", "cell_lat").agg(
@@ -89,9 +90,10 @@ def stream_prediction_heatmap(
     """Keep the map of published predictions current as messages stream in.
 
     State holds one row per day and square, however many messages there are, and each batch publishes
-    the whole map under its id, so a batch that runs again rewrites the same map.
+    the whole map under its id, so a batch that runs again rewrites the same map.  A batch of few files is
+    dealt to all tasks before its messages are read.
     """
     ck, out = folders(spark, "stream_prediction_heatmap", checkpoint, out)
     messages = stream_table(spark, data_dir, "channel_messages", max_files_per_trigger, source).where(F.col("channel") == channel)
-    run_available(prediction_heatmap(messages, degrees).writeStream.outputMode("complete").foreachBatch(batch_writer(out)), ck)
+    run_available(prediction_heatmap(messages.repartition("msg_id"), degrees).writeStream.outputMode("complete").foreachBatch(batch_writer(out)), ck)
     return latest_published(spark, out, HEATMAP)

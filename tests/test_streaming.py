@@ -232,6 +232,12 @@ def test_only_predictions_with_a_place_are_on_the_map(spark):
     assert {(r.cell_lon, r.cell_lat) for r in got} == {(-5, 0), (180, -85), (0, 10)}
 
 
+def test_the_map_parses_each_payload_three_times_at_most(spark, capsys):
+    prediction_heatmap(spark.read.parquet(f"{DATA}/channel_messages.parquet")).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert 1 <= plan.count("parseJson(") <= 3
+
+
 def test_a_backlog_of_many_files_takes_few_batches(spark, tmp_path):
     src, add = split_source(tmp_path, "user_log", "seq", parts=24)
     for i in range(24):
