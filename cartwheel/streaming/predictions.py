@@ -35,24 +35,24 @@ def stream_predictions(
 ) -> DataFrame:
     """Score test pairs as they arrive and publish messages with both locations.
 
-    User, merchant and pair counts are stored once before the stream starts, and the classifier
-    is fit on the train pairs with them.  Each arriving pair, known before or not, is joined to
+    User, merchant and pair counts and the locations are stored once before the stream starts, and the
+    classifier is fit on the train pairs with their counts, stored as well.  Each arriving pair, known before or not, is joined to
     the stored counts and to the location and site tables, and scored.
     """
     ck, out = folders(spark, "stream_predictions", checkpoint, out)
     log_counts = count_tables(load_user_log(spark, data_dir))
     counts = [store_and_reload(spark, t, f"{level}_counts") for level, t in zip(("user", "merchant", "pair"), log_counts)]
     labelled = table(spark, data_dir, "train_pairs").groupBy("user_id", "merchant_id").agg(F.max("label").alias("label"))
-    model = fit_scorer(with_counts(labelled, *counts))
-    locs = current_locations(table(spark, data_dir, "user_places")).select(
+    model = fit_scorer(store_and_reload(spark, with_counts(labelled, *counts), "labelled_counts"))
+    locs = store_and_reload(spark, current_locations(table(spark, data_dir, "user_places")).select(
         "user_id", F.array("lon", "lat").alias("user_loc")
-    )
-    sites = table(spark, data_dir, "merchant_sites").groupBy("merchant_id").agg(
+    ), "user_locations")
+    sites = store_and_reload(spark, table(spark, data_dir, "merchant_sites").groupBy("merchant_id").agg(
         F.min_by(F.array("lon", "lat"), F.col("site_id")).alias("merchant_loc")
-    )
+    ), "merchant_locations")
     arriving = stream_table(spark, data_dir, "test_pairs", max_files_per_trigger, source)
     scored = pair_probabilities(model, with_counts(arriving, *counts))
-    placed = scored.join(locs, "user_id", "left").join(sites, "merchant_id", "left")
+    placed = scored.hint("shuffle_hash").join(locs, "user_id", "left").join(sites, "merchant_id", "left")
     out_df = prediction_message(placed.select("user_id", "merchant_id", "user_loc", "merchant_loc", "prob"))
     run_available(out_df.writeStream.format("parquet").option("path", out), ck)
     return spark.read.parquet(out)
