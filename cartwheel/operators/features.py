@@ -20,16 +20,23 @@ FEATURE_CODES = [code for _, code in FEATURE_ACTIONS]
 #: About how many log rows a task groups.
 TASK_ROWS = 1 << 18
 
+#: To more tasks than this, Spark sorts what a task sends in memory; to fewer, it writes each row at once.
+DIRECT_TASKS = 200
+
 
 def spread(rows: DataFrame, total: int, *keys: str) -> DataFrame:
     """Log rows dealt anew by ``keys``, if their ``total`` is large, so that one task's groups fit its memory.
 
     The number of tasks follows the number of rows, where shuffles have a fixed one.  Rows that are then
-    grouped by these keys, or by more columns, stay in their tasks.
+    grouped by these keys, or by more columns, stay in their tasks.  Many tasks get their rows in two steps,
+    so that no task has to sort a whole piece of the log, which may have many million rows, to send it.
     """
     if total <= TASK_ROWS:
         return rows
     tasks = max(-(-total // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    if tasks > DIRECT_TASKS:
+        # The condition always holds. Without it, Spark would merge both steps into one.
+        rows = rows.repartition(DIRECT_TASKS, *keys).where(F.spark_partition_id() >= 0)
     return rows.repartition(tasks, *keys)
 
 

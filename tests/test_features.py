@@ -1,6 +1,8 @@
 """Behaviour features on the hand-written log: a duplicate row, a missing brand, a user who
 only buys (3) and a user with only add-to-cart rows (4)."""
 
+import re
+
 from pyspark.sql import functions as F
 import pytest
 
@@ -139,6 +141,16 @@ def test_a_large_log_is_grouped_in_tasks_of_bounded_size(spark):
     assert ft.user_features(log, 20 * ft.TASK_ROWS).rdd.getNumPartitions() == 20
 
 
+def test_very_many_tasks_get_their_rows_in_two_steps(spark, capsys):
+    log = spark.createDataFrame([r[:8] for r in LOG], SCHEMAS["user_log"])
+    dealt = ft.spread(log, 300 * ft.TASK_ROWS, "user_id")
+    assert dealt.rdd.getNumPartitions() == 300 and sorted(dealt.collect()) == sorted(log.collect())
+    for counts in (ft.user_features, ft.user_merchant_features):
+        counts(log, 300 * ft.TASK_ROWS).explain()
+        plan = capsys.readouterr().out
+        assert re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan) == ["300", "200"]
+
+
 def test_users_with_very_many_rows_are_counted_apart(spark, monkeypatch):
     log = spark.createDataFrame([r[:8] for r in LOG], SCHEMAS["user_log"])
     expected = sorted(ft.user_features(log).collect())
