@@ -9,6 +9,8 @@ already-collapsed rows are regrouped by entity.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,22 +26,34 @@ TASK_ROWS = 1 << 18
 DIRECT_TASKS = 200
 
 
-def spread(rows: DataFrame, total: int, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, total: int, *keys: str, among: DataFrame | None = None) -> DataFrame:
     """Log rows dealt anew by ``keys``, if their ``total`` is large, so that one task's groups fit its memory.
 
     The number of tasks follows the number of rows, where shuffles have a fixed one.  Rows that are then
     grouped by these keys, or by more columns, stay in their tasks.  Many tasks get their rows in two steps,
     so that no task has to sort a whole piece of the log, which may have many million rows, to send it.
+    With ``among``, only rows whose keys are in that table stay; the others go no further than the first step.
     """
     if total <= TASK_ROWS:
-        return rows
+        return rows if among is None else _rows_among(rows, among.distinct(), keys)
     tasks = max(-(-total // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
-    if tasks > DIRECT_TASKS:
-        # The condition always holds. Without it, Spark would merge both steps into one.
-        rows = rows.repartition(DIRECT_TASKS, *keys).where(F.spark_partition_id() >= 0)
+    first = min(tasks, DIRECT_TASKS)
+    if among is not None or first < tasks:
+        # The condition always holds. Without it, Spark would merge both steps into one, or join before the first.
+        rows = rows.repartition(first, *keys).where(F.spark_partition_id() >= 0)
+        if among is not None:
+            rows = _rows_among(rows, among.repartition(first, *keys).distinct(), keys)
+        if first == tasks:
+            return rows
     return rows.repartition(tasks, *keys)
 
 
+def _rows_among(rows: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` are in ``found``, by a hash join: it keeps these few in memory and lets the rows
+    pass, where a merge join would sort them."""
+    return rows.join(found.hint("shuffle_hash"), list(keys), "left_semi")
+
+
 def feature_rows(log: DataFrame) -> DataFrame:
     """Log rows of the three feature actions (action 1 never creates a feature row)."""
     return log.where(F.col("action_type").isin(FEATURE_CODES))
@@ -140,23 +154,26 @@ def merchant_user_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def user_features(log: DataFrame, total: int | None = None) -> DataFrame:
+def user_features(log: DataFrame, total: int | None = None, users: DataFrame | None = None) -> DataFrame:
     """Per user: distinct items, merchants and categories per action, plus row counts per action.
 
     The rows of a large log are dealt to tasks by user, where all of a user's counts are made at once.
     Only users with more rows than a task should group are spread over all tasks.  ``total`` bounds the
-    number of log rows, if it is known.
+    number of log rows, if it is known.  With ``users`` (user_id), only those are counted.
     """
     rows = feature_rows(log).select("user_id", "action_type", "item_id", "merchant_id", "cat_id")
     total = log.count() if total is None else total
     if total <= TASK_ROWS:
-        return _counts_per_user(rows)
+        return _counts_per_user(spread(rows, total, "user_id", among=users))
     # Fewer than total / TASK_ROWS users can have that many rows.
     heavy = [r.user_id for r in rows.groupBy("user_id").count().where(F.col("count") > TASK_ROWS).collect()]
     if not heavy:
-        return _counts_per_user(spread(rows, total, "user_id"))
+        return _counts_per_user(spread(rows, total, "user_id", among=users))
     is_heavy = F.coalesce(F.col("user_id").isin(heavy), F.lit(False))
-    return _counts_per_user(spread(rows.where(~is_heavy), total, "user_id")).unionByName(_counts_per_user(rows.where(is_heavy)))
+    others = _counts_per_user(spread(rows.where(~is_heavy), total, "user_id", among=users))
+    if users is not None:
+        is_heavy = F.col("user_id").isin([r.user_id for r in users.where(is_heavy).distinct().collect()])
+    return others.unionByName(_counts_per_user(rows.where(is_heavy)))
 
 
 def _counts_per_user(rows: DataFrame) -> DataFrame:

@@ -49,8 +49,7 @@ def count_tables(log: DataFrame, users: DataFrame | None = None) -> tuple[DataFr
         *[F.sum(f"{a}_action").cast("long").alias(f"m_num_{a}") for a, _ in FEATURE_ACTIONS],
         *[F.count_if(F.col(f"{a}_action") > 0).alias(f"m_users_{a}") for a, _ in FEATURE_ACTIONS],
     )
-    # A hash join keeps the few users in memory and lets the log's rows pass, where a merge join would sort them.
-    users = user_features(log if users is None else log.join(users.distinct().hint("shuffle_hash"), "user_id", "left_semi"), total)
+    users = user_features(log, total, users)
     renames = {}
     for a, _ in FEATURE_ACTIONS:
         renames[f"item_{a}"] = f"u_item_{a}"

@@ -151,6 +151,28 @@ def test_very_many_tasks_get_their_rows_in_two_steps(spark, capsys):
         assert re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan) == ["300", "200"]
 
 
+def test_a_large_log_is_searched_for_users_between_both_steps(spark, capsys):
+    log = spark.createDataFrame([r[:8] for r in LOG], SCHEMAS["user_log"])
+    users = spark.createDataFrame([(1,), (1,), (3,), (99,)], "user_id long")
+    spark.conf.set("spark.sql.shuffle.partitions", 600)
+    try:
+        for total, steps in ((300, {"200", "300"}), (100, {"100"})):
+            ft.user_features(log, total * ft.TASK_ROWS, users).explain()
+            assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)) == steps
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 4)
+
+
+def test_only_the_given_users_are_counted(spark, monkeypatch):
+    log = spark.createDataFrame([r[:8] for r in LOG], SCHEMAS["user_log"])
+    users = spark.createDataFrame([(1,), (1,), (3,), (99,), (None,)], "user_id long")
+    expected = sorted(ft.user_features(log).where("user_id IN (1, 3)").collect())
+    assert len(expected) == 2
+    for task_rows in (ft.TASK_ROWS, 4, 2, 1):
+        monkeypatch.setattr(ft, "TASK_ROWS", task_rows)
+        assert sorted(ft.user_features(log, users=users).collect()) == expected
+
+
 def test_users_with_very_many_rows_are_counted_apart(spark, monkeypatch):
     log = spark.createDataFrame([r[:8] for r in LOG], SCHEMAS["user_log"])
     expected = sorted(ft.user_features(log).collect())
